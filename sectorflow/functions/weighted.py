@@ -3,8 +3,11 @@
 ``sum(rate * w) / sum(w)`` over the rows whose weight is positive.  A null
 rate counts as 0 and keeps its weight; a null, zero, negative or NaN weight
 carries no weight.  With no usable weight the result is 0.0, not null.
+When every counted rate is the same, that rate is returned exactly, free of
+the rounding of the two sums (a sector wholly at 100% reads 100.0, not
+99.99999999999999).
 
-Both sums are ordinary aggregate functions, so Spark computes them with a
+The sums, minimum and maximum are ordinary aggregate functions, so Spark computes them with a
 partial (map-side) aggregation before the shuffle.
 """
 
@@ -28,6 +31,8 @@ def weighted_avg(rate: Column | str, weight: Column | str) -> Column:
     """Aggregate expression: the weighted mean of ``rate`` by positive ``weight``."""
     r, w = _col(rate), _col(weight)
     ok = positive_weight(w)
-    num = F.sum(F.when(ok, F.coalesce(r, F.lit(0.0)) * w))
+    rate = F.coalesce(r, F.lit(0.0))
+    num = F.sum(F.when(ok, rate * w))
     den = F.sum(F.when(ok, w))
-    return F.coalesce(F.try_divide(num, den), F.lit(0.0))
+    low, high = F.min(F.when(ok, rate)), F.max(F.when(ok, rate))
+    return F.coalesce(F.when(low == high, low).otherwise(F.try_divide(num, den)), F.lit(0.0))

@@ -155,10 +155,10 @@ WITH parts AS ({_PARTS_SQL}),
 ranked AS (SELECT p.*, k.k FROM parts p JOIN {R.TOP2_RANKED} k ON k.partner_name = p.partner_name),
 comb AS ({R.merged('parts', 'AGG_COUNTRY')})
 SELECT s.sam,
-       coalesce(max(CASE WHEN k = 1 THEN trade_value END), 0) AS p1_value,
-       coalesce(max(CASE WHEN k = 1 THEN tariff END), 0) AS p1_tariff,
-       coalesce(max(CASE WHEN k = 2 THEN trade_value END), 0) AS p2_value,
-       coalesce(max(CASE WHEN k = 2 THEN tariff END), 0) AS p2_tariff,
+       coalesce(max(CASE WHEN s.k = 1 THEN s.trade_value END), 0) AS p1_value,
+       coalesce(max(CASE WHEN s.k = 1 THEN s.tariff END), 0) AS p1_tariff,
+       coalesce(max(CASE WHEN s.k = 2 THEN s.trade_value END), 0) AS p2_value,
+       coalesce(max(CASE WHEN s.k = 2 THEN s.tariff END), 0) AS p2_tariff,
        coalesce(max(c.tariff), 0) AS combined_tariff
 FROM ranked s LEFT JOIN comb c ON c.sam = s.sam
 GROUP BY s.sam ORDER BY s.sam"""

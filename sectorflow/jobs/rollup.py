@@ -17,7 +17,7 @@ from sectorflow.operators import rollup as U
 from sectorflow.operators import tariffs as T
 from sectorflow.plans.reports import world_report_all_maps
 from sectorflow.plans.pipeline import (
-    DEFAULT_MAP, RateSpec, product_rows, sector_rollup, sector_rows,
+    RateSpec, product_rows, sector_rollup, sector_rows,
 )
 from sectorflow.sources.readers import flatten_sector_map, load_code_set
 
@@ -319,4 +319,3 @@ def rollup_scenarios(spark: SparkSession, root: str, specs: list[RateSpec]) -> D
     return sector_rows(products, cw, [s.name for s in specs])
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["DEFAULT_MAP"]

@@ -46,6 +46,15 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a partitioned Parquet table with its declared schema.
+
+    Partition values live in folder names, where their type is not stored, so
+    the declared schema decides it (``year`` stays ``bigint``).
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def table_path(root: str, name: str) -> str:
     """Location of input table ``name`` inside a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
