@@ -23,9 +23,11 @@ inter AS (SELECT DISTINCT unnest(hs6_codes) AS code FROM end_use_lists
 
 
 def weighted(rate: str, value: str) -> str:
-    """Weighted mean of ``rate`` by positive ``value``, 0 without any."""
-    return (f"coalesce(sum(CASE WHEN {value} > 0 THEN coalesce({rate}, 0) * {value} END)"
-            f" / sum(CASE WHEN {value} > 0 THEN {value} END), 0)")
+    """Weighted mean of ``rate`` by positive ``value``, 0 without any; exact when rates agree."""
+    r = f"CASE WHEN {value} > 0 THEN coalesce({rate}, 0) END"
+    return (f"coalesce(CASE WHEN min({r}) = max({r}) THEN min({r}) ELSE"
+            f" sum(CASE WHEN {value} > 0 THEN coalesce({rate}, 0) * {value} END)"
+            f" / sum(CASE WHEN {value} > 0 THEN {value} END) END, 0)")
 
 
 def override_rates(schedule: str = "tariff_schedule", own: bool = True) -> str:
