@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorflow.operators.dimensions import broadcast_if_small
+from sectorflow.operators.dimensions import lookup_side
 
 
 def link_weights(links: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def link_weights(links: DataFrame) -> DataFrame:
 
 
 def map_hs6_to_cpc(rows: DataFrame, links: DataFrame, code_col: str = "product_code",
-                   value_col: str = "trade_value") -> DataFrame:
+                   value_col: str = "trade_value", broadcast: bool | None = None) -> DataFrame:
     """Split each product-level row equally over the link rows of its code.
 
     With N link rows for the code (repeated pairs counted), the row becomes N
@@ -51,7 +51,7 @@ def map_hs6_to_cpc(rows: DataFrame, links: DataFrame, code_col: str = "product_c
         F.col("hs6").alias(code_col), "cpc", F.count(F.lit(1)).over(per_hs6).alias("_n")
     )
     cols = rows.columns
-    joined = rows.join(broadcast_if_small(split), code_col, "left")
+    joined = rows.join(lookup_side(split, broadcast), code_col, "left")
     out = [
         (F.col(value_col) / F.coalesce(F.col("_n"), F.lit(1))).alias(value_col)
         if c == value_col else F.col(c)
@@ -74,7 +74,8 @@ def code_prefixes(codes: DataFrame, code_col: str = "cpc") -> DataFrame:
     )
 
 
-def sector_lookup(codes: DataFrame, flat_map: DataFrame, code_col: str = "cpc") -> DataFrame:
+def sector_lookup(codes: DataFrame, flat_map: DataFrame, code_col: str = "cpc",
+                  broadcast: bool | None = None) -> DataFrame:
     """Resolve each distinct code to its sector, per mapping, by longest prefix.
 
     ``flat_map`` has ``map_id, cpc_prefix, sam, sector_pos`` (see
@@ -86,7 +87,7 @@ def sector_lookup(codes: DataFrame, flat_map: DataFrame, code_col: str = "cpc")
     prefixes = code_prefixes(codes.select(code_col).where(F.col(code_col).isNotNull()).distinct(),
                              code_col)
     entries = flat_map.select("map_id", "cpc_prefix", "sam", "sector_pos")
-    hits = prefixes.join(broadcast_if_small(entries), "cpc_prefix", "inner")
+    hits = prefixes.join(lookup_side(entries, broadcast), "cpc_prefix", "inner")
     rank = F.struct(F.col("prefix_len"), F.col("sector_pos"))
     return hits.groupBy("map_id", code_col).agg(
         F.max_by(F.struct("sam", "prefix_len"), rank).alias("_best")
@@ -96,18 +97,19 @@ def sector_lookup(codes: DataFrame, flat_map: DataFrame, code_col: str = "cpc")
     )
 
 
-def map_cpc_to_sam(rows: DataFrame, lookup: DataFrame, code_col: str = "cpc") -> DataFrame:
+def map_cpc_to_sam(rows: DataFrame, lookup: DataFrame, code_col: str = "cpc",
+                   broadcast: bool | None = None) -> DataFrame:
     """Add ``sam`` to each row from a one-mapping lookup; unmatched or null codes get null.
 
     The lookup holds at most one row per code, so the row count never changes.
     """
     cols = rows.columns
     sectors = lookup.select(code_col, "sam")
-    return rows.join(broadcast_if_small(sectors), code_col, "left").select(*cols, "sam")
+    return rows.join(lookup_side(sectors, broadcast), code_col, "left").select(*cols, "sam")
 
 
 def cpc_sector_lookup(codes: DataFrame, flat_map: DataFrame, map_ids: Sequence[str],
-                      code_col: str = "cpc") -> DataFrame:
+                      code_col: str = "cpc", broadcast: bool | None = None) -> DataFrame:
     """One row per mapping in ``map_ids`` and distinct code: its sector, or null.
 
     ``map_ids`` names the mappings to report (a handful of configurations);
@@ -118,7 +120,7 @@ def cpc_sector_lookup(codes: DataFrame, flat_map: DataFrame, map_ids: Sequence[s
     grid = distinct.select(
         F.explode(F.array(*[F.lit(m) for m in map_ids])).alias("map_id"), code_col
     )
-    found = sector_lookup(distinct, flat_map, code_col)
+    found = sector_lookup(distinct, flat_map, code_col, broadcast)
     return grid.join(found, ["map_id", code_col], "left").select(
         "map_id", code_col, "sam", "prefix_len"
     )

@@ -5,10 +5,17 @@ classification (a few thousand codes, a few hundred partners), not by the
 trade volume.  They are broadcast to the scans of the fact table so the big
 side is never shuffled for a lookup -- but only after a check proves the
 bound: a table over the limit is joined by Spark's shuffle join instead.
+
+Filters and aggregations of a table never have more rows than the table, so
+a bound proved on a source also covers the lookups derived from it.  Callers
+that already hold such a proof pass ``broadcast=True``/``False`` to the
+operators; ``None`` makes the operator check for itself.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +23,35 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+def capped_counts(dfs: list[DataFrame], cap: int = BROADCAST_ROW_LIMIT) -> list[int]:
+    """Row counts of several tables, computed in one Spark job.
 
-    The check reads at most ``max_rows + 1`` rows of the dimension table.
+    Each count is a partial count per task merged once, so even a table far
+    over the limit is counted without moving its rows; ``cap`` is kept for
+    callers that compare against it.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if not dfs:
+        return []
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate(dfs)
+    ]
+    found = {r.i: r.n for r in reduce(DataFrame.unionByName, counts).collect()}
+    return [found[i] for i in range(len(dfs))]
+
+
+def within_rows(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
+    """Whether each table holds at most ``max_rows`` rows, checked in one Spark job."""
+    return [n <= max_rows for n in capped_counts(dfs, max_rows)]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    return F.broadcast(df) if within_rows([df], max_rows)[0] else df
+
+
+def lookup_side(df: DataFrame, broadcast: bool | None) -> DataFrame:
+    """The lookup side of a join: broadcast as decided, or after its own size check."""
+    if broadcast is None:
+        return broadcast_if_small(df)
+    return F.broadcast(df) if broadcast else df

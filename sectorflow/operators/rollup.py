@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.weighted import weighted_avg
-from sectorflow.operators.dimensions import broadcast_if_small
+from sectorflow.operators.dimensions import lookup_side
 
 FLOW_KEYS = ("indicator", "year", "partner_name")
 AGG_COUNTRY = "AGG_COUNTRY"
@@ -55,7 +55,8 @@ def aggregate_by_cpc(split_rows: DataFrame, rate_cols: Sequence[str] = ("tariff"
 
 def rollup_hs6_to_cpc(hs6_rows: DataFrame, weights: DataFrame,
                       rate_cols: Sequence[str] = ("tariff",),
-                      keys: Sequence[str] = FLOW_KEYS) -> DataFrame:
+                      keys: Sequence[str] = FLOW_KEYS,
+                      broadcast: bool | None = None) -> DataFrame:
     """Allocate product rows to CPC codes by their link shares and roll them up.
 
     ``weights`` is :func:`sectorflow.operators.crosswalk.link_weights`.  This
@@ -64,7 +65,7 @@ def rollup_hs6_to_cpc(hs6_rows: DataFrame, weights: DataFrame,
     Products without links drop out.
     """
     shares = weights.select(F.col("hs6").alias("product_code"), "cpc", "share")
-    allocated = hs6_rows.join(broadcast_if_small(shares), "product_code", "inner").withColumn(
+    allocated = hs6_rows.join(lookup_side(shares, broadcast), "product_code", "inner").withColumn(
         "trade_value", F.col("trade_value") * F.col("share")
     )
     return _rolled(allocated, [*keys, "cpc"], rate_cols)
@@ -81,7 +82,8 @@ def aggregate_by_sam(sector_rows: DataFrame, rate_cols: Sequence[str] = ("tariff
 
 def rollup_cpc_to_sam(cpc_rows: DataFrame, lookup: DataFrame,
                       rate_cols: Sequence[str] = ("tariff",),
-                      keys: Sequence[str] = FLOW_KEYS) -> DataFrame:
+                      keys: Sequence[str] = FLOW_KEYS,
+                      broadcast: bool | None = None) -> DataFrame:
     """Tag CPC rows with their sector from ``lookup(cpc, sam[, map_id])`` and roll up.
 
     With a ``map_id`` column in the lookup, every mapping is rolled up in the
@@ -89,7 +91,7 @@ def rollup_cpc_to_sam(cpc_rows: DataFrame, lookup: DataFrame,
     """
     by_map = "map_id" in lookup.columns
     cols = ["map_id", "cpc", "sam"] if by_map else ["cpc", "sam"]
-    tagged = cpc_rows.join(broadcast_if_small(lookup.select(*cols)), "cpc", "inner")
+    tagged = cpc_rows.join(lookup_side(lookup.select(*cols), broadcast), "cpc", "inner")
     out_keys = ["map_id", *keys] if by_map else list(keys)
     return _rolled(tagged, [*out_keys, "sam"], rate_cols)
 

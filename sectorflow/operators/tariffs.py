@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.operators.dimensions import broadcast_if_small
+from sectorflow.operators.dimensions import broadcast_if_small, lookup_side, within_rows
 
 WORLD = "WORLD"
 IMPORTS = "Imports"
@@ -54,29 +54,34 @@ def own_and_world_rates(schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_trade_tariffs(trade: DataFrame, schedule: DataFrame, rate_col: str = "tariff",
-                        own_rates: bool = True) -> DataFrame:
+                        own_rates: bool = True, broadcast: bool | None = None) -> DataFrame:
     """Attach one rate to each trade row; a partner's own rate overrides WORLD.
 
     The rate is the lowest non-null schedule value with the row's indicator,
     partner and code; else the lowest non-null WORLD value with its indicator
     and code; else null.  Rates apply to every year.  The row count never
     changes.  With ``own_rates=False`` only the worldwide rates are used.
+    The schedule's size is checked once (``broadcast=None``); both reduced
+    lookups are smaller than it.
     """
     cols = _trade_columns(trade, [rate_col])
+    if broadcast is None:
+        (broadcast,) = within_rows([schedule])
     own, world = own_and_world_rates(schedule)
     out = trade
     rate = F.col("_world_rate")
     if own_rates:
         out = out.join(
-            broadcast_if_small(own), ["indicator", "partner_name", "product_code"], "left"
+            lookup_side(own, broadcast), ["indicator", "partner_name", "product_code"], "left"
         )
         rate = F.coalesce(F.col("_own_rate"), rate)
-    out = out.join(broadcast_if_small(world), ["indicator", "product_code"], "left")
+    out = out.join(lookup_side(world, broadcast), ["indicator", "product_code"], "left")
     return out.select(*cols, rate.alias(rate_col))
 
 
 def merge_trade_tariffs_stack(trade: DataFrame, schedule: DataFrame,
-                              rate_col: str = "tariff", with_rank: bool = False) -> DataFrame:
+                              rate_col: str = "tariff", with_rank: bool = False,
+                              broadcast: bool | None = None) -> DataFrame:
     """Attach rates literally: one output row per matching schedule row.
 
     A schedule row matches when it has the trade row's indicator and code and
@@ -88,6 +93,8 @@ def merge_trade_tariffs_stack(trade: DataFrame, schedule: DataFrame,
     own rows, null where nothing matched.
     """
     cols = _trade_columns(trade, [rate_col])
+    if broadcast is None:
+        (broadcast,) = within_rows([schedule])
     entry = lambda rank: F.struct(F.lit(rank).alias("rank"), F.col("value").alias("rate"))
     world = (
         schedule.where(F.col("partner_name") == WORLD)
@@ -101,8 +108,8 @@ def merge_trade_tariffs_stack(trade: DataFrame, schedule: DataFrame,
     )
     empty = F.array().cast("array<struct<rank:int,rate:double>>")
     joined = trade.join(
-        broadcast_if_small(own), ["indicator", "partner_name", "product_code"], "left"
-    ).join(broadcast_if_small(world), ["indicator", "product_code"], "left")
+        lookup_side(own, broadcast), ["indicator", "partner_name", "product_code"], "left"
+    ).join(lookup_side(world, broadcast), ["indicator", "product_code"], "left")
     matches = F.concat(F.coalesce("_world", empty), F.coalesce("_own", empty))
     exploded = joined.select(*cols, F.explode_outer(matches).alias("_m"))
     extra = [F.col("_m.rank").alias("rate_rank")] if with_rank else []
@@ -110,10 +117,10 @@ def merge_trade_tariffs_stack(trade: DataFrame, schedule: DataFrame,
 
 
 def intermediate_flag(df: DataFrame, codes: DataFrame, code_col: str = "product_code",
-                      flag: str = "_intermediate") -> DataFrame:
+                      flag: str = "_intermediate", broadcast: bool | None = None) -> DataFrame:
     """Add boolean ``flag``: whether the row's code is in the code set ``codes(hs6)``."""
     marks = codes.select(F.col("hs6").alias(code_col)).distinct().withColumn(flag, F.lit(True))
-    return df.join(broadcast_if_small(marks), code_col, "left").withColumn(
+    return df.join(lookup_side(marks, broadcast), code_col, "left").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )
 
@@ -132,7 +139,7 @@ def exempt_rate(rate: str, exempt: bool = True, flag: str = "_intermediate"):
 
 def zero_intermediate_tariffs(df: DataFrame, intermediates: DataFrame,
                               rate_cols: Sequence[str] = ("tariff",),
-                              exempt: bool = True) -> DataFrame:
+                              exempt: bool = True, broadcast: bool | None = None) -> DataFrame:
     """Exempt intermediate imports: their rate becomes 0, other missing import rates 0.
 
     Values never change, so exempt goods still weigh in later averages.
@@ -140,7 +147,7 @@ def zero_intermediate_tariffs(df: DataFrame, intermediates: DataFrame,
     import rates become 0.
     """
     cols = df.columns
-    flagged = intermediate_flag(df, intermediates) if exempt else df
+    flagged = intermediate_flag(df, intermediates, broadcast=broadcast) if exempt else df
     return flagged.select(
         *[exempt_rate(c, exempt).alias(c) if c in rate_cols else F.col(c) for c in cols]
     )

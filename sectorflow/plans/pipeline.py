@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.operators.crosswalk import link_weights, sector_lookup
+from sectorflow.operators.dimensions import BROADCAST_ROW_LIMIT, capped_counts, within_rows
 from sectorflow.operators.quality import require_trade_inputs, require_valid_tariffs
 from sectorflow.operators.rollup import (
     AGG_COUNTRY, FLOW_KEYS, aggregate_countries, fill_missing, rollup_cpc_to_sam,
@@ -52,11 +53,14 @@ class Crosswalks:
     ``weights``: link shares per ``(hs6, cpc)``; ``lookup``: sector of each
     CPC code (``cpc, sam``, plus ``map_id`` when several mappings are
     resolved at once); ``intermediates``: the intermediate code set ``hs6``.
+    ``broadcast``: whether all three were proved small enough to broadcast
+    (``None``: not checked, each join checks for itself).
     """
 
     weights: DataFrame
     lookup: DataFrame
     intermediates: DataFrame
+    broadcast: bool | None = None
 
 
 def build_crosswalks(links: DataFrame, sector_maps: DataFrame, end_use_lists: DataFrame,
@@ -65,13 +69,22 @@ def build_crosswalks(links: DataFrame, sector_maps: DataFrame, end_use_lists: Da
 
     Sectors are resolved for the distinct CPC codes of the correspondence,
     a superset of the codes trade can reach, so the fact table is never read
-    to build a lookup.
+    to build a lookup.  The size bounds of all lookups are proved in one
+    Spark job: the link rows, the prefix entries, the code set, and the
+    lookup's largest size (distinct CPC codes times mappings).
     """
     maps = sector_maps if map_id is None else sector_maps.where(F.col("map_id") == map_id)
-    lookup = sector_lookup(links.select("cpc"), flatten_sector_map(maps))
+    flat = flatten_sector_map(maps)
+    codes = load_code_set(end_use_lists)
+    n_links, n_flat, n_codes, n_cpc, n_maps = capped_counts([
+        links, flat, codes, links.select("cpc").distinct(), flat.select("map_id").distinct(),
+    ])
+    limit = BROADCAST_ROW_LIMIT
+    small = n_links <= limit and n_codes <= limit and n_cpc * n_maps <= limit
+    lookup = sector_lookup(links.select("cpc"), flat, broadcast=n_flat <= limit)
     if map_id is not None:
         lookup = lookup.drop("map_id")
-    return Crosswalks(link_weights(links), lookup, load_code_set(end_use_lists))
+    return Crosswalks(link_weights(links), lookup, codes, small)
 
 
 @dataclass(frozen=True)
@@ -93,21 +106,27 @@ class RateSpec:
 
 
 def product_rows(trade: DataFrame, intermediates: DataFrame,
-                 specs: Sequence[RateSpec] = (RateSpec(),)) -> DataFrame:
+                 specs: Sequence[RateSpec] = (RateSpec(),),
+                 broadcast: bool | None = None) -> DataFrame:
     """Product-level rows with one rate column per scenario.
 
     ``indicator, year, partner_name, product_code, trade_value, <rates>``:
     value summed per key (a null year its own group), rates attached,
-    intermediate imports exempted, and missing rates read as 0.
+    intermediate imports exempted, and missing rates read as 0.  Each
+    distinct schedule is size-checked once; ``broadcast`` is the decision
+    for the code set.
     """
     rows = trade.groupBy(*FLOW_KEYS, "product_code").agg(F.sum("value").alias("trade_value"))
+    schedules = list({id(s.schedule): s.schedule for s in specs if s.schedule is not None}.values())
+    small = dict(zip(map(id, schedules), within_rows(schedules)))
     for s in specs:
         if s.schedule is None:
             rows = rows.withColumn(s.name, F.lit(float(s.constant)))
         else:
-            rows = merge_trade_tariffs(rows, s.schedule, s.name, own_rates=s.own_rates)
+            rows = merge_trade_tariffs(rows, s.schedule, s.name, own_rates=s.own_rates,
+                                       broadcast=small[id(s.schedule)])
     if any(s.exempt for s in specs):
-        rows = intermediate_flag(rows, intermediates)
+        rows = intermediate_flag(rows, intermediates, broadcast=broadcast)
     return rows.select(
         *FLOW_KEYS, "product_code", "trade_value",
         *[F.coalesce(exempt_rate(s.name, s.exempt), F.lit(0.0)).alias(s.name) for s in specs],
@@ -115,7 +134,7 @@ def product_rows(trade: DataFrame, intermediates: DataFrame,
 
 
 def product_rows_stack(trade: DataFrame, schedule: DataFrame, intermediates: DataFrame,
-                       exempt: bool = True) -> DataFrame:
+                       exempt: bool = True, broadcast: bool | None = None) -> DataFrame:
     """Product-level rows under the literal (stacked) rate attachment.
 
     Every matching schedule row repeats the trade row and the exemption
@@ -125,7 +144,7 @@ def product_rows_stack(trade: DataFrame, schedule: DataFrame, intermediates: Dat
     """
     stacked = merge_trade_tariffs_stack(trade, schedule, "tariff", with_rank=True)
     if exempt:
-        stacked = intermediate_flag(stacked, intermediates)
+        stacked = intermediate_flag(stacked, intermediates, broadcast=broadcast)
     stacked = stacked.withColumn("tariff", exempt_rate("tariff", exempt))
     first = F.min(F.when(F.col("tariff").isNotNull(),
                          F.struct(F.col("rate_rank"), F.col("tariff"))))
@@ -138,8 +157,9 @@ def product_rows_stack(trade: DataFrame, schedule: DataFrame, intermediates: Dat
 def sector_rows(products: DataFrame, crosswalks: Crosswalks,
                 rate_cols: Sequence[str] = ("tariff",)) -> DataFrame:
     """Roll product rows up to CPC codes, then to sectors, weighting each rate column."""
-    cpc = rollup_hs6_to_cpc(products, crosswalks.weights, rate_cols)
-    return rollup_cpc_to_sam(cpc, crosswalks.lookup, rate_cols)
+    cpc = rollup_hs6_to_cpc(products, crosswalks.weights, rate_cols,
+                            broadcast=crosswalks.broadcast)
+    return rollup_cpc_to_sam(cpc, crosswalks.lookup, rate_cols, broadcast=crosswalks.broadcast)
 
 
 def sector_rollup(trade: DataFrame, crosswalks: Crosswalks,
@@ -164,11 +184,11 @@ def sector_rollup(trade: DataFrame, crosswalks: Crosswalks,
         if len(specs) != 1 or specs[0].schedule is None:
             raise ValueError("the stacked attachment needs exactly one schedule")
         products = product_rows_stack(trade, specs[0].schedule, crosswalks.intermediates,
-                                      specs[0].exempt)
+                                      specs[0].exempt, crosswalks.broadcast)
         return sector_rows(products, crosswalks)
     if mode != "override":
         raise ValueError(f"unknown rate mode {mode!r}; use 'override' or 'stack'")
-    products = product_rows(trade, crosswalks.intermediates, specs)
+    products = product_rows(trade, crosswalks.intermediates, specs, crosswalks.broadcast)
     return sector_rows(products, crosswalks, [s.name for s in specs])
 
 
