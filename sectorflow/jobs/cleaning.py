@@ -43,7 +43,7 @@ def clean_trade_extract(spark: SparkSession, root: str) -> DataFrame:
     return store_trade(spark, cleaned, work_dir(spark, "trade"))
 
 
-_CLEAN_TRADE = """
+CLEANED_TRADE_CTE = """
 c_trade AS (SELECT trd_desc_en AS indicator, trd_yr::BIGINT AS year, country_desc_en AS partner_name,
                    substr(CASE WHEN length(commodtiy_code) >= 8 THEN commodtiy_code
                                ELSE lpad(commodtiy_code, 8, '0') END, 1, 6) AS product_code,
@@ -53,7 +53,7 @@ c_trade AS (SELECT trd_desc_en AS indicator, trd_yr::BIGINT AS year, country_des
               AND trd_desc_en IS NOT NULL AND trd_desc_en <> 'Rexports'
             GROUP BY ALL)"""
 
-CLEAN_TRADE_EXTRACT_SQL = "WITH " + _CLEAN_TRADE + "\nSELECT * FROM c_trade"
+CLEAN_TRADE_EXTRACT_SQL = "WITH " + CLEANED_TRADE_CTE + "\nSELECT * FROM c_trade"
 
 
 # --- rates and correspondence ----------------------------------------------------------
@@ -259,7 +259,7 @@ def raw_to_sector_report(spark: SparkSession, root: str, year: int = REPORT_YEAR
 
 _RAW_ROLLUP = R.rollup_ctes(where="t.year = 2023", own=False, schedule="c_bound")
 _RAW_ROLLUP = (
-    _RAW_ROLLUP.replace(R.INTERMEDIATE_CODES, _CLEAN_TRADE + "," + _CLEAN_BOUND + "," + _CLEAN_LINKS
+    _RAW_ROLLUP.replace(R.INTERMEDIATE_CODES, CLEANED_TRADE_CTE + "," + _CLEAN_BOUND + "," + _CLEAN_LINKS
                         + "," + _CLASSIFY + """,
 inter AS (SELECT DISTINCT hs6 AS code FROM pairs WHERE category = 'Intermediate')""")
     .replace("FROM trade_flows t", "FROM c_trade t")
