@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorflow.functions.weighted import weighted_avg
 from sectorflow.jobs import reference_sql as R
 from sectorflow.jobs.common import REPORT_YEAR, crosswalks, table, top_partners
+from sectorflow.jobs.rollup import world_sector_series
 from sectorflow.operators import cleaning as C
 from sectorflow.operators import crosswalk as X
 from sectorflow.operators.dimensions import broadcast_if_small
-from sectorflow.operators.rollup import AGG_COUNTRY, aggregate_countries
-from sectorflow.operators.tariffs import IMPORTS, WORLD, partner_tariffs
+from sectorflow.operators.quality import require_trade_inputs
+from sectorflow.operators.rollup import AGG_COUNTRY, aggregate_countries, rollup_hs6_to_cpc
+from sectorflow.operators.tariffs import IMPORTS, WORLD, merge_trade_tariffs, partner_tariffs
 from sectorflow.plans import reports as P
 from sectorflow.plans.pipeline import (
     RateSpec, product_rows, result_document, sector_report, sector_rollup,
@@ -310,3 +313,66 @@ SELECT g.indicator, g.year, c.category, coalesce(v.value, 0) AS value,
 FROM g CROSS JOIN (SELECT DISTINCT category FROM end_use_lists) c
 LEFT JOIN v ON v.indicator IS NOT DISTINCT FROM g.indicator AND v.year IS NOT DISTINCT FROM g.year
            AND v.category = c.category"""
+
+
+# --- further reports ----------------------------------------------------------------
+
+def sector_tariff_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change of WORLD sector values and tariffs (own rates overriding)."""
+    return P.sector_tariff_trend(world_sector_series(spark, root))
+
+
+SECTOR_TARIFF_TREND_SQL = "WITH s AS (" + R.rollup_ctes() + R.merged("sam_rows", "WORLD") + """)
+SELECT indicator, sam, year, trade_value, tariff,
+       lag(year) OVER w AS prev_year,
+       trade_value - lag(trade_value) OVER w AS value_change,
+       tariff - lag(tariff) OVER w AS tariff_change
+FROM s WHERE year IS NOT NULL
+WINDOW w AS (PARTITION BY indicator, sam ORDER BY year)"""
+
+
+def rate_source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per flow and partner in 2023: value rated by own rates, by WORLD rates, and unrated."""
+    trade = _trade(spark, root).where(F.col("year") == REPORT_YEAR)
+    rated = merge_trade_tariffs(trade, table(spark, root, "tariff_schedule"), with_source=True)
+    return P.rate_source_coverage(rated)
+
+
+RATE_SOURCE_COVERAGE_SQL = "WITH " + R.override_rates().lstrip(",\n") + """,
+r AS (SELECT t.indicator, t.partner_name, t.value,
+             CASE WHEN o.r IS NOT NULL THEN 'own' WHEN w.r IS NOT NULL THEN 'world' END AS src
+      FROM trade_flows t
+      LEFT JOIN own_r o ON o.indicator = t.indicator AND o.partner_name = t.partner_name
+                       AND o.product_code = t.product_code
+      LEFT JOIN world_r w ON w.indicator = t.indicator AND w.product_code = t.product_code
+      WHERE t.year = 2023),
+g AS (SELECT indicator, partner_name, sum(value) AS total_value,
+             coalesce(sum(CASE WHEN src = 'own' THEN value END), 0) AS own_value,
+             coalesce(sum(CASE WHEN src = 'world' THEN value END), 0) AS world_value,
+             coalesce(sum(CASE WHEN src IS NULL THEN value END), 0) AS unrated_value
+      FROM r GROUP BY indicator, partner_name)
+SELECT *, CASE WHEN total_value <> 0 THEN own_value / total_value END AS own_share,
+       CASE WHEN total_value <> 0 THEN world_value / total_value END AS world_share FROM g"""
+
+
+def cpc_report_world(spark: SparkSession, root: str) -> DataFrame:
+    """2023 WORLD rows at CPC level: the uniform-schedule report one level below sectors."""
+    trade = _trade(spark, root)
+    require_trade_inputs(trade, [], REPORT_YEAR)
+    cw = crosswalks(spark, root)
+    products = product_rows(trade.where(F.col("year") == REPORT_YEAR), cw.intermediates,
+                            [RateSpec()], cw.broadcast)
+    cpc = rollup_hs6_to_cpc(products, cw.weights, broadcast=cw.broadcast)
+    merged = cpc.groupBy("indicator", "year", "cpc").agg(
+        F.sum("trade_value").alias("trade_value"),
+        weighted_avg("tariff", "trade_value").alias("tariff"),
+    )
+    return merged.select("indicator", "year", F.lit(WORLD).alias("partner_name"), "cpc",
+                         "trade_value", "tariff")
+
+
+CPC_REPORT_WORLD_SQL = "WITH " + R.INTERMEDIATE_CODES + "," + R.rated_trade("t.year = 2023", "100") \
+    + "," + R.zeroed() + "," + R.HS6 + "," + R.SPLIT + "," + R.CPC + f"""
+SELECT indicator, year, 'WORLD' AS partner_name, cpc, sum(trade_value) AS trade_value,
+       {R.weighted('tariff', 'trade_value')} AS tariff
+FROM cpc_rows GROUP BY indicator, year, cpc"""

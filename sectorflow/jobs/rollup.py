@@ -15,6 +15,7 @@ from sectorflow.jobs.common import REPORT_YEAR, crosswalks, table, top_partners
 from sectorflow.operators import crosswalk as X
 from sectorflow.operators import rollup as U
 from sectorflow.operators import tariffs as T
+from sectorflow.plans import pipeline
 from sectorflow.plans.reports import world_report_all_maps
 from sectorflow.plans.pipeline import (
     RateSpec, product_rows, sector_rollup, sector_rows,
@@ -112,7 +113,7 @@ WHERE t.year = 2023 AND t.indicator = 'Imports'"""
 def filter_trade(spark: SparkSession, root: str) -> DataFrame:
     """Trade rows of the two busiest partners, every year, rows unchanged."""
     trade = _trade(spark, root)
-    return trade.where(F.col("partner_name").isin(top_partners(trade, 2)))
+    return pipeline.filter_trade(trade, years=None, partners=top_partners(trade, 2))
 
 
 FILTER_TRADE_SQL = f"SELECT * FROM trade_flows WHERE partner_name IN {R.TOP2}"

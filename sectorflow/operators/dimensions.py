@@ -16,33 +16,38 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension table broadcast to every task, in rows.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def capped_counts(dfs: list[DataFrame], cap: int = BROADCAST_ROW_LIMIT) -> list[int]:
-    """Row counts of several tables, computed in one Spark job.
+def table_sizes(measures: list[tuple[DataFrame, Column]]) -> list[int]:
+    """Evaluate one global aggregate per table (a row count, a sum of list sizes) in one job.
 
-    Each count is a partial count per task merged once, so even a table far
-    over the limit is counted without moving its rows; ``cap`` is kept for
-    callers that compare against it.
+    Each aggregate is combined per task before a single merge, so even a
+    table far over the limit is measured without moving its rows.
     """
-    if not dfs:
+    if not measures:
         return []
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        for i, df in enumerate(dfs)
+    parts = [
+        df.agg(F.coalesce(expr.cast("bigint"), F.lit(0)).alias("n"))
+        .select(F.lit(i).alias("i"), "n")
+        for i, (df, expr) in enumerate(measures)
     ]
-    found = {r.i: r.n for r in reduce(DataFrame.unionByName, counts).collect()}
-    return [found[i] for i in range(len(dfs))]
+    found = {r.i: r.n for r in reduce(DataFrame.unionByName, parts).collect()}
+    return [found[i] for i in range(len(measures))]
+
+
+def row_count() -> Column:
+    """The aggregate counting a table's rows."""
+    return F.count(F.lit(1))
 
 
 def within_rows(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
     """Whether each table holds at most ``max_rows`` rows, checked in one Spark job."""
-    return [n <= max_rows for n in capped_counts(dfs, max_rows)]
+    return [n <= max_rows for n in table_sizes([(df, row_count()) for df in dfs])]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

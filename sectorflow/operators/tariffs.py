@@ -54,7 +54,8 @@ def own_and_world_rates(schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_trade_tariffs(trade: DataFrame, schedule: DataFrame, rate_col: str = "tariff",
-                        own_rates: bool = True, broadcast: bool | None = None) -> DataFrame:
+                        own_rates: bool = True, broadcast: bool | None = None,
+                        with_source: bool = False) -> DataFrame:
     """Attach one rate to each trade row; a partner's own rate overrides WORLD.
 
     The rate is the lowest non-null schedule value with the row's indicator,
@@ -62,7 +63,8 @@ def merge_trade_tariffs(trade: DataFrame, schedule: DataFrame, rate_col: str = "
     and code; else null.  Rates apply to every year.  The row count never
     changes.  With ``own_rates=False`` only the worldwide rates are used.
     The schedule's size is checked once (``broadcast=None``); both reduced
-    lookups are smaller than it.
+    lookups are smaller than it.  With ``with_source`` a column
+    ``rate_source`` tells where the rate came from: 'own', 'world' or null.
     """
     cols = _trade_columns(trade, [rate_col])
     if broadcast is None:
@@ -76,7 +78,13 @@ def merge_trade_tariffs(trade: DataFrame, schedule: DataFrame, rate_col: str = "
         )
         rate = F.coalesce(F.col("_own_rate"), rate)
     out = out.join(lookup_side(world, broadcast), ["indicator", "product_code"], "left")
-    return out.select(*cols, rate.alias(rate_col))
+    extra = []
+    if with_source:
+        source = F.when(F.col("_world_rate").isNotNull(), F.lit("world"))
+        if own_rates:
+            source = F.when(F.col("_own_rate").isNotNull(), F.lit("own")).otherwise(source)
+        extra = [source.alias("rate_source")]
+    return out.select(*cols, rate.alias(rate_col), *extra)
 
 
 def merge_trade_tariffs_stack(trade: DataFrame, schedule: DataFrame,

@@ -30,7 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.operators.crosswalk import link_weights, sector_lookup
-from sectorflow.operators.dimensions import BROADCAST_ROW_LIMIT, capped_counts, within_rows
+from sectorflow.operators.dimensions import (
+    BROADCAST_ROW_LIMIT, row_count, table_sizes, within_rows,
+)
 from sectorflow.operators.quality import require_trade_inputs, require_valid_tariffs
 from sectorflow.operators.rollup import (
     AGG_COUNTRY, FLOW_KEYS, aggregate_countries, fill_missing, rollup_cpc_to_sam,
@@ -69,19 +71,26 @@ def build_crosswalks(links: DataFrame, sector_maps: DataFrame, end_use_lists: Da
 
     Sectors are resolved for the distinct CPC codes of the correspondence,
     a superset of the codes trade can reach, so the fact table is never read
-    to build a lookup.  The size bounds of all lookups are proved in one
-    Spark job: the link rows, the prefix entries, the code set, and the
-    lookup's largest size (distinct CPC codes times mappings).
+    to build a lookup.
+
+    The size bounds of all lookups are proved in one Spark job of global
+    aggregates over the source tables: link rows bound the link shares and
+    the distinct CPC codes; listed prefixes bound the flattened map; the
+    listed intermediate codes bound the code set; and the lookup holds at
+    most one row per CPC code and mapping.
     """
     maps = sector_maps if map_id is None else sector_maps.where(F.col("map_id") == map_id)
     flat = flatten_sector_map(maps)
     codes = load_code_set(end_use_lists)
-    n_links, n_flat, n_codes, n_cpc, n_maps = capped_counts([
-        links, flat, codes, links.select("cpc").distinct(), flat.select("map_id").distinct(),
+    n_links, n_prefixes, n_maps, n_codes = table_sizes([
+        (links, row_count()),
+        (maps, F.sum(F.size("cpc_prefixes"))),
+        (maps, F.count_distinct("map_id")),
+        (end_use_lists, F.sum(F.size("hs6_codes"))),
     ])
     limit = BROADCAST_ROW_LIMIT
-    small = n_links <= limit and n_codes <= limit and n_cpc * n_maps <= limit
-    lookup = sector_lookup(links.select("cpc"), flat, broadcast=n_flat <= limit)
+    small = n_links <= limit and n_codes <= limit and n_links * n_maps <= limit
+    lookup = sector_lookup(links.select("cpc"), flat, broadcast=n_prefixes <= limit)
     if map_id is not None:
         lookup = lookup.drop("map_id")
     return Crosswalks(link_weights(links), lookup, codes, small)
@@ -192,6 +201,35 @@ def sector_rollup(trade: DataFrame, crosswalks: Crosswalks,
     return sector_rows(products, crosswalks, [s.name for s in specs])
 
 
+def filter_trade(trade: DataFrame, years: Sequence[int] | None = None,
+                 partners: Sequence[str] | None = None) -> DataFrame:
+    """Keep trade rows of the given years and partners.
+
+    ``None`` skips a filter; an empty list keeps no rows.  Names match
+    exactly (case and spaces count).  Both become ``IN`` filters that Spark
+    pushes into the Parquet scan (and prunes year partitions with).
+    """
+    if years is not None:
+        trade = trade.where(F.col("year").isin([int(y) for y in years]) if years else F.lit(False))
+    if partners is not None:
+        trade = trade.where(F.col("partner_name").isin(list(partners)) if partners else F.lit(False))
+    return trade
+
+
+def sector_pipeline(trade: DataFrame, crosswalks: Crosswalks,
+                    tariffs: DataFrame | float | None = None, *,
+                    years: Sequence[int] | None = None, partners: Sequence[str] | None = None,
+                    exempt: bool = True, mode: str = "override") -> tuple[DataFrame, DataFrame]:
+    """Per-partner sector rows for any years and partners, without validation.
+
+    Returns ``(rows, intermediate codes)``: one row per flow, year, partner
+    and sector, and the code set used for the exemption.
+    """
+    rows = sector_rollup(filter_trade(trade, years, partners), crosswalks, tariffs,
+                         exempt=exempt, mode=mode)
+    return rows, crosswalks.intermediates
+
+
 @dataclass(frozen=True)
 class PartnerRequest:
     """A parsed partner request: the names, and the label of merged rows."""

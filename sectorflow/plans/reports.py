@@ -36,7 +36,7 @@ def world_report_all_maps(spark: SparkSession, trade: DataFrame, crosswalks: Cro
     if validate:
         require_trade_inputs(trade, [], year)
     products = product_rows(trade.where(F.col("year") == year), crosswalks.intermediates,
-                            [RateSpec()])
+                            [RateSpec()], crosswalks.broadcast)
     rows = sector_rows(products, crosswalks)
     return fill_missing(aggregate_countries(rows, WORLD))
 
@@ -196,3 +196,45 @@ def approx_rate_quantiles(split_rows: DataFrame, probs: Sequence[float] = (0.5,
         F.count(F.lit(1)).alias("n_rows"), q.alias("_q")
     ).select("sam", "n_rows", *[F.col("_q")[i].alias(f"p{round(p * 100)}")
                                 for i, p in enumerate(probs)])
+
+
+def sector_tariff_trend(series: DataFrame) -> DataFrame:
+    """Year-over-year change of each flow and sector's value and tariff.
+
+    ``series`` holds one row per flow, year and sector (a WORLD series).  The
+    window per flow and sector holds one row per year, so its size is the
+    number of years.  The first year of a sector, and the null year, have no
+    previous year; their changes are null.
+    """
+    by_year = Window.partitionBy("indicator", "sam").orderBy("year")
+    dated = series.where(F.col("year").isNotNull())
+    prev_year = F.lag("year").over(by_year)
+    prev_value = F.lag("trade_value").over(by_year)
+    prev_tariff = F.lag("tariff").over(by_year)
+    return dated.select(
+        "indicator", "sam", "year", "trade_value", "tariff",
+        prev_year.alias("prev_year"),
+        (F.col("trade_value") - prev_value).alias("value_change"),
+        (F.col("tariff") - prev_tariff).alias("tariff_change"),
+    )
+
+
+def rate_source_coverage(rated: DataFrame) -> DataFrame:
+    """Per flow and partner: trade value rated by own rates, by WORLD rates, and unrated.
+
+    ``rated`` carries ``rate_source`` from the override attachment.  Shares
+    are of the partner's total value, null when that total is 0.
+    """
+    total = F.sum("value")
+    part = lambda src: F.coalesce(F.sum(F.when(F.col("rate_source") == src, F.col("value"))),
+                                  F.lit(0.0))
+    unrated = F.coalesce(F.sum(F.when(F.col("rate_source").isNull(), F.col("value"))), F.lit(0.0))
+    out = rated.groupBy("indicator", "partner_name").agg(
+        total.alias("total_value"), part("own").alias("own_value"),
+        part("world").alias("world_value"), unrated.alias("unrated_value"),
+    )
+    share = lambda c: F.try_divide(F.col(c), F.when(F.col("total_value") != 0, F.col("total_value")))
+    return out.select(
+        "indicator", "partner_name", "total_value", "own_value", "world_value", "unrated_value",
+        share("own_value").alias("own_share"), share("world_value").alias("world_share"),
+    )

@@ -39,11 +39,13 @@ def check_columns(actual: T.StructType, declared: T.StructType, what: str) -> No
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet with a declared schema, failing on a missing or retyped column.
 
-    Only the declared columns are returned, in declared order, so Catalyst
-    prunes every other column at the scan.
+    The file's own schema (from the footers) is checked against the
+    declaration; only the declared columns are returned, in declared order,
+    so Catalyst prunes every other column at the scan.
     """
-    check_columns(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    df = spark.read.parquet(path)
+    check_columns(df.schema, schema, path)
+    return df.select(*schema.fieldNames())
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -100,6 +102,13 @@ def read_sector_map_json(spark: SparkSession, path: str, map_id: str) -> DataFra
     )
 
 
+def sector_map_from_dict(spark: SparkSession, mapping: dict[str, list[str]], map_id: str
+                         ) -> DataFrame:
+    """Sector-map rows from an in-memory ``{sector: [prefix, ...]}`` mapping, in its order."""
+    rows = [(map_id, pos, sam, list(prefixes)) for pos, (sam, prefixes) in enumerate(mapping.items())]
+    return spark.createDataFrame(rows, schemas.SECTOR_MAPS)
+
+
 def flatten_sector_map(sector_maps: DataFrame) -> DataFrame:
     """One row per listed prefix: ``map_id, ordinal, cpc_prefix, sam, sector_pos``.
 

@@ -201,6 +201,27 @@ def test_partner_request_rules():
     assert not parse_partner_request("WORLD, A").is_world
 
 
+def test_trade_filter_rules(spark, case):
+    from sectorflow.plans.pipeline import filter_trade, sector_pipeline
+
+    trade, rates, *_, cw = case
+    assert filter_trade(trade).count() == len(TRADE_ROWS)
+    assert filter_trade(trade, years=[], partners=None).count() == 0
+    assert filter_trade(trade, partners=["a"]).count() == 0
+    assert filter_trade(trade, years=[2022], partners=["A"]).count() == 1
+    rows, codes = sector_pipeline(trade, cw, rates, years=[2023], partners=["A", "B"])
+    assert {r.partner_name for r in rows.collect()} == {"A", "B"}
+    assert [r.hs6 for r in codes.collect()] == ["260111"]
+
+
+def test_sector_map_from_dict(spark):
+    from sectorflow.sources.readers import flatten_sector_map, sector_map_from_dict
+
+    maps = sector_map_from_dict(spark, {"S-B": ["1", "12"], "S-A": [], "S-C": ["448"]}, "m")
+    flat = [(r.ordinal, r.cpc_prefix, r.sam) for r in flatten_sector_map(maps).orderBy("ordinal").collect()]
+    assert flat == [(0, "1", "S-B"), (1, "12", "S-B"), (2, "448", "S-C")]
+
+
 def test_partner_without_trade_that_year_gives_no_rows(spark, case):
     trade, rates, *_, cw = case
     assert sector_report(spark, trade, cw, year=2022, partners="B", tariffs=rates).count() == 0
