@@ -73,8 +73,7 @@ ZERO_INTERMEDIATE_TARIFFS_SQL = "WITH " + R.INTERMEDIATE_CODES + "," + R.overrid
 
 def expand_world_tariffs(spark: SparkSession, root: str) -> DataFrame:
     """The literal wildcard schedule: WORLD rates copied to every trading partner."""
-    trade = _trade(spark, root)
-    return T.expand_world_tariffs(_schedule(spark, root), trade.select("partner_name"))
+    return T.expand_world_tariffs(_schedule(spark, root), T.trading_partners(_trade(spark, root)))
 
 
 EXPAND_WORLD_TARIFFS_SQL = """
