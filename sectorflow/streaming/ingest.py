@@ -72,17 +72,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_by_year(spark: SparkSession, updates: DataFrame, path: str,
-                   keys: tuple[str, ...], schema) -> list:
+                   keys: tuple[str, ...], schema, exists: bool | None = None) -> list:
     """Replace the rows of ``updates``' keys in the year-partitioned table at ``path``.
 
     Returns the years touched.  Only those year partitions are rewritten.
+    ``exists`` says whether the table was written before (``None``: look).
     """
     years = [r["year"] for r in updates.select("year").distinct().collect()]
     if not years:
         return []
     cols = schema.fieldNames()
     merged = updates.select(*cols)
-    if table_exists(spark, path):
+    if exists is None:
+        exists = table_exists(spark, path)
+    if exists:
         in_years = F.col("year").isin([y for y in years if y is not None])
         if None in years:
             in_years = in_years | F.col("year").isNull()
@@ -106,12 +109,17 @@ def ingest_trade_stream(spark: SparkSession, source: str, table_path: str, check
     folder resumes where the last committed batch ended.  With
     ``available_now`` the query processes what has arrived and stops.
     """
+    written = {"table": None}
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            years = upsert_by_year(spark, batch, table_path, TRADE_KEYS, schemas.TRADE)
+            years = upsert_by_year(spark, batch, table_path, TRADE_KEYS, schemas.TRADE,
+                                   exists=written["table"])
         finally:
             batch.unpersist()
+        if years:
+            written["table"] = True
         if years and on_years is not None:
             on_years(spark, years)
 
