@@ -69,19 +69,19 @@ def validate_trade_inputs(trade: DataFrame, partners: Sequence[str], year: int |
 def require_trade_inputs(trade: DataFrame, partners: Sequence[str], year: int | None) -> None:
     """Guard: raise :class:`InputError` naming the first finding of :func:`validate_trade_inputs`.
 
-    The passing case is probed cheaply: the requested names through a
-    pushed-down ``IN`` filter (a result no larger than the request) and the
-    year through a ``limit(1)`` existence test, which partition pruning or
-    Parquet statistics answer without a full scan.  Only a failing request
-    pays for the full findings with their lists of available values.
+    The passing case is probed cheaply: one ``limit(1)`` existence test per
+    requested name and one for the year.  Each stops at its first matching
+    row (partition pruning or Parquet statistics often answer the year
+    without reading data), so a valid request reads only until each value
+    is found.  Only
+    a failing request pays for the full findings with their lists of
+    available values.
     """
     names = [str(p) for p in dict.fromkeys(partners)]
-    found = set()
-    if names:
-        found = {r.partner_name for r in trade.where(F.col("partner_name").isin(names))
-                 .select("partner_name").distinct().collect()}
-    year_ok = year is None or bool(trade.where(F.col("year") == year).limit(1).collect())
-    if year_ok and all(n in found for n in names):
+    probes = [F.col("partner_name") == n for n in names]
+    if year is not None:
+        probes.append(F.col("year") == year)
+    if all(trade.where(cond).limit(1).collect() for cond in probes):
         return
     findings = validate_trade_inputs(trade, partners, year).collect()
     if findings:
