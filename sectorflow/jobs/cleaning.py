@@ -25,6 +25,7 @@ from sectorflow.sources.readers import (
     table_path,
 )
 from sectorflow.sources.readers import load_tariffs as read_schedule
+from sectorflow.sources.readers import read_raw_csv
 from sectorflow.sources.sinks import write_code_lists, write_parquet
 
 # --- trade -------------------------------------------------------------------------
@@ -56,6 +57,12 @@ c_trade AS (SELECT trd_desc_en AS indicator, trd_yr::BIGINT AS year, country_des
 CLEAN_TRADE_EXTRACT_SQL = "WITH " + CLEANED_TRADE_CTE + "\nSELECT * FROM c_trade"
 
 
+def clean_trade_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Clean a raw trade delivery stored as CSV with a header, every column read as text."""
+    raw = read_raw_csv(spark, path, list(C.RAW_TRADE_HEADERS))
+    return C.clean_trade_extract(C.trade_extract_from_csv(raw))
+
+
 # --- rates and correspondence ----------------------------------------------------------
 
 def clean_bound_tariffs(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,27 @@ RESERVED_BOUND_CODE = "999999"
 BEC_JUNK = ("", "999999", "NULL", "missing")
 
 
+# Column names of a raw trade delivery as exported to CSV, and the extract
+# columns they fill.
+RAW_TRADE_HEADERS = {
+    "TRD_DESC_EN": "trd_desc_en",
+    "TRD_YR": "trd_yr",
+    "COUNTRY_DESC_EN": "country_desc_en",
+    "COMMODTIY_CODE": "commodtiy_code",
+    "VALUE(S.R)": "value_sr",
+}
+
+
+def trade_extract_from_csv(raw: DataFrame, headers: dict[str, str] = RAW_TRADE_HEADERS
+                           ) -> DataFrame:
+    """Rename the text columns of a raw CSV trade delivery to the extract's names.
+
+    Every column stays text; codes keep their leading zeros and amounts their
+    commas until the cleaning rules parse them.
+    """
+    return raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in headers.items()])
+
+
 def kept_trade_lines(extract: DataFrame, code_width: int = 8) -> DataFrame:
     """Raw trade lines that survive cleaning, renamed, before summing.
 

@@ -162,8 +162,10 @@ def read_code_lists(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a raw CSV extract with a header, every column as text.
 
-    Nothing is inferred: codes such as ``0101.30`` stay text.  With
-    ``columns`` given, the header must hold them and only they are kept.
+    Nothing is inferred: codes such as ``0101.30`` stay text, and no value is
+    trimmed, so names keep their surrounding spaces.  Empty fields read as
+    null.  With ``columns`` given, the header must hold them and only they
+    are kept.
     """
     df = (
         spark.read.option("header", True)
@@ -171,6 +173,9 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = Non
         .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("encoding", "UTF-8")
         .csv(path)
     )
     if columns is None:
