@@ -161,21 +161,25 @@ MAP_HS6_TO_CPC_SQL = _HS6_CTES + "," + R.SPLIT + "\nSELECT * FROM split"
 def aggregate_by_cpc(spark: SparkSession, root: str) -> DataFrame:
     """Split rows rolled up per CPC code with a value-weighted tariff."""
     cw = crosswalks(spark, root)
-    return U.rollup_hs6_to_cpc(_products(spark, root), cw.weights)
+    products = product_rows(_trade(spark, root), cw.intermediates,
+                            [RateSpec(schedule=_schedule(spark, root))], cw.broadcast)
+    return U.rollup_hs6_to_cpc(products, cw.weights, broadcast=cw.broadcast)
 
 
 AGGREGATE_BY_CPC_SQL = _HS6_CTES + "," + R.SPLIT + "," + R.CPC + "\nSELECT * FROM cpc_rows"
 
 
-def _fine_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return crosswalks(spark, root, FINE_MAP).lookup
+def _fine_cpc_rows(spark: SparkSession, root: str):
+    cw = crosswalks(spark, root, FINE_MAP)
+    products = product_rows(_trade(spark, root), cw.intermediates,
+                            [RateSpec(schedule=_schedule(spark, root))], cw.broadcast)
+    return U.rollup_hs6_to_cpc(products, cw.weights, broadcast=cw.broadcast), cw
 
 
 def map_cpc_to_sam(spark: SparkSession, root: str) -> DataFrame:
     """CPC rows tagged with their fine-400 sector by longest prefix; row count unchanged."""
-    cw = crosswalks(spark, root)
-    cpc = U.rollup_hs6_to_cpc(_products(spark, root), cw.weights)
-    return X.map_cpc_to_sam(cpc, _fine_lookup(spark, root))
+    cpc, cw = _fine_cpc_rows(spark, root)
+    return X.map_cpc_to_sam(cpc, cw.lookup, broadcast=cw.broadcast)
 
 
 MAP_CPC_TO_SAM_SQL = _HS6_CTES + "," + R.SPLIT + "," + R.CPC + "," + \
@@ -185,9 +189,8 @@ MAP_CPC_TO_SAM_SQL = _HS6_CTES + "," + R.SPLIT + "," + R.CPC + "," + \
 
 def aggregate_by_sam(spark: SparkSession, root: str) -> DataFrame:
     """CPC rows rolled up per fine-400 sector with a value-weighted tariff."""
-    cw = crosswalks(spark, root)
-    cpc = U.rollup_hs6_to_cpc(_products(spark, root), cw.weights)
-    return U.rollup_cpc_to_sam(cpc, _fine_lookup(spark, root))
+    cpc, cw = _fine_cpc_rows(spark, root)
+    return U.rollup_cpc_to_sam(cpc, cw.lookup, broadcast=cw.broadcast)
 
 
 AGGREGATE_BY_SAM_SQL = R.rollup_ctes(maps="map_id = 'fine-400'") + "\nSELECT * FROM sam_rows"
