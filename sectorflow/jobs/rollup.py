@@ -8,7 +8,6 @@ same tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorflow.jobs import reference_sql as R
 from sectorflow.jobs.common import REPORT_YEAR, crosswalks, table, top_partners

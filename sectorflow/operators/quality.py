@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sectorflow.operators.crosswalk import link_weights
 from sectorflow.operators.dimensions import broadcast_if_small
@@ -25,13 +24,6 @@ class InputError(ValueError):
     """A report request or an input table fails a check."""
 
 
-FINDINGS = T.StructType([
-    T.StructField("check_name", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("available", T.ArrayType(T.StringType())),
-])
-
-
 def validate_trade_inputs(trade: DataFrame, partners: Sequence[str], year: int | None
                           ) -> DataFrame:
     """Check that each requested partner and the year occur in trade.
