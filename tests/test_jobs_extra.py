@@ -40,3 +40,14 @@ def test_register_tables_recreates_trade_and_keeps_rates(spark, sf01):
     assert spark.table("trade_flows").count() == 1
     register_table(spark, "tariff_schedule", other)
     assert spark.table("tariff_schedule").count() == n_rates[0][0]
+
+
+def test_session_view_does_not_hide_the_catalog_table(spark):
+    first, second = work_dir(spark, "t1"), work_dir(spark, "t2")
+    spark.range(3).write.parquet(first)
+    spark.range(5).write.parquet(second)
+    register_table(spark, "shadowed", first, replace=True)
+    spark.range(7).createOrReplaceTempView("shadowed")
+    register_table(spark, "shadowed", second, replace=True)
+    assert spark.table(f"{spark.catalog.currentDatabase()}.shadowed").count() == 5
+    assert spark.table("shadowed").count() == 7
