@@ -104,7 +104,8 @@ class RateSpec:
     (the uniform default schedule rates every traded code, so each row gets
     it without a join).  ``own_rates``: let partner rates override WORLD.
     ``exempt``: zero intermediate imports.  Missing import rates become 0
-    and missing export rates count as 0 in either case.
+    and missing export rates count as 0 in either case.  ``broadcast``: a
+    size decision for the schedule made beforehand (``None``: check it).
     """
 
     name: str = "tariff"
@@ -112,6 +113,7 @@ class RateSpec:
     constant: float = UNIFORM_RATE
     own_rates: bool = True
     exempt: bool = True
+    broadcast: bool | None = None
 
 
 def product_rows(trade: DataFrame, intermediates: DataFrame,
@@ -126,8 +128,10 @@ def product_rows(trade: DataFrame, intermediates: DataFrame,
     for the code set.
     """
     rows = trade.groupBy(*FLOW_KEYS, "product_code").agg(F.sum("value").alias("trade_value"))
-    schedules = list({id(s.schedule): s.schedule for s in specs if s.schedule is not None}.values())
-    small = dict(zip(map(id, schedules), within_rows(schedules)))
+    unchecked = {id(s.schedule): s.schedule for s in specs
+                 if s.schedule is not None and s.broadcast is None}
+    small = dict(zip(unchecked, within_rows(list(unchecked.values()))))
+    small.update({id(s.schedule): s.broadcast for s in specs if s.broadcast is not None})
     for s in specs:
         if s.schedule is None:
             rows = rows.withColumn(s.name, F.lit(float(s.constant)))

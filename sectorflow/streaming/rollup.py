@@ -16,18 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sectorflow.operators.rollup import aggregate_countries
 from sectorflow.operators.tariffs import WORLD
-from sectorflow.plans.pipeline import Crosswalks, sector_rollup
+from sectorflow.operators.dimensions import within_rows
+from sectorflow.plans.pipeline import Crosswalks, RateSpec, sector_rollup
 from sectorflow.sources.schemas import SECTOR_ROWS
 from sectorflow.streaming.ingest import ingest_trade_stream, read_trade_table
 
 
-def world_rows_for_years(trade: DataFrame, years: list, schedule: DataFrame,
+def world_rows_for_years(trade: DataFrame, years: list, rates: RateSpec,
                          crosswalks: Crosswalks) -> DataFrame:
     """WORLD sector rows of the given years (null year included when listed)."""
     in_years = F.col("year").isin([y for y in years if y is not None])
     if None in years:
         in_years = in_years | F.col("year").isNull()
-    rows = sector_rollup(trade.where(in_years), crosswalks, schedule)
+    rows = sector_rollup(trade.where(in_years), crosswalks, specs=[rates])
     return aggregate_countries(rows, WORLD).select(*SECTOR_ROWS.fieldNames())
 
 
@@ -38,10 +39,13 @@ def stream_sector_rollup(spark: SparkSession, source: str, trade_path: str, resu
     """Ingest ``source`` into ``trade_path`` and keep WORLD sector rows in ``result_path``.
 
     The result table is partitioned by year; each batch rewrites only the
-    years it touched.
+    years it touched.  The schedule's size is checked once, at start.
     """
+    (small,) = within_rows([schedule])
+    rates = RateSpec(schedule=schedule, broadcast=small)
+
     def refresh(session: SparkSession, years: list) -> None:
-        rows = world_rows_for_years(read_trade_table(session, trade_path), years, schedule,
+        rows = world_rows_for_years(read_trade_table(session, trade_path), years, rates,
                                     crosswalks)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("year").parquet(result_path)
