@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.jobs import reference_sql as R
+from sectorflow.jobs import expected_sql as R
 from sectorflow.jobs.common import REPORT_YEAR, table
 from sectorflow.operators import cleaning as C
 from sectorflow.operators.crosswalk import link_weights, sector_lookup

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.jobs import reference_sql as R
+from sectorflow.jobs import expected_sql as R
 from sectorflow.jobs.common import REPORT_YEAR, crosswalks, table, top_partners
 from sectorflow.operators import cleaning as C
 from sectorflow.operators import quality as Q

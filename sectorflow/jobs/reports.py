@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.functions.weighted import weighted_avg
-from sectorflow.jobs import reference_sql as R
+from sectorflow.jobs import expected_sql as R
 from sectorflow.jobs.common import REPORT_YEAR, crosswalks, table, top_partners
 from sectorflow.jobs.rollup import world_sector_series
 from sectorflow.operators import cleaning as C

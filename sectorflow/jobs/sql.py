@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.jobs import reference_sql as R
+from sectorflow.jobs import expected_sql as R
 from sectorflow.jobs.common import REPORT_YEAR, table, top_partners
 from sectorflow.jobs.rollup import sector_rollup_all
 from sectorflow.operators.cleaning import clean_bound_tariffs

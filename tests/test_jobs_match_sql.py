@@ -1,4 +1,4 @@
-"""Every job equals its DuckDB reference statement over the same tables."""
+"""Every job equals the DuckDB statement of its expected result over the same tables."""
 
 from __future__ import annotations
 
