@@ -1,6 +1,6 @@
 """The sector roll-up and the sector report.
 
-Plan of :func:`sector_rollup` (one lazy chain, run by Spark as one job)::
+Plan of :func:`sector_rollup` (one lazy chain, planned by Catalyst as one query)::
 
     trade ─ sum per (flow, year, partner, product)      shuffle 1, map-side combine
           ─ attach rates: own, then WORLD               broadcast hash joins
