@@ -35,8 +35,9 @@ def _world_schedule(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "tariff_schedule").where(F.col("partner_name") == WORLD)
 
 
-def _report(spark: SparkSession, root: str, **kw) -> DataFrame:
-    return sector_report(spark, _trade(spark, root), crosswalks(spark, root),
+def _report(spark: SparkSession, root: str, trade: DataFrame | None = None, **kw) -> DataFrame:
+    trade = _trade(spark, root) if trade is None else trade
+    return sector_report(spark, trade, crosswalks(spark, root),
                          year=kw.pop("year", REPORT_YEAR), **kw)
 
 
@@ -63,7 +64,7 @@ def sector_report_partner(spark: SparkSession, root: str) -> DataFrame:
     """2023 uniform-schedule report for the partner with the most trade rows."""
     trade = _trade(spark, root)
     (p1,) = top_partners(trade, 1)
-    return _report(spark, root, partners=p1)
+    return _report(spark, root, trade, partners=p1)
 
 
 SECTOR_REPORT_PARTNER_SQL = R.rollup_ctes(where=f"t.year = 2023 AND t.partner_name = {R.TOP1}",
@@ -72,8 +73,9 @@ SECTOR_REPORT_PARTNER_SQL = R.rollup_ctes(where=f"t.year = 2023 AND t.partner_na
 
 def sector_report_partners(spark: SparkSession, root: str) -> DataFrame:
     """2023 uniform-schedule report for the two busiest partners merged as AGG_COUNTRY."""
-    p1, p2 = top_partners(_trade(spark, root), 2)
-    return _report(spark, root, partners=f"{p1}, {p2}")
+    trade = _trade(spark, root)
+    p1, p2 = top_partners(trade, 2)
+    return _report(spark, root, trade, partners=f"{p1}, {p2}")
 
 
 SECTOR_REPORT_PARTNERS_SQL = R.rollup_ctes(
