@@ -74,14 +74,14 @@ def clean_bound_tariffs(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, path, schemas.TARIFFS)
 
 
-_CLEAN_BOUND = """
+CLEANED_BOUND_CTE = """
 c_bound AS (SELECT 'Imports' AS indicator, 'WORLD' AS partner_name,
                    CASE WHEN length(product_code) >= 6 THEN product_code
                         ELSE lpad(product_code, 6, '0') END AS product_code,
                    avg(coalesce(value, 0)) AS value
             FROM bound_tariff_lines WHERE product_code <> '999999' GROUP BY ALL)"""
 
-CLEAN_BOUND_TARIFFS_SQL = "WITH " + _CLEAN_BOUND + "\nSELECT * FROM c_bound"
+CLEAN_BOUND_TARIFFS_SQL = "WITH " + CLEANED_BOUND_CTE + "\nSELECT * FROM c_bound"
 
 
 def clean_concordance(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +266,7 @@ def raw_to_sector_report(spark: SparkSession, root: str, year: int = REPORT_YEAR
 
 _RAW_ROLLUP = R.rollup_ctes(where="t.year = 2023", own=False, schedule="c_bound")
 _RAW_ROLLUP = (
-    _RAW_ROLLUP.replace(R.INTERMEDIATE_CODES, CLEANED_TRADE_CTE + "," + _CLEAN_BOUND + "," + _CLEAN_LINKS
+    _RAW_ROLLUP.replace(R.INTERMEDIATE_CODES, CLEANED_TRADE_CTE + "," + CLEANED_BOUND_CTE + "," + _CLEAN_LINKS
                         + "," + _CLASSIFY + """,
 inter AS (SELECT DISTINCT hs6 AS code FROM pairs WHERE category = 'Intermediate')""")
     .replace("FROM trade_flows t", "FROM c_trade t")

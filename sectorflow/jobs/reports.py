@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.weighted import weighted_avg
 from sectorflow.jobs import expected_sql as R
+from sectorflow.jobs.cleaning import CLEANED_BOUND_CTE as C_SQL_BOUND
 from sectorflow.jobs.common import REPORT_YEAR, crosswalks, table, top_partners
 from sectorflow.jobs.rollup import world_sector_series
 from sectorflow.operators import cleaning as C
@@ -378,3 +379,41 @@ CPC_REPORT_WORLD_SQL = "WITH " + R.INTERMEDIATE_CODES + "," + R.rated_trade("t.y
 SELECT indicator, year, 'WORLD' AS partner_name, cpc, sum(trade_value) AS trade_value,
        {R.weighted('tariff', 'trade_value')} AS tariff
 FROM cpc_rows GROUP BY indicator, year, cpc"""
+
+
+def binding_overhang(spark: SparkSession, root: str) -> DataFrame:
+    """Per 2023 import sector: bound and applied WORLD tariffs and the room between them.
+
+    The bound (ceiling) rates come from the cleaned bound-rate lines, the
+    applied rates from the schedule's WORLD rows; both are weighted by the
+    same values in one pass, without the intermediate exemption, since the
+    comparison is between legal rates.  ``overhang = bound - applied``.
+    """
+    trade = _trade(spark, root)
+    require_trade_inputs(trade, [], REPORT_YEAR)
+    bound = C.clean_bound_tariffs(table(spark, root, "bound_tariff_lines"))
+    applied = _world_schedule(spark, root)
+    specs = [RateSpec("bound_tariff", bound, own_rates=False, exempt=False),
+             RateSpec("applied_tariff", applied, own_rates=False, exempt=False)]
+    rows = sector_report(spark, trade, crosswalks(spark, root), year=REPORT_YEAR,
+                         validate=False, specs=specs)
+    return P.imports_of(rows).select(
+        "sam", "trade_value", "bound_tariff", "applied_tariff",
+        (F.col("bound_tariff") - F.col("applied_tariff")).alias("overhang"),
+    )
+
+
+def _overhang_side(schedule_cte: str, schedule: str) -> str:
+    ctes = R.rollup_ctes(where="t.year = 2023 AND t.indicator = 'Imports'", exempt=False,
+                         own=False, schedule=schedule)
+    if schedule_cte:
+        ctes = ctes.replace("WITH ", "WITH " + schedule_cte + ",", 1)
+    return ctes + R.merged("sam_rows", "WORLD")
+
+
+BINDING_OVERHANG_SQL = f"""
+WITH b AS ({_overhang_side(C_SQL_BOUND, "c_bound")}),
+a AS ({_overhang_side("", "tariff_schedule")})
+SELECT b.sam, b.trade_value, b.tariff AS bound_tariff, a.tariff AS applied_tariff,
+       b.tariff - a.tariff AS overhang
+FROM b JOIN a ON a.sam = b.sam"""
