@@ -45,6 +45,10 @@ ODD_JOBS = [
     "unmapped_trade_codes", "unrated_trade", "mapping_coverage", "redelivered_lines",
     "late_trade_lines", "partner_name_variants", "end_use_trade_shares", "cpc_sector_lookup",
     "duplicate_prefixes", "flatten_sector_map", "split_hs6_codes", "product_weighted_tariff",
+    "sector_report_world", "sector_report_bound_rates", "compare_scenarios",
+    "top_partners_by_sector", "raw_to_sector_report", "validate_trade_inputs", "validate_tariffs",
+    "check_partners", "binding_overhang", "rate_source_coverage", "sector_tariff_trend",
+    "preference_margin", "sector_report_by_map", "cpc_report_world",
 ]
 
 
