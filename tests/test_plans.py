@@ -31,3 +31,14 @@ def test_scan_reads_only_needed_columns(spark, sf01):
     text = plan_text(reports.approx_distinct_products(spark, sf01))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
     assert schemas and all("value" not in s for s in schemas)
+
+
+def test_every_fact_shuffle_is_pre_aggregated(spark, sf01):
+    """Each roll-up shuffle moves partial sums, so a hot key cannot pile raw rows on one task."""
+    df = rollup.sector_rollup_all(spark, sf01)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if re.search(r"Exchange hashpartitioning\(indicator#\d+, year#\d+L, partner_name#\d+", line):
+            below = "\n".join(lines[i + 1:i + 3])
+            assert "partial_sum" in below, line
