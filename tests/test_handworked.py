@@ -15,9 +15,11 @@ from sectorflow.operators import crosswalk as X
 from sectorflow.operators import quality as Q
 from sectorflow.operators import tariffs as T
 from sectorflow.plans.pipeline import (
-    Crosswalks, build_crosswalks, parse_partner_request, sector_report, sector_rollup,
+    Crosswalks, build_crosswalks, filter_trade, parse_partner_request, sector_pipeline,
+    sector_report, sector_rollup,
 )
 from sectorflow.sources import schemas
+from sectorflow.sources.readers import flatten_sector_map, sector_map_from_dict
 
 TRADE_ROWS = [
     ("Imports", 2023, "A", "010121", 100.0),   # plain row
@@ -121,8 +123,6 @@ def test_prefix_lookup_longest_then_greatest_position(spark):
         [("m", 0, "X", ["448"]), ("m", 1, "Y", ["448"]), ("m", 2, "Z", ["44"]),
          ("m", 3, "ALL", [""]), ("m", 4, "EMPTY", [])], schemas.SECTOR_MAPS)
     codes = spark.createDataFrame([("44812",), ("44999",), ("12345",), (None,)], "cpc string")
-    from sectorflow.sources.readers import flatten_sector_map
-
     got = {r.cpc: (r.sam, r.prefix_len)
            for r in X.sector_lookup(codes, flatten_sector_map(maps)).collect()}
     assert got == {"44812": ("Y", 3), "44999": ("Z", 2), "12345": ("ALL", 0)}
@@ -202,8 +202,6 @@ def test_partner_request_rules():
 
 
 def test_trade_filter_rules(spark, case):
-    from sectorflow.plans.pipeline import filter_trade, sector_pipeline
-
     trade, rates, *_, cw = case
     assert filter_trade(trade).count() == len(TRADE_ROWS)
     assert filter_trade(trade, years=[], partners=None).count() == 0
@@ -215,8 +213,6 @@ def test_trade_filter_rules(spark, case):
 
 
 def test_sector_map_from_dict(spark):
-    from sectorflow.sources.readers import flatten_sector_map, sector_map_from_dict
-
     maps = sector_map_from_dict(spark, {"S-B": ["1", "12"], "S-A": [], "S-C": ["448"]}, "m")
     flat = [(r.ordinal, r.cpc_prefix, r.sam) for r in flatten_sector_map(maps).orderBy("ordinal").collect()]
     assert flat == [(0, "1", "S-B"), (1, "12", "S-B"), (2, "448", "S-C")]
