@@ -106,3 +106,25 @@ def test_sql_file_with_comment_and_semicolon(spark):
     back = read_exported(spark, f"{folder}/out", out.schema)
     assert {(r.year, r.v) for r in back.collect()} == {(2023, 1.0), (None, 2.0)}
     assert back.where(F.col("year").isNull()).count() == 1
+
+
+def test_stored_trade_reads_back_as_an_input_table(spark):
+    from sectorflow.jobs.cleaning import store_trade
+    from sectorflow.sources.readers import SchemaMismatch, read_parquet
+
+    trade = spark.createDataFrame([("Imports", 2023, "A", "010121", 1.0),
+                                   ("Exports", None, "B", "020202", 2.0)], schemas.TRADE)
+    path = work_dir(spark, "stored-trade")
+    store_trade(spark, trade, path, table_name="stored_trade_test")
+    back = read_parquet(spark, path, schemas.TRADE)
+    assert back.schema == schemas.TRADE or [f.dataType for f in back.schema.fields] == [
+        f.dataType for f in schemas.TRADE.fields]
+    assert {tuple(r) for r in back.collect()} == {tuple(r) for r in trade.collect()}
+    bad = work_dir(spark, "bad-trade")
+    trade.withColumn("value", F.col("value").cast("string")).write.parquet(bad)
+    try:
+        read_parquet(spark, bad, schemas.TRADE)
+    except SchemaMismatch as err:
+        assert "value is string" in str(err)
+    else:
+        raise AssertionError("a retyped column must be refused")
