@@ -166,7 +166,9 @@ def mapping_coverage(trade: DataFrame, links: DataFrame, lookup: DataFrame) -> D
     ``lookup(cpc, sam)`` is one mapping's sector lookup.  ``no_sam_value`` is
     the equal-split share of value going to CPC codes without a sector.  The
     per-code facts (link count, unmapped share) come from the crosswalk
-    tables, so the trade table is scanned once with a broadcast lookup.
+    tables.  Trade is first summed per flow, year and code (partial sums on
+    the map side), so the code counts are plain counts over one row per
+    code -- no distinct aggregation multiplies the rows before the shuffle.
     """
     weights = link_weights(links)
     code_facts = (
@@ -178,14 +180,18 @@ def mapping_coverage(trade: DataFrame, links: DataFrame, lookup: DataFrame) -> D
         )
         .select(F.col("hs6").alias("product_code"), "n_links", "lost")
     )
-    rows = trade.join(broadcast_if_small(code_facts), "product_code", "left")
+    per_code = trade.groupBy("indicator", "year", "product_code").agg(
+        F.sum("value").alias("value")
+    )
+    rows = per_code.join(broadcast_if_small(code_facts), "product_code", "left")
     no_link = F.col("n_links").isNull()
+    coded = F.col("product_code").isNotNull()
     return rows.groupBy("indicator", "year").agg(
         F.sum("value").alias("total_value"),
         F.coalesce(F.sum(F.when(no_link, F.col("value"))), F.lit(0.0)).alias("no_cpc_value"),
         F.coalesce(F.sum(F.col("value") * F.col("lost")), F.lit(0.0)).alias("no_sam_value"),
-        F.count_distinct(F.when(no_link, F.col("product_code"))).alias("no_cpc_codes"),
-        F.count_distinct(F.when(F.col("n_links") >= 2, F.col("product_code"))).alias("split_codes"),
+        F.count(F.when(no_link & coded, F.lit(1))).alias("no_cpc_codes"),
+        F.count(F.when(F.col("n_links") >= 2, F.lit(1))).alias("split_codes"),
     )
 
 
@@ -203,13 +209,24 @@ def unmapped_trade_codes(trade: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def unrated_trade(rated: DataFrame, rate_col: str = "tariff") -> DataFrame:
-    """Per flow and year: rows, total value, and the value and codes no rate reaches."""
+    """Per flow and year: rows, total value, and the value and codes no rate reaches.
+
+    Rows are first reduced per flow, year and code (whether any of the
+    code's rows went unrated), so the code count is a plain count.
+    """
     none = F.col(rate_col).isNull()
-    return rated.groupBy("indicator", "year").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    per_code = rated.groupBy("indicator", "year", "product_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("value").alias("value"),
+        F.sum(F.when(none, F.col("value"))).alias("unrated"),
+        F.max(none).alias("any_unrated"),
+    )
+    coded = F.col("product_code").isNotNull()
+    return per_code.groupBy("indicator", "year").agg(
+        F.sum("n").alias("n_rows"),
         F.sum("value").alias("total_value"),
-        F.coalesce(F.sum(F.when(none, F.col("value"))), F.lit(0.0)).alias("unrated_value"),
-        F.count_distinct(F.when(none, F.col("product_code"))).alias("unrated_codes"),
+        F.coalesce(F.sum("unrated"), F.lit(0.0)).alias("unrated_value"),
+        F.count(F.when(F.col("any_unrated") & coded, F.lit(1))).alias("unrated_codes"),
     )
 
 
