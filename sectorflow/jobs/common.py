@@ -16,13 +16,18 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_input(spark, root, name)
 
 
-def crosswalks(spark: SparkSession, root: str, map_id: str | None = DEFAULT_MAP) -> Crosswalks:
-    """Crosswalk lookups built from the folder's correspondence, maps and end-use lists."""
+def crosswalks(spark: SparkSession, root: str, map_id: str | None = DEFAULT_MAP,
+               schedules: tuple[DataFrame, ...] = ()) -> Crosswalks:
+    """Crosswalk lookups built from the folder's correspondence, maps and end-use lists.
+
+    ``schedules`` the job will attach are size-checked in the same job.
+    """
     return build_crosswalks(
         table(spark, root, "hs_cpc_links"),
         table(spark, root, "sector_maps"),
         table(spark, root, "end_use_lists"),
         map_id,
+        schedules,
     )
 
 

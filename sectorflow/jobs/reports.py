@@ -38,7 +38,8 @@ def _world_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 def _report(spark: SparkSession, root: str, trade: DataFrame | None = None, **kw) -> DataFrame:
     trade = _trade(spark, root) if trade is None else trade
-    return sector_report(spark, trade, crosswalks(spark, root),
+    schedules = (kw["tariffs"],) if kw.get("tariffs") is not None else ()
+    return sector_report(spark, trade, crosswalks(spark, root, schedules=schedules),
                          year=kw.pop("year", REPORT_YEAR), **kw)
 
 
@@ -111,8 +112,8 @@ def compare_scenarios(spark: SparkSession, root: str) -> DataFrame:
     sched = _world_schedule(spark, root)
     specs = [RateSpec("tariff_with", sched, own_rates=False, exempt=True),
              RateSpec("tariff_without", sched, own_rates=False, exempt=False)]
-    rows = sector_report(spark, _trade(spark, root), crosswalks(spark, root), year=REPORT_YEAR,
-                         tariffs=sched, specs=specs)
+    rows = sector_report(spark, _trade(spark, root), crosswalks(spark, root, schedules=(sched,)),
+                         year=REPORT_YEAR, tariffs=sched, specs=specs)
     return P.imports_of(rows).select("sam", "tariff_with", "tariff_without")
 
 
@@ -136,7 +137,7 @@ def _scenario_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
 def compare_partners(spark: SparkSession, root: str) -> DataFrame:
     """Two partners' 2023 import values and tariffs beside their combined tariff."""
     rows, sched, (p1, p2) = _scenario_parts(spark, root)
-    parts = sector_rollup(rows, crosswalks(spark, root), sched)
+    parts = sector_rollup(rows, crosswalks(spark, root, schedules=(sched,)), sched)
     combined = aggregate_countries(parts, AGG_COUNTRY)
     return P.compare_partners(parts, combined, p1, p2)
 
@@ -219,8 +220,8 @@ def intermediate_effect_report(spark: SparkSession, root: str) -> DataFrame:
     sched = _world_schedule(spark, root)
     specs = [RateSpec("uniform_tariff"),
              RateSpec("bound_tariff", sched, own_rates=False)]
-    rows = sector_report(spark, _trade(spark, root), crosswalks(spark, root), year=REPORT_YEAR,
-                         tariffs=sched, specs=specs)
+    rows = sector_report(spark, _trade(spark, root), crosswalks(spark, root, schedules=(sched,)),
+                         year=REPORT_YEAR, tariffs=sched, specs=specs)
     return (
         P.imports_of(rows)
         .select("sam", "uniform_tariff", "bound_tariff",
@@ -241,7 +242,8 @@ ORDER BY intermediate_share DESC, sam"""
 def top_partners_by_sector(spark: SparkSession, root: str) -> DataFrame:
     """The five largest 2023 import partners of each sector, with value, share and tariff."""
     trade = _trade(spark, root).where(F.col("year") == REPORT_YEAR)
-    rows = sector_rollup(trade, crosswalks(spark, root), table(spark, root, "tariff_schedule"))
+    sched = table(spark, root, "tariff_schedule")
+    rows = sector_rollup(trade, crosswalks(spark, root, schedules=(sched,)), sched)
     return P.top_partners_by_sector(P.imports_of(rows), 5)
 
 
@@ -265,7 +267,7 @@ def preference_margin(spark: SparkSession, root: str) -> DataFrame:
         (F.col("year") == REPORT_YEAR) & (F.col("indicator") == IMPORTS)
     ).join(broadcast_if_small(own_partners), "partner_name", "left_semi")
     specs = [RateSpec("own_tariff", sched), RateSpec("world_tariff", sched, own_rates=False)]
-    rows = sector_rollup(trade, crosswalks(spark, root), specs=specs)
+    rows = sector_rollup(trade, crosswalks(spark, root, schedules=(sched,)), specs=specs)
     return P.preference_margin(rows)
 
 
@@ -395,8 +397,8 @@ def binding_overhang(spark: SparkSession, root: str) -> DataFrame:
     applied = _world_schedule(spark, root)
     specs = [RateSpec("bound_tariff", bound, own_rates=False, exempt=False),
              RateSpec("applied_tariff", applied, own_rates=False, exempt=False)]
-    rows = sector_report(spark, trade, crosswalks(spark, root), year=REPORT_YEAR,
-                         validate=False, specs=specs)
+    rows = sector_report(spark, trade, crosswalks(spark, root, schedules=(bound, applied)),
+                         year=REPORT_YEAR, validate=False, specs=specs)
     return P.imports_of(rows).select(
         "sam", "trade_value", "bound_tariff", "applied_tariff",
         (F.col("bound_tariff") - F.col("applied_tariff")).alias("overhang"),

@@ -159,9 +159,11 @@ MAP_HS6_TO_CPC_SQL = _HS6_CTES + "," + R.SPLIT + "\nSELECT * FROM split"
 
 def aggregate_by_cpc(spark: SparkSession, root: str) -> DataFrame:
     """Split rows rolled up per CPC code with a value-weighted tariff."""
-    cw = crosswalks(spark, root)
+    sched = _schedule(spark, root)
+    cw = crosswalks(spark, root, schedules=(sched,))
     products = product_rows(_trade(spark, root), cw.intermediates,
-                            [RateSpec(schedule=_schedule(spark, root))], cw.broadcast)
+                            [RateSpec(schedule=sched, broadcast=cw.schedule_broadcast(sched))],
+                            cw.broadcast)
     return U.rollup_hs6_to_cpc(products, cw.weights, broadcast=cw.broadcast)
 
 
@@ -169,9 +171,11 @@ AGGREGATE_BY_CPC_SQL = _HS6_CTES + "," + R.SPLIT + "," + R.CPC + "\nSELECT * FRO
 
 
 def _fine_cpc_rows(spark: SparkSession, root: str):
-    cw = crosswalks(spark, root, FINE_MAP)
+    sched = _schedule(spark, root)
+    cw = crosswalks(spark, root, FINE_MAP, schedules=(sched,))
     products = product_rows(_trade(spark, root), cw.intermediates,
-                            [RateSpec(schedule=_schedule(spark, root))], cw.broadcast)
+                            [RateSpec(schedule=sched, broadcast=cw.schedule_broadcast(sched))],
+                            cw.broadcast)
     return U.rollup_hs6_to_cpc(products, cw.weights, broadcast=cw.broadcast), cw
 
 
@@ -219,7 +223,8 @@ FROM hs6 GROUP BY ALL"""
 
 def sector_rollup_all(spark: SparkSession, root: str) -> DataFrame:
     """Per flow, year, partner and coarse-22 sector: value and weighted tariff, all years."""
-    return sector_rollup(_trade(spark, root), crosswalks(spark, root), _schedule(spark, root))
+    sched = _schedule(spark, root)
+    return sector_rollup(_trade(spark, root), crosswalks(spark, root, schedules=(sched,)), sched)
 
 
 SECTOR_ROLLUP_ALL_SQL = R.rollup_ctes() + "\nSELECT * FROM sam_rows"
@@ -227,7 +232,8 @@ SECTOR_ROLLUP_ALL_SQL = R.rollup_ctes() + "\nSELECT * FROM sam_rows"
 
 def sector_rollup_stack(spark: SparkSession, root: str) -> DataFrame:
     """The per-partner roll-up under the literal attachment: overlaps count twice."""
-    return sector_rollup(_trade(spark, root), crosswalks(spark, root), _schedule(spark, root),
+    sched = _schedule(spark, root)
+    return sector_rollup(_trade(spark, root), crosswalks(spark, root, schedules=(sched,)), sched,
                          mode="stack")
 
 

@@ -24,7 +24,7 @@ one more column, weighted by the same values.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,17 +56,24 @@ class Crosswalks:
     CPC code (``cpc, sam``, plus ``map_id`` when several mappings are
     resolved at once); ``intermediates``: the intermediate code set ``hs6``.
     ``broadcast``: whether all three were proved small enough to broadcast
-    (``None``: not checked, each join checks for itself).
+    (``None``: not checked, each join checks for itself).  ``schedules``:
+    rate schedules checked in the same job, each with its decision.
     """
 
     weights: DataFrame
     lookup: DataFrame
     intermediates: DataFrame
     broadcast: bool | None = None
+    schedules: tuple[tuple[DataFrame, bool], ...] = ()
+
+    def schedule_broadcast(self, schedule: DataFrame | None) -> bool | None:
+        """The size decision made for ``schedule`` when the crosswalks were built, if any."""
+        return next((ok for df, ok in self.schedules if df is schedule), None)
 
 
 def build_crosswalks(links: DataFrame, sector_maps: DataFrame, end_use_lists: DataFrame,
-                     map_id: str | None = DEFAULT_MAP) -> Crosswalks:
+                     map_id: str | None = DEFAULT_MAP,
+                     schedules: Sequence[DataFrame] = ()) -> Crosswalks:
     """Resolve the lookups of one mapping, or of every mapping with ``map_id=None``.
 
     Sectors are resolved for the distinct CPC codes of the correspondence,
@@ -77,23 +84,26 @@ def build_crosswalks(links: DataFrame, sector_maps: DataFrame, end_use_lists: Da
     aggregates over the source tables: link rows bound the link shares and
     the distinct CPC codes; listed prefixes bound the flattened map; the
     listed intermediate codes bound the code set; and the lookup holds at
-    most one row per CPC code and mapping.
+    most one row per CPC code and mapping.  Rate ``schedules`` the caller
+    will use are counted in the same job.
     """
     maps = sector_maps if map_id is None else sector_maps.where(F.col("map_id") == map_id)
     flat = flatten_sector_map(maps)
     codes = load_code_set(end_use_lists)
-    n_links, n_prefixes, n_maps, n_codes = table_sizes([
+    n_links, n_prefixes, n_maps, n_codes, *n_schedules = table_sizes([
         (links, row_count()),
         (maps, F.sum(F.size("cpc_prefixes"))),
         (maps, F.count_distinct("map_id")),
         (end_use_lists, F.sum(F.size("hs6_codes"))),
+        *[(sched, row_count()) for sched in schedules],
     ])
     limit = BROADCAST_ROW_LIMIT
+    checked = tuple((sched, n <= limit) for sched, n in zip(schedules, n_schedules))
     small = n_links <= limit and n_codes <= limit and n_links * n_maps <= limit
     lookup = sector_lookup(links.select("cpc"), flat, broadcast=n_prefixes <= limit)
     if map_id is not None:
         lookup = lookup.drop("map_id")
-    return Crosswalks(link_weights(links), lookup, codes, small)
+    return Crosswalks(link_weights(links), lookup, codes, small, checked)
 
 
 @dataclass(frozen=True)
@@ -147,7 +157,8 @@ def product_rows(trade: DataFrame, intermediates: DataFrame,
 
 
 def product_rows_stack(trade: DataFrame, schedule: DataFrame, intermediates: DataFrame,
-                       exempt: bool = True, broadcast: bool | None = None) -> DataFrame:
+                       exempt: bool = True, broadcast: bool | None = None,
+                       schedule_broadcast: bool | None = None) -> DataFrame:
     """Product-level rows under the literal (stacked) rate attachment.
 
     Every matching schedule row repeats the trade row and the exemption
@@ -155,7 +166,8 @@ def product_rows_stack(trade: DataFrame, schedule: DataFrame, intermediates: Dat
     is the first non-null one, WORLD rows ranking before own rows and the
     lowest rate first within a rank; 0 if none.
     """
-    stacked = merge_trade_tariffs_stack(trade, schedule, "tariff", with_rank=True)
+    stacked = merge_trade_tariffs_stack(trade, schedule, "tariff", with_rank=True,
+                                        broadcast=schedule_broadcast)
     if exempt:
         stacked = intermediate_flag(stacked, intermediates, broadcast=broadcast)
     stacked = stacked.withColumn("tariff", exempt_rate("tariff", exempt))
@@ -193,11 +205,17 @@ def sector_rollup(trade: DataFrame, crosswalks: Crosswalks,
         else:
             rate = UNIFORM_RATE if tariffs is None else float(tariffs)
             specs = [RateSpec(constant=rate, exempt=exempt)]
+    specs = [
+        replace(s, broadcast=crosswalks.schedule_broadcast(s.schedule))
+        if s.schedule is not None and s.broadcast is None else s
+        for s in specs
+    ]
     if mode == "stack":
         if len(specs) != 1 or specs[0].schedule is None:
             raise ValueError("the stacked attachment needs exactly one schedule")
         products = product_rows_stack(trade, specs[0].schedule, crosswalks.intermediates,
-                                      specs[0].exempt, crosswalks.broadcast)
+                                      specs[0].exempt, crosswalks.broadcast,
+                                      specs[0].broadcast)
         return sector_rows(products, crosswalks)
     if mode != "override":
         raise ValueError(f"unknown rate mode {mode!r}; use 'override' or 'stack'")
