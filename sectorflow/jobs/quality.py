@@ -77,7 +77,8 @@ FROM n"""
 def mapping_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per flow and year: value lost without a CPC link or a coarse-22 sector; split codes."""
     cw = crosswalks(spark, root)
-    return Q.mapping_coverage(_trade(spark, root), table(spark, root, "hs_cpc_links"), cw.lookup)
+    return Q.mapping_coverage(_trade(spark, root), table(spark, root, "hs_cpc_links"), cw.lookup,
+                              broadcast=cw.broadcast)
 
 
 MAPPING_COVERAGE_SQL = "WITH " + R.lookup().lstrip(",\n") + """,

@@ -290,14 +290,19 @@ def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_sector_tariff_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of 2023 product-level import rates per sector."""
-    cw = crosswalks(spark, root)
+    sched = table(spark, root, "tariff_schedule")
+    cw = crosswalks(spark, root, schedules=(sched,))
     trade = _trade(spark, root).where(
         (F.col("year") == REPORT_YEAR) & (F.col("indicator") == IMPORTS)
     )
-    products = product_rows(trade, cw.intermediates,
-                            [RateSpec(schedule=table(spark, root, "tariff_schedule"))])
-    split = X.map_hs6_to_cpc(products, table(spark, root, "hs_cpc_links"))
-    tagged = X.map_cpc_to_sam(split.where(F.col("cpc").isNotNull()), cw.lookup)
+    products = product_rows(
+        trade, cw.intermediates,
+        [RateSpec(schedule=sched, broadcast=cw.schedule_broadcast(sched))], cw.broadcast,
+    )
+    split = X.map_hs6_to_cpc(products, table(spark, root, "hs_cpc_links"),
+                             broadcast=cw.broadcast)
+    tagged = X.map_cpc_to_sam(split.where(F.col("cpc").isNotNull()), cw.lookup,
+                              broadcast=cw.broadcast)
     return P.approx_rate_quantiles(tagged.where(F.col("sam").isNotNull()))
 
 

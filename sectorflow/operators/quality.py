@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.operators.crosswalk import link_weights
-from sectorflow.operators.dimensions import broadcast_if_small
+from sectorflow.operators.dimensions import broadcast_if_small, lookup_side
 from sectorflow.operators.tariffs import EXPORTS, IMPORTS, WORLD
 from sectorflow.sources.schemas import TARIFF_COLUMNS
 
@@ -160,7 +160,8 @@ def check_partners(spark: SparkSession, trade: DataFrame, names: Sequence[str])
     )
 
 
-def mapping_coverage(trade: DataFrame, links: DataFrame, lookup: DataFrame) -> DataFrame:
+def mapping_coverage(trade: DataFrame, links: DataFrame, lookup: DataFrame,
+                     broadcast: bool | None = None) -> DataFrame:
     """Per flow and year: value lost for want of a CPC link or a sector, and split codes.
 
     ``lookup(cpc, sam)`` is one mapping's sector lookup.  ``no_sam_value`` is
@@ -169,10 +170,11 @@ def mapping_coverage(trade: DataFrame, links: DataFrame, lookup: DataFrame) -> D
     tables.  Trade is first summed per flow, year and code (partial sums on
     the map side), so the code counts are plain counts over one row per
     code -- no distinct aggregation multiplies the rows before the shuffle.
+    ``broadcast`` is a size decision already made for the crosswalk lookups.
     """
     weights = link_weights(links)
     code_facts = (
-        weights.join(broadcast_if_small(lookup.select("cpc", "sam")), "cpc", "left")
+        weights.join(lookup_side(lookup.select("cpc", "sam"), broadcast), "cpc", "left")
         .groupBy("hs6")
         .agg(
             F.max("n_links").alias("n_links"),
@@ -183,7 +185,7 @@ def mapping_coverage(trade: DataFrame, links: DataFrame, lookup: DataFrame) -> D
     per_code = trade.groupBy("indicator", "year", "product_code").agg(
         F.sum("value").alias("value")
     )
-    rows = per_code.join(broadcast_if_small(code_facts), "product_code", "left")
+    rows = per_code.join(lookup_side(code_facts, broadcast), "product_code", "left")
     no_link = F.col("n_links").isNull()
     coded = F.col("product_code").isNotNull()
     return rows.groupBy("indicator", "year").agg(
