@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm import archives, contamination, mixing, sharding, similar, toxicity
+from sectorflow.llm import archives, contamination, mixing, quality, secrets, sharding, similar, toxicity
 from sectorflow.llm.tables import corpus_table
 
 
@@ -84,3 +84,31 @@ def web_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     packages = archives.archive_pages(corpus_table(spark, sf_dir, "pages"))
     return archives.read_packages(packages, (
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents are good enough, by limits that follow from each language and source.
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed and kept.
+    """
+    judged = quality.judge_quality(corpus_table(spark, sf_dir, "documents"))
+    return judged.drop("lang", "source")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets.
+
+    Returns doc_id, n_assign, n_access, n_hex, base_sha256 (of the finds of these kinds, each as
+    kind:start:end, comma-joined) and spans (all finds, random strings included, likewise).
+    """
+    found = secrets.scan_secrets(corpus_table(spark, sf_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *[count(k) for k in secrets.KINDS], F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))

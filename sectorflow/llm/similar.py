@@ -19,13 +19,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sectorflow.llm.components import connected_components
-from sectorflow.llm.tables import running_totals, stored
+from sectorflow.llm.tables import WORD, running_totals, stored
 from sectorflow.llm.words import SLICE_TEXTS, Words, hash_words, mix, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
@@ -322,3 +322,20 @@ def similar_documents(docs: DataFrame, buckets: int | None = None, size: int = S
     return labelled.join(smallest, "component").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is the smallest of their group of similar documents.
+
+    Of rows that repeat that doc_id one stays. Rows without words are no one's copy and all stay, as do
+    rows without doc_id whose group has none.
+    """
+    found = similar_documents(docs.select("doc_id", "text"))
+    stay = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("kept_id"), (F.col("n_shingles") > 0).alias("has_words")).distinct()
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"),
+                       F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("words"))
+    rows = rows.join(stay, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("words") == F.col("has_words")))
+    nth = F.row_number().over(Window.partitionBy("doc_id", "words").orderBy(F.xxhash64("row")))
+    return rows.withColumn("nth", nth).where((F.col("nth") == 1) | ~F.col("words") | F.col("doc_id").isNull()) \
+        .select("row.*")
