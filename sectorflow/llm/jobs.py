@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm import archives, contamination, mixing, quality, secrets, sharding, similar, toxicity
+from sectorflow.llm import archives, contamination, mixing, quality, repeats, secrets, sharding, similar, toxicity
 from sectorflow.llm.tables import corpus_table
 
 
@@ -112,3 +112,14 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] != "random")
     return found.select("doc_id", *[count(k) for k in secrets.KINDS], F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur again anywhere.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept_sha256 (of the bytes left).
+    """
+    left = repeats.remove_repeats(corpus_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

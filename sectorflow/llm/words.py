@@ -129,3 +129,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         out *= np.uint64(_BASE)
         out += hashes[k:k + n]
     return mix(out)
+
+
+def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the `size` bytes that start at each place; places near the end are left out."""
+    n = len(data) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    up, down = _powers(1 << max(22, (len(data) + 1).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * down[:n])
