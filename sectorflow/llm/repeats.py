@@ -3,7 +3,8 @@
 A passage is any string of `length` bytes; one is removed wherever it stands if it also starts at
 another place. Equal strings have the same smallest hash among the short strings in them. So windows
 with one such smallest hash form a segment, and only segments whose hash occurs twice can hold repeats.
-Those segments are gathered by that hash, and their windows compared in full length.
+Those segments are gathered by that hash. A run-length index over each such collection, which is highly
+repetitive, then streams the longest match of every place with another, and long ones are marked.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.llm.tables import stored
-from sectorflow.llm.words import string_hashes, text_slices
+from sectorflow.llm.words import string_equality, string_hashes, text_slices
 
 PASSAGE_BYTES = 400
 #: Length of the short strings whose smallest hash stands for a passage.
@@ -65,39 +66,105 @@ def segments(data: np.ndarray, bounds: np.ndarray, length: int, anchor: int
     return text[first], first, ends, least[first]
 
 
+class RunIndex:
+    """Run-compressed Burrows-Wheeler transform of some strings, with samples at the ends of runs.
+
+    Rows of the transform are the suffixes in order, each with the byte before it. Two neighbouring rows
+    with the same byte stay neighbours when that byte joins them, and match one byte more. So only where
+    a run ends and the next begins is the match of two neighbours stored: at the place in the text where
+    it starts. From there on the longest match shrinks by one per byte until the next sample.
+    """
+
+    def __init__(self, strings: list[bytes], length: int):
+        self.length = length
+        size = np.array([len(x) for x in strings])
+        self.start = np.append(0, np.cumsum(size + 1))[:-1]
+        # bytes above 0xF7 do not occur in UTF-8, so each can move up by one and leave 0 for the ends
+        self.text = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8) + np.uint8(1)
+        self.ends = self.start + size
+        order = self._suffixes()
+        before = self.text[order - 1]
+        self.runs = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (before[1:] == 0)))
+        self.heads = before[self.runs]
+        upper, lower = order[self.runs[1:] - 1], order[self.runs[1:]]
+        match = self._common(upper, lower)
+        self.samples = ((upper, match), (lower, match))
+
+    def _end_of(self, at: np.ndarray) -> np.ndarray:
+        return self.ends[np.searchsorted(self.ends, at)]
+
+    def _suffixes(self) -> np.ndarray:
+        """Suffixes in order, by doubling the length they are sorted on; a string ends before all others."""
+        n = len(self.text)
+        every = np.arange(n)
+        end = np.repeat(self.ends, np.diff(np.append(self.start, n)))
+        padded = np.append(self.text, np.zeros(8, np.uint8))
+        key = np.zeros(n, np.uint64)
+        for k in range(8):
+            key = (key << np.uint64(8)) | np.where(every + k < end, padded[k:k + n], 0).astype(np.uint64)
+        order = np.argsort(key, kind="stable")
+        new = np.append(True, key[order[1:]] != key[order[:-1]])
+        new[:len(self.ends)] = True
+        rank, k = np.empty(n, np.int64), 8
+        while True:
+            group = np.maximum.accumulate(np.where(new, every, 0))
+            rank[order] = group
+            slots = np.flatnonzero(~new | np.append(~new[1:], False))
+            if not len(slots):
+                return order
+            rows = order[slots]
+            pair = (rank[rows] << 32) | rank[np.minimum(rows + k, end[rows])]
+            by = np.argsort(pair)
+            order[slots], pair = rows[by], pair[by]
+            new[slots] = np.append(True, pair[1:] != pair[:-1])
+            k *= 2
+
+    def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bytes that the suffixes at `a` and `b` share; 0 where they are too few to count."""
+        most = np.minimum(self._end_of(a) - a, self._end_of(b) - b)
+        out = np.zeros(len(a), np.int64)
+        at = np.flatnonzero(most >= self.length)
+        equal = string_equality(self.text)
+        at = at[equal(a[at], b[at], np.full(len(at), self.length))]
+        low, high = np.full(len(at), self.length), most[at]
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            same = equal(a[at], b[at], middle)
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        out[at] = low
+        return out
+
+    def long_matches(self) -> np.ndarray:
+        """Whether a match of `length` bytes with another place starts at each place of the text."""
+        long = np.zeros(len(self.text), bool)
+        every = np.arange(len(self.text))
+        for places, match in self.samples:
+            value = np.full(len(self.text), -1, np.int64)
+            value[places] = match
+            latest = np.maximum.accumulate(np.where(value >= 0, every, 0))
+            long |= value[latest] - (every - latest) >= self.length
+        return long
+
+
 def _windows(table: pa.Table, length: int) -> pa.Table:
-    """Of the segments in one bucket, the spans of windows that occur twice."""
+    """Of the segments in one bucket, the spans of windows that start at another place too."""
     keys = np.column_stack([table.column("text_key").to_numpy(), table.column("start").to_numpy()])
     _, once = np.unique(keys, axis=0, return_index=True)  # rows that repeat a document repeat its segments
-    table, keys = table.take(pa.array(np.sort(once))), keys[np.sort(once)]
-    held = [x.as_buffer() for x in table.column("bytes")]
-    hashes, owner, offset = [], [], []
-    size = np.array([len(x) for x in held])
-    at = 0
-    while at < len(held):
-        to = max(at + 1, int(np.searchsorted(np.cumsum(size[at:]), 4 << 20, "right")) + at)
-        data = np.frombuffer(b"".join(held[at:to]), np.uint8)
-        ends = np.cumsum(size[at:to])
-        own = np.repeat(np.arange(at, to), size[at:to] - length + 1)
-        place = np.arange(len(own)) - np.repeat(
-            np.cumsum(size[at:to] - length + 1) - (size[at:to] - length + 1), size[at:to] - length + 1)
-        hashes.append(string_hashes(data, length)[place + (ends - size[at:to])[own - at]])
-        owner.append(own)
-        offset.append(place)
-        at = to
-    value, own, place = np.concatenate(hashes), np.concatenate(owner), np.concatenate(offset)
-    ordered = np.sort(value)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if len(twice):
-        again = twice[np.minimum(np.searchsorted(twice, value), len(twice) - 1)] == value
-    else:
-        again = np.zeros(len(value), bool)
-    own, place = own[again], place[again]
-    new = np.append(True, (own[1:] != own[:-1]) | (place[1:] != place[:-1] + 1)) if len(own) else np.empty(0, bool)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(own))[:len(first)] - 1
-    return pa.table({"text_key": keys[own[first], 0], "start": keys[own[first], 1] + place[first],
-                     "end": keys[own[first], 1] + place[last] + length})
+    keys, held = keys[once], table.column("bytes").take(pa.array(once)).combine_chunks().dictionary_encode()
+    strings, which = held.dictionary.to_pylist(), held.indices.to_numpy()
+    index = RunIndex(strings, length)
+    copies = np.bincount(which, minlength=len(strings)) > 1
+    long = index.long_matches()
+    for start, end in zip(index.start[copies], index.ends[copies]):
+        long[start:end - length + 1] = True
+    first, last = np.flatnonzero(long & ~np.append(False, long[:-1])), np.flatnonzero(long & ~np.append(long[1:], False))
+    string = np.searchsorted(index.ends, first)
+    begin = np.searchsorted(string, np.arange(len(strings) + 1))
+    count = np.diff(begin)[which]
+    own = np.repeat(np.arange(len(which)), count)
+    span = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count) + begin[which][own]
+    shift = keys[own, 1] - index.start[which[own]]
+    return pa.table({"text_key": keys[own, 0], "start": first[span] + shift, "end": last[span] + shift + length})
 
 
 def repeated_spans(texts: DataFrame, length: int = PASSAGE_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:

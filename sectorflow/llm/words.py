@@ -7,7 +7,7 @@ megabytes, which bounds a task's memory; a longer text is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -140,3 +140,15 @@ def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
     return mix((sums[size:] - sums[:n]) * down[:n])
+
+
+def string_equality(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """A function that tells whether the strings of given lengths at two places in `data` are equal."""
+    up, down = _powers(1 << max(22, (len(data) + 1).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
+
+    def equal(a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return (sums[a + size] - sums[a]) * down[a] == (sums[b + size] - sums[b]) * down[b]
+
+    return equal
