@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm import archives, contamination, mixing, quality, repeats, secrets, sharding, similar, toxicity
+from sectorflow.llm import archives, contamination, language_model, mixing, quality, repeats, secrets, sharding, similar, toxicity
 from sectorflow.llm.tables import corpus_table
 
 
@@ -123,3 +123,15 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return left.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is, by a model of word pairs learned from four fifths of them.
+
+    Returns doc_id, held_out (the document is of the other fifth), n_tokens, n_known, train_tokens,
+    base_score and score, logarithms to base 10.
+    """
+    docs = corpus_table(spark, sf_dir, "documents")
+    scored = language_model.score_texts(docs, docs.where(~fifth("doc_id", 1)))
+    return scored.select("doc_id", fifth("doc_id", 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
