@@ -185,25 +185,27 @@ class Scorer:
 def _word_weights(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
                   ) -> tuple[np.ndarray, np.ndarray]:
     """Features that clearly more toxic than clean texts have, and their log odds."""
-    per_label: list[list[np.ndarray]] = [[], []]
-    at = 0
-    for data, bounds in texts:
-        words = hash_words(data, bounds, ALPHA)
-        own = labels[at:at + len(bounds) - 1]
-        at += len(own)
-        for hashes in _features(words):
-            used = hashes != 0
-            pairs = np.unique(np.column_stack([words.doc[used].astype(np.uint64), hashes[used]]), axis=0) \
-                if len(hashes) < 1000 else _distinct(words.doc[used], hashes[used])
-            for label in (0, 1):
-                per_label[label].append(pairs[own[pairs[:, 0].astype(np.int64)] == label, 1])
-    feature, toxic = np.unique(np.concatenate(per_label[1]), return_counts=True)
+    def found(label: int, known: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """Features of the texts with a label, each once per text; only known ones if given."""
+        at = 0
+        for data, bounds in texts:
+            words = hash_words(data, bounds, ALPHA)
+            own = labels[at:at + len(bounds) - 1] == label
+            at += len(own)
+            for hashes in _features(words):
+                used = np.flatnonzero((hashes != 0) & own[words.doc])
+                if known is not None:
+                    place = np.minimum(np.searchsorted(known, hashes[used]), len(known) - 1)
+                    used = used[known[place] == hashes[used]]
+                yield _once_per_text(words.doc[used], hashes[used])
+
+    feature, toxic = np.unique(np.concatenate(list(found(1))), return_counts=True)
     feature, toxic = feature[toxic >= 4], toxic[toxic >= 4]
     if not len(feature):
         return feature, np.empty(0)
-    clean = np.concatenate(per_label[0])
-    place = np.minimum(np.searchsorted(feature, clean), len(feature) - 1)
-    clean = np.bincount(place[feature[place] == clean], minlength=len(feature))
+    clean = np.zeros(len(feature), np.int64)
+    for hashes in found(0, feature):
+        clean += np.bincount(np.searchsorted(feature, hashes), minlength=len(feature))
     n, m = max(1, (labels == 1).sum()), max(1, (labels == 0).sum())
     weight = np.log((toxic + 0.5) / (n + 1)) - np.log((clean + 0.5) / (m + 1))
     rate = (toxic + clean) / (n + m)
@@ -212,11 +214,10 @@ def _word_weights(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
     return feature[keep], weight[keep]
 
 
-def _distinct(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def _once_per_text(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     order = np.lexsort((hashes, doc))
-    doc, hashes = doc[order].astype(np.uint64), hashes[order]
-    first = np.append(True, (doc[1:] != doc[:-1]) | (hashes[1:] != hashes[:-1]))
-    return np.column_stack([doc[first], hashes[first]])
+    doc, hashes = doc[order], hashes[order]
+    return hashes[np.append(True, (doc[1:] != doc[:-1]) | (hashes[1:] != hashes[:-1]))[:len(hashes)]]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -244,7 +245,7 @@ def learn(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
     rows = rows.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample_rows).toArrow()
     labels = rows.column("toxic").to_numpy().astype(np.int64) if len(rows) else np.empty(0, np.int64)
-    texts = [(d, b) for batch in rows.to_batches() for _, d, b in text_slices(batch)]
+    texts = [(d, b) for batch in rows.to_batches() for _, d, b in text_slices(batch, limit=1 << 20)]
     none = Scorer(restore, np.empty(0, np.uint64), np.empty(0), np.zeros(6))
     if not 0 < labels.sum() < len(labels):
         none.slope[0] = 30.0 * (1 if len(labels) and labels.all() else -1)
