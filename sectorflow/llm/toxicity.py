@@ -243,9 +243,23 @@ def learn(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS)
     chosen = labelled.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-    rows = rows.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample_rows).toArrow()
-    labels = rows.column("toxic").to_numpy().astype(np.int64) if len(rows) else np.empty(0, np.int64)
-    texts = [(d, b) for batch in rows.to_batches() for _, d, b in text_slices(batch, limit=1 << 20)]
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        texts = [(d, b) for batch in table.to_batches() for _, d, b in text_slices(batch, limit=1 << 20)]
+        found = _fitted(restore, texts, table.column("toxic").to_numpy().astype(np.int64))
+        return pa.table([[x.tobytes()] for x in (found.feature, found.weight, found.slope)],
+                        names=["feature", "weight", "slope"])
+
+    model = rows.withColumn("sample", F.lit(0)).groupBy("sample").applyInArrow(
+        fit, "feature binary, weight binary, slope binary").first()
+    if model is None:
+        return _fitted(restore, [], np.empty(0, np.int64))
+    return Scorer(restore, np.frombuffer(model.feature, np.uint64), np.frombuffer(model.weight),
+                  np.frombuffer(model.slope))
+
+
+def _fitted(restore: Restorer, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Scorer:
     none = Scorer(restore, np.empty(0, np.uint64), np.empty(0), np.zeros(6))
     if not 0 < labels.sum() < len(labels):
         none.slope[0] = 30.0 * (1 if len(labels) and labels.all() else -1)
