@@ -30,7 +30,10 @@ def strip_all(c: Column | str, chars: str) -> Column:
 def parse_amount(c: Column | str) -> Column:
     """Parse a delivered amount such as ``1,234.50``: drop commas, read a double.
 
-    The cast follows ANSI mode, so text that is not a number fails the job
-    instead of turning silently into null.
+    Text that is not a number fails the job instead of turning silently into
+    null, whatever the session's ANSI setting.
     """
-    return strip_all(c, ",").cast("double")
+    text = strip_all(c, ",")
+    number = text.try_cast("double")
+    return F.when(text.isNotNull() & number.isNull(), F.raise_error(
+        F.concat(F.lit("not an amount: "), text)).cast("double")).otherwise(number)

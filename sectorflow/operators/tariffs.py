@@ -200,19 +200,17 @@ def partner_tariffs(trade: DataFrame, year: int, rates: dict[str, float]) -> Dat
     )
 
 
-def expand_world_tariffs(schedule: DataFrame, partners: list[str]) -> DataFrame:
-    """Copy every WORLD rate to each partner in ``partners``, then append own rates.
+def expand_world_tariffs(schedule: DataFrame, partners: DataFrame) -> DataFrame:
+    """Copy every WORLD rate to each ``partner_name`` of ``partners``, then append own rates.
 
     This writes the wildcard out literally: one row per WORLD row and
     partner.  The roll-ups never need it -- they resolve WORLD by a second
     equi-join -- but it shows the literal schedule each partner faces.  The
-    partner names are request-sized arguments (see :func:`trading_partners`),
-    exploded onto each WORLD row, so no join is involved.
+    result is every pair of the two, so they are cross-joined.
     """
     world = schedule.where(F.col("partner_name") == WORLD)
-    names = F.array(*[F.lit(p) for p in partners]) if partners else F.array().cast("array<string>")
-    copied = world.select(
-        "indicator", F.explode(names).alias("partner_name"), "product_code", "value"
+    copied = world.drop("partner_name").crossJoin(partners.select("partner_name")).select(
+        "indicator", "partner_name", "product_code", "value"
     )
     specific = schedule.where(
         F.col("partner_name").isNull() | (F.col("partner_name") != WORLD)
@@ -220,18 +218,9 @@ def expand_world_tariffs(schedule: DataFrame, partners: list[str]) -> DataFrame:
     return copied.unionByName(specific)
 
 
-def trading_partners(trade: DataFrame, max_partners: int = 100_000) -> list[str]:
-    """The distinct partner names of trade, for use as request arguments.
-
-    Names are found by a distributed aggregation; only the distinct names --
-    a few hundred countries -- reach the driver, and more than
-    ``max_partners`` of them is refused rather than gathered.
-    """
-    names = trade.select("partner_name").where(F.col("partner_name").isNotNull()).distinct()
-    rows = names.limit(max_partners + 1).collect()
-    if len(rows) > max_partners:
-        raise ValueError(f"more than {max_partners} distinct partners; pass the names explicitly")
-    return sorted(r.partner_name for r in rows)
+def trading_partners(trade: DataFrame) -> DataFrame:
+    """The distinct partner names of trade."""
+    return trade.select("partner_name").where(F.col("partner_name").isNotNull()).distinct()
 
 
 def tariff_key_conflicts(schedule: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from sectorflow.sources.sinks import export_result
 TRADE_FILTER = """
 SELECT indicator, year, partner_name, product_code, value
 FROM IDENTIFIER(:trade_table)
-WHERE array_contains(CAST(:years AS ARRAY<BIGINT>), year) AND partner_name = :partner"""
+WHERE year IN ({years}) AND partner_name = :partner"""
 
 TARIFF_LOOKUP = """
 SELECT product_code, value FROM IDENTIFIER(:rates_table)
@@ -35,12 +35,13 @@ WHERE t.year = :year"""
 
 def sql_trade_filter(spark: SparkSession, years: Sequence[int], partner: str,
                      trade_table: str = TRADE_TABLE) -> DataFrame:
-    """Trade rows of the given years and one partner (exact, case-sensitive match)."""
-    return spark.sql(TRADE_FILTER, args={
-        "trade_table": trade_table,
-        "years": F.array(*[F.lit(int(y)) for y in years]),
-        "partner": partner,
-    })
+    """Trade rows of the given years and one partner (exact, case-sensitive match).
+
+    Each year is a parameter of its own, so the years reach the scan and prune its partitions.
+    """
+    named = {f"year_{i}": int(y) for i, y in enumerate(years)}
+    statement = TRADE_FILTER.format(years=", ".join(f":{n}" for n in named) or "NULL")
+    return spark.sql(statement, args={"trade_table": trade_table, "partner": partner} | named)
 
 
 def sql_tariff_lookup(spark: SparkSession, codes: DataFrame, rates_table: str = RATES_TABLE,

@@ -180,19 +180,21 @@ def read_code_lists(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
+                 multi_line: bool = False) -> DataFrame:
     """Read a raw CSV extract with a header, every column as text.
 
     Nothing is inferred: codes such as ``0101.30`` stay text, and no value is
     trimmed, so names keep their surrounding spaces.  Empty fields read as
     null.  With ``columns`` given, the header must hold them and only they
-    are kept.
+    are kept.  Large files are read by several tasks, unless ``multi_line``
+    says that fields may hold line breaks.
     """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
