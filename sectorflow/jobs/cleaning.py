@@ -1,8 +1,9 @@
 """Cleaning jobs: raw deliveries to cleaned, stored and registered tables.
 
-Jobs that store tables write below a fresh folder inside the session's shared
-checkpoint folder and return the stored rows read back, so what they return
-is what later jobs will read.
+Trade and bound rates are SQL tables with lasting locations in the session's
+shared folder: each delivery replaces the one before.  Other results go to a
+fresh folder there.  Jobs return the stored rows read back, so what they
+return is what later jobs will read.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from sectorflow.operators.crosswalk import link_weights, sector_lookup
 from sectorflow.operators.quality import require_trade_inputs
 from sectorflow.operators.tariffs import WORLD
 from sectorflow.plans.pipeline import Crosswalks, sector_report
-from sectorflow.session import work_dir
+from sectorflow.session import table_dir, work_dir
 from sectorflow.sources import schemas
-from sectorflow.sources.catalog import RATES_TABLE, TRADE_TABLE, register_table
+from sectorflow.sources.catalog import RATES_TABLE, TRADE_TABLE, store_table
 from sectorflow.sources.readers import (
-    flatten_sector_map, load_code_set, read_code_lists, read_parquet, read_partitioned,
+    flatten_sector_map, load_code_set, read_code_lists, read_parquet,
     table_path,
 )
 from sectorflow.sources.readers import load_tariffs as read_schedule
@@ -32,16 +33,14 @@ from sectorflow.sources.sinks import write_code_lists, write_parquet
 
 def store_trade(spark: SparkSession, trade: DataFrame, path: str,
                 table_name: str = TRADE_TABLE) -> DataFrame:
-    """Write cleaned trade partitioned by year (replacing it), re-register it, read it back."""
-    write_parquet(trade, path, partition_by=["year"])
-    register_table(spark, table_name, path, replace=True)
-    return read_partitioned(spark, path, schemas.TRADE)
+    """Store cleaned trade by year as the SQL table ``table_name``, in place of what it held."""
+    return store_table(spark, table_name, trade, path, partition_by="year")
 
 
 def clean_trade_extract(spark: SparkSession, root: str) -> DataFrame:
     """Raw trade lines to the cleaned trade table, stored by year and registered as ``trade``."""
     cleaned = C.clean_trade_extract(table(spark, root, "trade_extract"))
-    return store_trade(spark, cleaned, work_dir(spark, "trade"))
+    return store_trade(spark, cleaned, table_dir(spark, TRADE_TABLE))
 
 
 CLEANED_TRADE_CTE = """
@@ -66,12 +65,32 @@ def clean_trade_csv(spark: SparkSession, path: str) -> DataFrame:
 # --- rates and correspondence ----------------------------------------------------------
 
 def clean_bound_tariffs(spark: SparkSession, root: str) -> DataFrame:
-    """Raw bound-rate lines to the WORLD import schedule, stored and registered if absent."""
+    """Raw bound-rate lines to the WORLD import schedule, stored and registered as ``bound_rates``."""
     schedule = C.clean_bound_tariffs(table(spark, root, "bound_tariff_lines"))
-    path = work_dir(spark, "bound_rates")
-    write_parquet(schedule, path)
-    register_table(spark, RATES_TABLE, path)
-    return read_parquet(spark, path, schemas.TARIFFS)
+    return store_table(spark, RATES_TABLE, schedule, table_dir(spark, RATES_TABLE))
+
+
+def bound_rate_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Product codes whose cleaned bound rate the next delivery adds, removes or changes.
+
+    Returns product_code, change_type, old_rate, new_rate and rate_change (new minus old).
+    """
+    return C.rate_changes(*[C.clean_bound_tariffs(table(spark, root, name), with_keys=False)
+                            for name in ("bound_tariff_lines", "bound_tariff_update")])
+
+
+BOUND_RATE_CHANGES_SQL = """
+WITH lines AS (SELECT 'old' AS delivery, product_code, value FROM bound_tariff_lines
+               UNION ALL SELECT 'new', product_code, value FROM bound_tariff_update),
+r AS (SELECT CASE WHEN length(product_code) >= 6 THEN product_code
+                  ELSE lpad(product_code, 6, '0') END AS code,
+             avg(coalesce(value, 0)) FILTER (WHERE delivery = 'old') AS old_rate,
+             avg(coalesce(value, 0)) FILTER (WHERE delivery = 'new') AS new_rate
+      FROM lines WHERE product_code <> '999999' GROUP BY ALL)
+SELECT code AS product_code, CASE WHEN old_rate IS NULL THEN 'added' WHEN new_rate IS NULL THEN 'removed'
+                                  ELSE 'changed' END AS change_type,
+       old_rate, new_rate, new_rate - old_rate AS rate_change
+FROM r WHERE old_rate IS NULL OR new_rate IS NULL OR abs(new_rate - old_rate) > 1e-9"""
 
 
 CLEANED_BOUND_CTE = """
@@ -243,16 +262,11 @@ def raw_to_sector_report(spark: SparkSession, root: str, year: int = REPORT_YEAR
     schedule is not validated: codes that are not 6 characters match no trade.
     """
     base = work_dir(spark, "raw_run")
-    trade = store_trade(spark, C.clean_trade_extract(table(spark, root, "trade_extract")),
-                        f"{base}/trade")
-    write_parquet(C.clean_bound_tariffs(table(spark, root, "bound_tariff_lines")),
-                  f"{base}/bound_rates")
-    register_table(spark, RATES_TABLE, f"{base}/bound_rates", replace=True)
+    trade, rates = clean_trade_extract(spark, root), clean_bound_tariffs(spark, root)
     write_parquet(C.clean_concordance(table(spark, root, "hs_cpc_lines")), f"{base}/hs_cpc_links")
     inv, pairs = _pairs(spark, root)
     write_code_lists(C.build_end_use_lists(inv, pairs), f"{base}/end_use_lists")
 
-    rates = read_parquet(spark, f"{base}/bound_rates", schemas.TARIFFS)
     links = read_parquet(spark, f"{base}/hs_cpc_links", schemas.CONCORDANCE)
     lists = read_code_lists(spark, f"{base}/end_use_lists")
     maps = table(spark, root, "sector_maps").where(F.col("map_id") == "coarse-22")

@@ -17,14 +17,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def crosswalks(spark: SparkSession, root: str, map_id: str | None = DEFAULT_MAP,
-               schedules: tuple[DataFrame, ...] = ()) -> Crosswalks:
+               schedules: tuple[DataFrame, ...] = (), maps: str = "sector_maps") -> Crosswalks:
     """Crosswalk lookups built from the folder's correspondence, maps and end-use lists.
 
+    ``maps`` names the table of mappings: to commodity sectors or to activities.
     ``schedules`` the job will attach are size-checked in the same job.
     """
     return build_crosswalks(
         table(spark, root, "hs_cpc_links"),
-        table(spark, root, "sector_maps"),
+        table(spark, root, maps),
         table(spark, root, "end_use_lists"),
         map_id,
         schedules,

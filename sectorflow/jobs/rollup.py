@@ -17,7 +17,7 @@ from sectorflow.operators import tariffs as T
 from sectorflow.plans import pipeline
 from sectorflow.plans.reports import world_report_all_maps
 from sectorflow.plans.pipeline import (
-    RateSpec, product_rows, sector_rollup, sector_rows,
+    RateSpec, product_rows, sector_rollup,
 )
 from sectorflow.sources.readers import flatten_sector_map, load_code_set
 
@@ -320,10 +320,12 @@ SECTOR_REPORT_BY_MAP_SQL = R.rollup_ctes(where="t.year = 2023", rate="100", maps
 ) + R.merged("sam_rows", "WORLD", "map_id, indicator, year")
 
 
-def rollup_scenarios(spark: SparkSession, root: str, specs: list[RateSpec]) -> DataFrame:
-    """Per-partner coarse-22 sector rows with one weighted column per rate scenario."""
-    cw = crosswalks(spark, root)
-    products = product_rows(_trade(spark, root), cw.intermediates, specs)
-    return sector_rows(products, cw, [s.name for s in specs])
+def sector_report_activity_map(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The uniform WORLD report of a year by activity (industry), for every activity mapping."""
+    return world_report_all_maps(spark, _trade(spark, root),
+                                 crosswalks(spark, root, None, maps="activity_maps"), year)
+
+
+SECTOR_REPORT_ACTIVITY_MAP_SQL = SECTOR_REPORT_BY_MAP_SQL.replace("sector_maps", "activity_maps")
 
 

@@ -129,6 +129,17 @@ def clean_bound_tariffs(lines: DataFrame, with_keys: bool = True) -> DataFrame:
     )
 
 
+def rate_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Codes that only one of two ``product_code, value`` schedules has, or that they rate apart."""
+    both = old.withColumnRenamed("value", "old_rate").join(
+        new.withColumnRenamed("value", "new_rate"), "product_code", "full")
+    kind = F.when(F.col("old_rate").isNull(), "added").when(F.col("new_rate").isNull(), "removed")
+    change = F.col("new_rate") - F.col("old_rate")
+    return both.select("product_code", kind.otherwise("changed").alias("change_type"), "old_rate",
+                       "new_rate", change.alias("rate_change")) \
+        .where(F.col("rate_change").isNull() | (F.abs("rate_change") > tolerance))
+
+
 def clean_concordance(lines: DataFrame) -> DataFrame:
     """Raw HS-to-CPC lines to 6-character HS and 5-character CPC codes, every line kept."""
     return lines.select(

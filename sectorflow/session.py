@@ -36,6 +36,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting location of a stored table, inside the shared folder."""
+    return f"{shared_dir(spark)}/tables/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     base = shared_dir(spark)

@@ -20,31 +20,14 @@ class SchemaMismatch(ValueError):
     """A file lacks a declared column or stores it with another type."""
 
 
-# Stored types that widen to a declared type without loss.  Partition values
-# such as ``year=2023`` are read back as ``int`` although declared ``bigint``.
-WIDENS_TO = {
-    T.LongType(): (T.IntegerType(), T.ShortType(), T.ByteType()),
-    T.IntegerType(): (T.ShortType(), T.ByteType()),
-    T.DoubleType(): (T.FloatType(),),
-}
-
-
-def _fits(stored: T.DataType, declared: T.DataType) -> bool:
-    return stored == declared or stored in WIDENS_TO.get(declared, ())
-
-
 def check_columns(actual: T.StructType, declared: T.StructType, what: str) -> None:
-    """Raise :class:`SchemaMismatch` unless every declared column exists with its type.
-
-    A stored type that widens to the declared one without loss (``int`` to
-    ``bigint``, ``float`` to ``double``) is accepted.
-    """
+    """Raise :class:`SchemaMismatch` unless every declared column exists with its type."""
     have = {f.name: f.dataType for f in actual.fields}
     problems = []
     for f in declared.fields:
         if f.name not in have:
             problems.append(f"missing column {f.name}")
-        elif not _fits(have[f.name], f.dataType):
+        elif have[f.name] != f.dataType:
             problems.append(
                 f"column {f.name} is {have[f.name].simpleString()}, "
                 f"declared {f.dataType.simpleString()}"
@@ -58,15 +41,12 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
     The file's own schema (from the footers) is checked against the
     declaration; only the declared columns are returned, in declared order,
-    so Catalyst prunes every other column at the scan.
+    so Catalyst prunes every other column at the scan.  A table partitioned
+    into folders is read by :func:`read_partitioned`.
     """
     df = spark.read.parquet(path)
     check_columns(df.schema, schema, path)
-    stored = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[
-        F.col(f.name) if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType)
-        for f in schema.fields
-    ])
+    return df.select(*schema.fieldNames())
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -60,10 +60,12 @@ INPUTS: dict[str, T.StructType] = {
     "tariff_schedule": TARIFFS,
     "hs_cpc_links": CONCORDANCE,
     "sector_maps": SECTOR_MAPS,
+    "activity_maps": SECTOR_MAPS,
     "end_use_lists": END_USE_LISTS,
     "use_categories": USE_CATEGORIES,
     "trade_extract": TRADE_EXTRACT,
     "bound_tariff_lines": BOUND_TARIFF_LINES,
+    "bound_tariff_update": BOUND_TARIFF_LINES,
     "hs_cpc_lines": HS_CPC_LINES,
     "hs_bec_lines": HS_BEC_LINES,
 }

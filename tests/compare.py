@@ -10,6 +10,7 @@ import duckdb
 TABLES = (
     "trade_extract", "trade_flows", "tariff_schedule", "bound_tariff_lines", "hs_cpc_lines",
     "hs_cpc_links", "sector_maps", "hs_bec_lines", "use_categories", "end_use_lists",
+    "bound_tariff_update", "activity_maps",
 )
 
 

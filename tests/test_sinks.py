@@ -108,23 +108,27 @@ def test_sql_file_with_comment_and_semicolon(spark):
     assert back.where(F.col("year").isNull()).count() == 1
 
 
-def test_stored_trade_reads_back_as_an_input_table(spark):
+def test_stored_trade_is_replaced_by_the_next_delivery(spark):
     from sectorflow.jobs.cleaning import store_trade
-    from sectorflow.sources.readers import SchemaMismatch, read_parquet
+    from sectorflow.sources.readers import SchemaMismatch, load_trade, read_partitioned
 
     trade = spark.createDataFrame([("Imports", 2023, "A", "010121", 1.0),
                                    ("Exports", None, "B", "020202", 2.0)], schemas.TRADE)
     path = work_dir(spark, "stored-trade")
-    store_trade(spark, trade, path, table_name="stored_trade_test")
-    back = read_parquet(spark, path, schemas.TRADE)
-    assert back.schema == schemas.TRADE or [f.dataType for f in back.schema.fields] == [
-        f.dataType for f in schemas.TRADE.fields]
-    assert {tuple(r) for r in back.collect()} == {tuple(r) for r in trade.collect()}
+    store_trade(spark, trade.withColumn("year", F.lit(2020).cast("long")), path, "stored_trade_test")
+    back = store_trade(spark, trade, path, "stored_trade_test")
+    assert [f.dataType for f in back.schema.fields] == [f.dataType for f in schemas.TRADE.fields]
+    want = {tuple(r) for r in trade.collect()}
+    assert {tuple(r) for r in back.collect()} == want
+    named = spark.table("stored_trade_test")
+    assert named.schema["year"].dataType == schemas.TRADE["year"].dataType
+    assert {tuple(r) for r in named.select(*trade.columns).collect()} == want
+    assert {tuple(r) for r in read_partitioned(spark, path, schemas.TRADE).collect()} == want
     bad = work_dir(spark, "bad-trade")
-    trade.withColumn("value", F.col("value").cast("string")).write.parquet(bad)
+    trade.withColumn("value", F.col("value").cast("float")).write.parquet(bad)
     try:
-        read_parquet(spark, bad, schemas.TRADE)
+        load_trade(spark, bad)
     except SchemaMismatch as err:
-        assert "value is string" in str(err)
+        assert "value is float" in str(err)
     else:
         raise AssertionError("a retyped column must be refused")
