@@ -5,19 +5,15 @@ query cleans each line with the batch rules
 (:func:`sectorflow.operators.cleaning.kept_trade_lines`) and keeps the
 running sum per ``(indicator, year, partner_name, product_code)`` in Spark's
 checkpointed state store.  Each micro-batch emits the keys it changed with
-their new totals, and ``foreachBatch`` upserts them into the cleaned table:
+their new totals, and only those are written:
 
-* the table is Parquet partitioned by year; only the years a batch touches
-  are rewritten (dynamic partition overwrite), other years stay as they are
-  and readable throughout;
-* the batch writes absolute totals, not increments, so replaying a batch
-  after a failure rewrites the same rows -- together with the checkpoint
-  (offsets and state) a restart neither loses nor repeats a line;
-* the rows to rewrite are checkpointed to the shared folder first, which
-  cuts their lineage from the table being overwritten.
-
-An optional callback receives the changed years after each upsert; the
-streaming sector roll-up uses it to recompute just those years.
+* ``changes/batch_id=N`` holds the keys that batch N changed, by year.  They
+  are totals, not increments, so a batch that is replayed after a failure
+  replaces its own folder with the same rows and touches no other;
+* :func:`read_trade_table` takes the total of the latest batch for each key;
+* every ``fold_every`` batches the whole table is written to a new folder
+  ``whole/upto=N``.  A row in ``folds`` names it once it is complete, and only
+  then do readers use it in place of the batches up to N.
 
 For a large state, configure the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -29,10 +25,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sectorflow.operators.cleaning import kept_trade_lines
-from sectorflow.session import ensure_checkpoint_dir
 from sectorflow.sources import schemas
 
 TRADE_KEYS = ("indicator", "year", "partner_name", "product_code")
@@ -52,55 +48,37 @@ def running_totals(raw: DataFrame) -> DataFrame:
     return kept_trade_lines(raw).groupBy(*TRADE_KEYS).agg(F.sum("value").alias("value"))
 
 
-def _same_key(a: DataFrame, b: DataFrame, keys: tuple[str, ...]):
-    cond = None
-    for k in keys:
-        c = a[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    return cond
+def last_fold(spark: SparkSession, path: str) -> int:
+    """The last batch that the table's latest whole copy covers; -1 without one."""
+    row = spark.read.schema("upto long").parquet(f"{path}/folds").agg(F.max("upto")).first()
+    return -1 if row[0] is None else row[0]
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:  # the reader raises when nothing is there yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
+def write_changes(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store the totals of the keys a batch changed, in place of an earlier try of that batch."""
+    batch.select(*schemas.TRADE.fieldNames()).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("year") \
+        .parquet(f"{path}/changes/batch_id={batch_id}")
 
 
-def upsert_by_year(spark: SparkSession, updates: DataFrame, path: str,
-                   keys: tuple[str, ...], schema, exists: bool | None = None) -> list:
-    """Replace the rows of ``updates``' keys in the year-partitioned table at ``path``.
+def fold_changes(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Write the whole table as of a batch to a new folder, then let readers begin there."""
+    if last_fold(spark, path) >= batch_id:
+        return  # a replayed batch that was folded before
+    read_trade_table(spark, path).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("year") \
+        .parquet(f"{path}/whole/upto={batch_id}")
+    spark.range(batch_id, batch_id + 1).toDF("upto").write.mode("append").parquet(f"{path}/folds")
 
-    Returns the years touched.  Only those year partitions are rewritten.
-    ``exists`` says whether the table was written before (``None``: look).
-    """
-    years = [r["year"] for r in updates.select("year").distinct().collect()]
-    if not years:
-        return []
-    cols = schema.fieldNames()
-    merged = updates.select(*cols)
-    if exists is None:
-        exists = table_exists(spark, path)
-    if exists:
-        in_years = F.col("year").isin([y for y in years if y is not None])
-        if None in years:
-            in_years = in_years | F.col("year").isNull()
-        current = spark.read.schema(schema).parquet(path).where(in_years).select(*cols)
-        kept = current.join(updates, _same_key(current, updates, keys), "left_anti")
-        merged = kept.unionByName(merged)
-    ensure_checkpoint_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("year").parquet(path)
-    return years
+
+def changed_years(spark: SparkSession, path: str, batch_id: int) -> list:
+    """The years of the keys that a batch changed, null included."""
+    rows = _stored_totals(spark, f"{path}/changes", "batch_id").where(F.col("batch_id") == batch_id)
+    return [r["year"] for r in rows.select("year").distinct().collect()]
 
 
 def ingest_trade_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str, *,
-                        files_per_batch: int = 1,
+                        files_per_batch: int = 1, fold_every: int = 50,
                         on_years: Callable[[SparkSession, list], None] | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start the ingestion of ``source`` into the cleaned trade table at ``table_path``.
@@ -108,31 +86,45 @@ def ingest_trade_stream(spark: SparkSession, source: str, table_path: str, check
     ``checkpoint`` records offsets and state; restarting with the same
     folder resumes where the last committed batch ended.  With
     ``available_now`` the query processes what has arrived and stops.
+    ``on_years`` is called with the years that a batch changed, once they can be read.
     """
-    written = {"table": None}
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            years = upsert_by_year(spark, batch, table_path, TRADE_KEYS, schemas.TRADE,
-                                   exists=written["table"])
-        finally:
-            batch.unpersist()
+    # Folders without rows, so that the table can be read before its first batch.
+    spark.createDataFrame([], schemas.TRADE).write.mode("ignore").partitionBy("year") \
+        .parquet(f"{table_path}/changes")
+    spark.createDataFrame([], "upto long").write.mode("ignore").parquet(f"{table_path}/folds")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, table_path, batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_changes(spark, table_path, batch_id)
+        years = changed_years(spark, table_path, batch_id) if on_years is not None else []
         if years:
-            written["table"] = True
-        if years and on_years is not None:
             on_years(spark, years)
 
     writer = (
         running_totals(read_raw_stream(spark, source, files_per_batch))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(commit)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _stored_totals(spark: SparkSession, path: str, batch: str) -> DataFrame:
+    schema = T.StructType([*schemas.TRADE.fields, T.StructField(batch, T.LongType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned trade table maintained by the stream, with its declared schema."""
-    return spark.read.schema(schemas.TRADE).parquet(path).select(*schemas.TRADE.fieldNames())
+    """The cleaned trade table maintained by the stream, with its declared schema.
+
+    A filter on ``year`` reaches the folders, so other years are not read.
+    """
+    upto = last_fold(spark, path)
+    totals = _stored_totals(spark, f"{path}/changes", "batch_id").where(F.col("batch_id") > upto)
+    if upto >= 0:
+        whole = _stored_totals(spark, f"{path}/whole", "upto").where(F.col("upto") == upto)
+        totals = totals.unionByName(whole.withColumnRenamed("upto", "batch_id"))
+    latest = totals.groupBy(*TRADE_KEYS).agg(F.max_by("value", "batch_id").alias("value"))
+    return latest.select(*schemas.TRADE.fieldNames())

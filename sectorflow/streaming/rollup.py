@@ -2,7 +2,7 @@
 
 The weighted roll-up is not additive -- a product's positive weight depends
 on its whole sum -- so it cannot be updated by increments.  Instead, after
-each micro-batch has been upserted into the cleaned trade table, the sector
+each micro-batch has been added to the cleaned trade table, the sector
 rows of the years that batch touched are recomputed from that table and
 replace those years in the result table.  Recomputing is idempotent, so the
 restart guarantees of the ingestion carry over.
