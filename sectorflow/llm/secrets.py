@@ -22,8 +22,8 @@ KINDS = {
     "access": ("", r"AKIA[A-Z0-9]+", 20),
     "hex": ("", r"[0-9a-f]{24,}", 24),
 }
-#: Strings with a digit and a letter that are long enough to test.
-CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+#: Strings with a digit and a letter that are long enough to test. Only a string's first character is tried.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Share of random strings among those passed over, at most.

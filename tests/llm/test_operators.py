@@ -142,6 +142,8 @@ def test_random_strings_are_secrets(spark, odd):
     assert [(s.kind, text[s.start:s.end]) for s in found] == [
         ("assign", "password = hunter22"), ("random", "q7Zk2PpX9vLw4TnB8sYd3RfG6hJm1CcE")]
     assert secrets.scan_secrets(odd).where("size(secrets) > 0").count() == 0
+    one_letter = spark.createDataFrame([(1, "z" * 1_000_000)], "doc_id long, text string")
+    assert secrets.scan_secrets(one_letter).first().secrets == []
 
 
 def test_disguised_words_are_read(spark, odd):
