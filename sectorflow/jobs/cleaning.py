@@ -56,6 +56,30 @@ c_trade AS (SELECT trd_desc_en AS indicator, trd_yr::BIGINT AS year, country_des
 CLEAN_TRADE_EXTRACT_SQL = "WITH " + CLEANED_TRADE_CTE + "\nSELECT * FROM c_trade"
 
 
+def quarantine_trade_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Set unusable raw trade lines aside with a reason, and clean and store all others.
+
+    One bad line so neither vanishes nor stops a delivery.
+    """
+    lines = table(spark, root, "trade_extract").withColumn("reason", C.reject_reason())
+    path = work_dir(spark, "rejected_lines")
+    write_parquet(lines.where("reason is not null"), path)
+    store_trade(spark, C.clean_trade_extract(lines.where("reason is null")), table_dir(spark, TRADE_TABLE))
+    return spark.read.schema(lines.schema).parquet(path)
+
+
+QUARANTINE_TRADE_LINES_SQL = """
+SELECT * FROM (
+    SELECT *, CASE WHEN commodtiy_code IS NULL THEN 'no code' WHEN value_sr IS NULL THEN 'no value'
+                   WHEN country_desc_en IS NULL THEN 'no partner' WHEN trd_desc_en IS NULL THEN 'no flow'
+                   WHEN trd_desc_en = 'Rexports' THEN 're-export'
+                   WHEN NOT regexp_full_match(trd_yr, '[0-9]+') THEN 'bad year'
+                   WHEN NOT regexp_full_match(replace(value_sr, ',', ''), '-?[0-9]+([.][0-9]+)?')
+                   THEN 'bad value' END AS reason
+    FROM trade_extract)
+WHERE reason IS NOT NULL"""
+
+
 def clean_trade_csv(spark: SparkSession, path: str) -> DataFrame:
     """Clean a raw trade delivery stored as CSV with a header, every column read as text."""
     raw = read_raw_csv(spark, path, list(C.RAW_TRADE_HEADERS))

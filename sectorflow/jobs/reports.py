@@ -18,13 +18,16 @@ from sectorflow.operators import cleaning as C
 from sectorflow.operators import crosswalk as X
 from sectorflow.operators.dimensions import broadcast_if_small
 from sectorflow.operators.quality import require_trade_inputs
-from sectorflow.operators.rollup import AGG_COUNTRY, aggregate_countries, rollup_hs6_to_cpc
-from sectorflow.operators.tariffs import IMPORTS, WORLD, merge_trade_tariffs, partner_tariffs
+from sectorflow.operators.rollup import (
+    AGG_COUNTRY, aggregate_countries, fill_missing, rollup_hs6_to_cpc,
+)
+from sectorflow.operators.tariffs import IMPORTS, WORLD, merge_trade_tariffs
 from sectorflow.plans import reports as P
 from sectorflow.plans.pipeline import (
-    RateSpec, product_rows, result_document, sector_report, sector_rollup,
+    RateSpec, build_crosswalks, filter_trade, product_rows, result_document, sector_report, sector_rollup,
 )
 from sectorflow.session import work_dir
+from sectorflow.sources.readers import load_tariffs, read_sector_map_json, table_path
 from sectorflow.sources.sinks import write_result_json
 
 
@@ -33,7 +36,8 @@ def _trade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _world_schedule(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "tariff_schedule").where(F.col("partner_name") == WORLD)
+    schedule = load_tariffs(spark, table_path(root, "tariff_schedule"))  # extra columns stay for validation
+    return schedule.where(F.col("partner_name") == WORLD)
 
 
 def _report(spark: SparkSession, root: str, trade: DataFrame | None = None, **kw) -> DataFrame:
@@ -66,7 +70,7 @@ def sector_report_partner(spark: SparkSession, root: str) -> DataFrame:
     """2023 uniform-schedule report for the partner with the most trade rows."""
     trade = _trade(spark, root)
     (p1,) = top_partners(trade, 1)
-    return _report(spark, root, trade, partners=p1)
+    return _report(spark, root, trade, partners=[p1])
 
 
 SECTOR_REPORT_PARTNER_SQL = R.rollup_ctes(where=f"t.year = 2023 AND t.partner_name = {R.TOP1}",
@@ -77,7 +81,7 @@ def sector_report_partners(spark: SparkSession, root: str) -> DataFrame:
     """2023 uniform-schedule report for the two busiest partners merged as AGG_COUNTRY."""
     trade = _trade(spark, root)
     p1, p2 = top_partners(trade, 2)
-    return _report(spark, root, trade, partners=f"{p1}, {p2}")
+    return _report(spark, root, trade, partners=[p1, p2])
 
 
 SECTOR_REPORT_PARTNERS_SQL = R.rollup_ctes(
@@ -85,6 +89,33 @@ SECTOR_REPORT_PARTNERS_SQL = R.rollup_ctes(
 ) + R.merged("sam_rows", AGG_COUNTRY)
 
 
+def sector_report_partners_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The merged uniform-schedule report of the two busiest partners for every trade year at once."""
+    trade = _trade(spark, root)
+    partners = top_partners(trade, 2)
+    require_trade_inputs(trade, partners, None)
+    rows = filter_trade(trade, partners=partners).where(F.col("year").isNotNull())
+    return fill_missing(aggregate_countries(sector_rollup(rows, crosswalks(spark, root)), AGG_COUNTRY))
+
+
+SECTOR_REPORT_PARTNERS_BY_YEAR_SQL = R.rollup_ctes(
+    where=f"t.year IS NOT NULL AND t.partner_name IN {R.TOP2}", rate="100"
+) + R.merged("sam_rows", AGG_COUNTRY)
+
+
+def scenario_report(spark: SparkSession, root: str, schedule_path: str, map_path: str,
+                    partners: list[str], year: int = REPORT_YEAR) -> DataFrame:
+    """A validated report on a user's own files: a rate schedule and a sector map in JSON.
+
+    The schedule may hold WORLD rates and rates of the requested partners, which override them.
+    Any other column, flow, partner or code rejects the run.
+    """
+    schedule = load_tariffs(spark, schedule_path)
+    walks = build_crosswalks(table(spark, root, "hs_cpc_links"), read_sector_map_json(spark, map_path, "own"),
+                             table(spark, root, "end_use_lists"), "own", (schedule,))
+    return sector_report(spark, _trade(spark, root), walks, year=year, partners=partners, tariffs=schedule)
+
+
 def sector_report_bound_rates(spark: SparkSession, root: str) -> DataFrame:
     """2023 WORLD report on the schedule's worldwide rates, after validating that schedule."""
     return _report(spark, root, tariffs=_world_schedule(spark, root))
@@ -125,21 +156,21 @@ FROM (SELECT * FROM a WHERE indicator = 'Imports') a
 FULL JOIN (SELECT * FROM b WHERE indicator = 'Imports') b ON a.sam = b.sam"""
 
 
-def _scenario_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Per-partner 2023 rows of the two busiest partners under flat 10% / 20% rates."""
+def _scenario_parts(spark: SparkSession, root: str) -> tuple[DataFrame, RateSpec, list[str]]:
+    """2023 rows of the two busiest partners, and flat import rates of 10% and 20% for them.
+
+    The rates hold for every code that a partner imports, so no schedule is built or joined.
+    """
     trade = _trade(spark, root)
     p1, p2 = top_partners(trade, 2)
-    sched = partner_tariffs(trade, REPORT_YEAR, {p1: 10.0, p2: 20.0})
-    rows = trade.where((F.col("year") == REPORT_YEAR) & F.col("partner_name").isin(p1, p2))
-    return rows, sched, [p1, p2]
+    rate = F.when(F.col("indicator") == IMPORTS, F.when(F.col("partner_name") == p1, 10.0).otherwise(20.0))
+    return filter_trade(trade, [REPORT_YEAR], [p1, p2]), RateSpec(constant=rate), [p1, p2]
 
 
 def compare_partners(spark: SparkSession, root: str) -> DataFrame:
     """Two partners' 2023 import values and tariffs beside their combined tariff."""
-    rows, sched, (p1, p2) = _scenario_parts(spark, root)
-    parts = sector_rollup(rows, crosswalks(spark, root, schedules=(sched,)), sched)
-    combined = aggregate_countries(parts, AGG_COUNTRY)
-    return P.compare_partners(parts, combined, p1, p2)
+    rows, rates, (p1, p2) = _scenario_parts(spark, root)
+    return P.compare_partners(sector_rollup(rows, crosswalks(spark, root), specs=[rates]), p1, p2)
 
 
 _SCENARIO_SCHEDULE = f"""
@@ -177,11 +208,11 @@ def reconcile_partner_rollup(spark: SparkSession, root: str) -> DataFrame:
     The two single-partner runs and the combined run are separate pipeline
     runs over trade, so the check exercises the roll-up's merge for real.
     """
-    rows, sched, (p1, p2) = _scenario_parts(spark, root)
+    rows, rates, (p1, p2) = _scenario_parts(spark, root)
     cw = crosswalks(spark, root)
-    run_a = sector_rollup(rows.where(F.col("partner_name") == p1), cw, sched)
-    run_b = sector_rollup(rows.where(F.col("partner_name") == p2), cw, sched)
-    run_c = aggregate_countries(sector_rollup(rows, cw, sched), AGG_COUNTRY)
+    run_a = sector_rollup(rows.where(F.col("partner_name") == p1), cw, specs=[rates])
+    run_b = sector_rollup(rows.where(F.col("partner_name") == p2), cw, specs=[rates])
+    run_c = aggregate_countries(sector_rollup(rows, cw, specs=[rates]), AGG_COUNTRY)
     return P.reconcile_rollup(run_a.unionByName(run_b), run_c)
 
 

@@ -7,7 +7,7 @@ codes keep their leading zeros.  Padding never shortens a code
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.codes import pad_code, parse_amount, strip_all
@@ -67,6 +67,23 @@ def kept_trade_lines(extract: DataFrame, code_width: int = 8) -> DataFrame:
     )
 
 
+def reject_reason() -> Column:
+    """Why a raw trade line cannot enter the cleaned table; null for a line that can.
+
+    The first reason in this order counts.  A null year is none.
+    """
+    amount = strip_all("value_sr", ",")
+    return (
+        F.when(F.col("commodtiy_code").isNull(), "no code")
+        .when(F.col("value_sr").isNull(), "no value")
+        .when(F.col("country_desc_en").isNull(), "no partner")
+        .when(F.col("trd_desc_en").isNull(), "no flow")
+        .when(F.col("trd_desc_en") == RE_EXPORTS, "re-export")
+        .when(~F.col("trd_yr").rlike(r"\A[0-9]+\z"), "bad year")
+        .when(~amount.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), "bad value")
+    )
+
+
 def clean_trade_extract(extract: DataFrame, code_width: int = 8) -> DataFrame:
     """Raw trade lines to cleaned trade: one summed value per flow, year, partner and code.
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.operators.crosswalk import link_weights, sector_lookup
@@ -112,7 +112,7 @@ class RateSpec:
 
     ``schedule``: a rate schedule, or None for the flat ``constant`` rate
     (the uniform default schedule rates every traded code, so each row gets
-    it without a join).  ``own_rates``: let partner rates override WORLD.
+    it without a join); a column gives each flow or partner its own flat rate.  ``own_rates``: let partner rates override WORLD.
     ``exempt``: zero intermediate imports.  Missing import rates become 0
     and missing export rates count as 0 in either case.  ``broadcast``: a
     size decision for the schedule made beforehand (``None``: check it).
@@ -120,7 +120,7 @@ class RateSpec:
 
     name: str = "tariff"
     schedule: DataFrame | None = None
-    constant: float = UNIFORM_RATE
+    constant: float | Column = UNIFORM_RATE
     own_rates: bool = True
     exempt: bool = True
     broadcast: bool | None = None
@@ -144,7 +144,7 @@ def product_rows(trade: DataFrame, intermediates: DataFrame,
     small.update({id(s.schedule): s.broadcast for s in specs if s.broadcast is not None})
     for s in specs:
         if s.schedule is None:
-            rows = rows.withColumn(s.name, F.lit(float(s.constant)))
+            rows = rows.withColumn(s.name, F.lit(s.constant).cast("double"))
         else:
             rows = merge_trade_tariffs(rows, s.schedule, s.name, own_rates=s.own_rates,
                                        broadcast=small[id(s.schedule)])

@@ -48,32 +48,21 @@ def compare_scenarios(with_rows: DataFrame, without_rows: DataFrame) -> DataFram
     return a.join(b, "sam", "full").fillna(0.0, ["tariff_with", "tariff_without"])
 
 
-def compare_partners(parts: DataFrame, combined: DataFrame, first: str, second: str
-                     ) -> DataFrame:
+def compare_partners(parts: DataFrame, first: str, second: str) -> DataFrame:
     """Two partners' import values and tariffs beside their combined tariff, by sector.
 
-    ``parts`` are per-partner sector rows of the two partners, pivoted on the
-    two requested names (known arguments, so the pivot needs no scan for its
-    values).  Missing values are 0; rows are ordered by sector.
+    ``parts`` are sector rows of these two partners for one year; one pass gives both
+    sides and the merged tariff.  Missing values are 0; rows are ordered by sector.
     """
-    pivot = (
-        imports_of(parts)
-        .groupBy("sam")
-        .pivot("partner_name", [first, second])
-        .agg(F.first("trade_value").alias("value"), F.first("tariff").alias("tariff"))
-    )
-    renamed = pivot.select(
-        "sam",
-        F.col(f"`{first}_value`").alias("p1_value"), F.col(f"`{first}_tariff`").alias("p1_tariff"),
-        F.col(f"`{second}_value`").alias("p2_value"),
-        F.col(f"`{second}_tariff`").alias("p2_tariff"),
-    )
-    both = imports_of(combined).select("sam", F.col("tariff").alias("combined_tariff"))
-    return (
-        renamed.join(both, "sam", "left")
-        .fillna(0.0, ["p1_value", "p1_tariff", "p2_value", "p2_tariff", "combined_tariff"])
-        .orderBy("sam")
+    def of(partner: str, column: str) -> Column:
+        return F.max(F.when(F.col("partner_name") == partner, F.col(column)))
+
+    compared = imports_of(parts).groupBy("sam").agg(
+        of(first, "trade_value").alias("p1_value"), of(first, "tariff").alias("p1_tariff"),
+        of(second, "trade_value").alias("p2_value"), of(second, "tariff").alias("p2_tariff"),
+        weighted_avg("tariff", "trade_value").alias("combined_tariff"),
     )
+    return compared.fillna(0.0).orderBy("sam")
 
 
 def within(a: Column, b: Column, rtol: float) -> Column:
