@@ -29,8 +29,6 @@ from sectorflow.llm.words import END, hash_words, text_slices
 
 #: Counts up to this are discounted by count-of-counts; larger ones lose half a count.
 DISCOUNTED = 5
-#: Pairs seen less often are left to the back-off.
-LEAST_PAIRS = 2
 #: Tokens of one bucket that a task scores; a bucket with more is split over several tasks.
 TASK_TOKENS = 8 << 20
 _WORD_BYTES = 5
@@ -102,11 +100,10 @@ def pair_counts(docs: DataFrame, buckets: int) -> DataFrame:
         word, before = word[pairs], before[pairs]
         first = _distinct(word)
         total = np.add.reduceat(n, first)
-        keep = n >= LEAST_PAIRS
         return pa.table({
             "bucket": table.column("bucket")[:1], "words": [pack(word[first], _WORD_BYTES)], "n": [pack(total, 5)],
-            "pair_words": [pack(word[keep], _WORD_BYTES)], "pair_before": [pack(before[keep], _WORD_BYTES)],
-            "pair_n": [pack(n[keep], 5)], "tokens": [int(total.sum())], "kinds": [len(first)],
+            "pair_words": [pack(word, _WORD_BYTES)], "pair_before": [pack(before, _WORD_BYTES)], "pair_n": [pack(n, 5)],
+            "tokens": [int(total.sum())], "kinds": [len(first)],
             "word_counts": [np.bincount(total[total <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)],
             "pair_counts": [np.bincount(n[n <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)]})
 

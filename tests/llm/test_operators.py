@@ -96,6 +96,14 @@ def test_model_is_normalised(spark, odd):
     assert language_model.score_texts(odd, docs).count() == 7
 
 
+def test_pairs_seen_once_count(spark):
+    rows = [(1, "red house"), (2, "blue boat"), *[(i, "and so on and so on") for i in range(3, 9)]]
+    training = spark.createDataFrame(rows, "doc_id long, text string")
+    new = spark.createDataFrame([(1, "red house"), (2, "red boat")], training.schema)
+    score = {r.doc_id: r.score for r in language_model.score_texts(new, training, 3).collect()}
+    assert score[1] > score[2] + 0.1
+
+
 def test_mixing_reaches_targets(spark, odd):
     rows = [(i, "w " * (i % 50 + 1), "en", f"s{i % 7 % 3}", 0) for i in range(2000)]
     mixed = mixing.mix_sources(mixing.document_words(spark.createDataFrame(rows, DOCS)), "size")
