@@ -92,7 +92,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed and kept.
     """
     judged = quality.judge_quality(corpus_table(spark, sf_dir, "documents"))
-    return judged.drop("lang", "source")
+    return judged.drop("lang", "source", "n_lines")
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

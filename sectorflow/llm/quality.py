@@ -21,9 +21,10 @@ GROUP_ROWS = 200
 #: Values a sketch keeps per level; ranks are off by about 1 part in this.
 SKETCH_SIZE = 1000
 #: How far from the median a text may lie: times the spread between the median and the outer tenth,
-#: and at least the margin, so that groups of equal texts do not reject slight differences.
+#: and at least this share of the group's range between its outer hundredths. The range matters where
+#: nine texts in ten are equal, as most have no symbols or repeated lines.
 SPREADS = 4.0
-MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.25, "word_length": 5.0}
+RANGE_SHARE = 0.1
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,8 +56,9 @@ def _covered(windows: Column) -> Column:
 def measure_texts(docs: DataFrame) -> DataFrame:
     """doc_id, lang and source of every document with counts over its whole text.
 
-    n_words; word_chars (characters in words); n_symbols (of `#*$%&|<>`); n_dup_lines (lines with a word
-    that equal an earlier one); n_repeat_words (words in 8-word windows that the text has twice or more).
+    n_words; word_chars (characters in words); n_symbols (of `#*$%&|<>`); n_lines (lines with a word);
+    n_dup_lines (those that equal an earlier one); n_repeat_words (words in 8-word windows that the text
+    has twice or more).
     A null text has none of them.
     """
     text = F.coalesce("text", F.lit(""))
@@ -68,11 +70,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     rows = rows.select(
         "doc_id", "lang", "source", F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"), "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+        F.size("lines").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         _chained(_chained(pairs, 2), 4).alias("windows"))
     repeats = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered(F.col("windows")))
     return rows.select("doc_id", "lang", "source", *[F.col(c).cast("long").alias(c) for c in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines")],
+        "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines")],
         F.coalesce(repeats, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
@@ -80,7 +82,7 @@ def _shares() -> dict[str, Column]:
     def part(a: str, b: str) -> Column:
         return F.col(a) / F.greatest(F.col(b), F.lit(1))
 
-    return {"symbol_share": part("n_symbols", "word_chars"), "dup_line_share": part("n_dup_lines", "n_words"),
+    return {"symbol_share": part("n_symbols", "word_chars"), "dup_line_share": part("n_dup_lines", "n_lines"),
             "repeat_share": part("n_repeat_words", "n_words"), "word_length": part("word_chars", "n_words")}
 
 
@@ -101,11 +103,12 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     for c in shares:
         sketch = F.when(F.col("n") >= GROUP_ROWS, F.col(c)).when(
             F.col("n_all") >= GROUP_ROWS, F.col(f"{c}_all")).otherwise(F.col(f"{c}_any"))
-        cuts = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(q) for q in (0.1, 0.5, 0.9)]))
-        low, middle, high = cuts[0], cuts[1], cuts[2]
+        cuts = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(q) for q in (0.01, 0.1, 0.5, 0.9, 0.99)]))
+        low, middle, high = cuts[1], cuts[2], cuts[3]
+        margin = (cuts[4] - cuts[0]) * RANGE_SHARE
         limits.append(F.struct(
-            (middle - F.greatest((middle - low) * SPREADS, F.lit(MARGINS[c]))).alias("least"),
-            (middle + F.greatest((high - middle) * SPREADS, F.lit(MARGINS[c]))).alias("most")).alias(c))
+            (middle - F.greatest((middle - low) * SPREADS, margin)).alias("least"),
+            (middle + F.greatest((high - middle) * SPREADS, margin)).alias("most")).alias(c))
     return joined.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *limits)
 
 

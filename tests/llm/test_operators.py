@@ -143,6 +143,18 @@ def test_quality_limits_follow_the_group(spark, odd):
     assert quality.judge_quality(odd).count() == 7
 
 
+def test_quality_rejects_outliers_of_a_uniform_group(spark):
+    def text(i: int, before: str = "") -> list[str]:
+        return [" ".join(before + x for x in words(i * 10 + k, 6)) for k in range(10)]
+
+    repeated = text(901)
+    repeated[3], repeated[6], repeated[9] = repeated[0], repeated[1], repeated[2]
+    texts = {**{i: text(i) for i in range(300)}, 901: repeated, 902: text(902, "www")}
+    rows = [(i, "\n".join(x), "en", "a", 0) for i, x in texts.items()]
+    judged = quality.judge_quality(spark.createDataFrame(rows, DOCS)).where("not kept").collect()
+    assert {(r.doc_id, r.base_failed) for r in judged} == {(901, False), (902, False)}
+
+
 def test_random_strings_are_secrets(spark, odd):
     # the strings are made up for this test
     text = "é password = hunter22 and q7Zk2PpX9vLw4TnB8sYd3RfG6hJm1CcE but not zzzzzzzzzzzzzzzzzzzzzzzzzzzzz1"
