@@ -1,8 +1,9 @@
 """Toxic texts, also where abuse is disguised: words are restored first and scored then.
 
 Disguised words (`id10t`, `i d i o t`, `idiooot`) are read as what a noisy channel made of plain ones.
-The letters that each character may stand for form a lattice, and a Viterbi search finds the path that
-a character model of the corpus finds likeliest. Restored and plain words then get weights that
+The letters that each character may stand for form a lattice, in which a space or mark between letters
+may end a word or not, and a Viterbi search finds the path that a character model of the corpus finds
+likeliest. Restored and plain words then get weights that
 labelled texts have taught, and a logistic function of their sums gives the score.
 """
 
@@ -28,8 +29,8 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SAMPLE_ROWS = 10_000
 #: Bytes of the word beginnings that get weights besides whole words.
 BEGINNINGS = (5, 6, 7, 8)
-#: Cost of reading a repeated letter as a slip, and of passing over a character.
-REPEAT_COST, SKIP_COST = 2.5, 1.0
+#: Cost of reading a repeated letter as a slip.
+REPEAT_COST = 2.5
 SCORES = T.StructType([T.StructField("score", T.DoubleType())])
 
 _LETTER = np.zeros(256, np.int64)
@@ -58,7 +59,7 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
 
 @dataclass
 class Restorer:
-    """Finds the plain word behind a disguised one."""
+    """Finds the plain words behind a disguised string."""
 
     cost: np.ndarray
     known: dict[str, str] = field(default_factory=dict)
@@ -75,6 +76,11 @@ class Restorer:
             self.known[word] = self._decode(word)
         return self.known[word]
 
+    def hidden(self, word: str) -> str:
+        """The restored words without those that stand in `word` as they are."""
+        plain = set(re.findall("[a-z]+", word))
+        return " ".join(w for w in self(word).split() if w not in plain)
+
     def _decode(self, word: str) -> str:
         # state: the last two letters; value: cost so far, last character read, and the way here
         paths = {(0, 0): (0.0, "", None)}
@@ -85,8 +91,10 @@ class Restorer:
                 options = [((b, ord(x) - 96), cost + self.cost[a, b, ord(x) - 96], (way, x)) for x in letters]
                 if c == last and b:
                     options.append(((a, b), cost + REPEAT_COST, way))
-                if not letters:
-                    options.append(((a, b), cost + SKIP_COST, way))
+                if not letters:  # the word goes on, or ends here
+                    options.append(((a, b), cost, way))
+                    if b:
+                        options.append(((b, 0), cost + self.cost[a, b, 0], (way, " ")))
                 for state, total, path in options:
                     if state not in after or total < after[state][0]:
                         after[state] = (total, c, path)
@@ -96,7 +104,7 @@ class Restorer:
         while way:
             way, x = way
             out.append(x)
-        return "".join(reversed(out))
+        return "".join(reversed(out)).strip()
 
 
 def disguised_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[str]]:
@@ -124,9 +132,9 @@ def disguised_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, l
     for a, b in zip(change[::2], change[1::2]):  # runs of words of one letter each
         cuts = [a, *[k for k in range(a + 1, b) if words.doc[k] != words.doc[k - 1]], b]
         found += [(int(words.doc[i]), int(words.start[i]), int(words.end[j - 1]))
-                  for i, j in zip(cuts, cuts[1:]) if j - i >= 4]
+                  for i, j in zip(cuts, cuts[1:]) if j - i >= 2]
     texts = [bytes(data[a:b]).decode("utf-8", "ignore").lower() for _, a, b in found]
-    texts = [re.sub(r"[^a-z0-9@]+$", "", re.sub(r"\s+", "", t)) for t in texts]
+    texts = [re.sub(r"[^a-z0-9@]+$", "", re.sub(r"\s+", " ", t)) for t in texts]
     return np.array([d for d, _, _ in found], np.int64), texts
 
 
@@ -164,7 +172,7 @@ class Scorer:
         doc, weight = words.doc, self.weights(words)
         odd_doc, odd = disguised_words(data, bounds)
         if odd:
-            plain = pa.array([self.restore(t) for t in odd], pa.string())
+            plain = pa.array([self.restore.hidden(t) for t in odd], pa.string())
             batch = pa.RecordBatch.from_arrays([plain], ["text"])
             for part, more, ends in text_slices(batch, limit=1 << 62):
                 restored = hash_words(more, ends, ALPHA)

@@ -176,3 +176,15 @@ def test_disguised_words_are_read(spark, odd):
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(new, scorer).collect()}
     assert min(score[1], score[2]) > 0.5 > score[3]
     assert toxicity.learn(docs, docs.selectExpr("doc_id", "1 as toxic").limit(0)) and toxicity.score_toxicity(odd, scorer).count() == 7
+
+
+def test_spaced_words_are_told_apart(spark):
+    # abuse made up for this test
+    rows = [(i, " ".join(["such", "a", "nice", "day", "and", "a", "walk"] * 5 + (["idiot", "moron"] if i % 4 == 0 else [])))
+            for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scorer = toxicity.learn(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    new = spark.createDataFrame([(1, "such a m o r o n"), (2, "nice i d i o t m o r o n"), (3, "such a d a y")], docs.schema)
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(new, scorer).collect()}
+    assert min(score[1], score[2]) > 0.5 > score[3]
+    assert scorer.restore("i d i o t m o r o n") == "idiot moron"
