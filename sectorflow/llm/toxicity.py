@@ -37,6 +37,9 @@ _LETTER = np.zeros(256, np.int64)
 _LETTER[97:123] = _LETTER[65:91] = np.arange(1, 27)
 _SIGN = np.zeros(256, bool)
 _SIGN[[ord(c) for c in STANDS_FOR]] = True
+_SPACE = ~SPACED
+_MARK = ~((_LETTER > 0) | _SIGN | _SPACE)
+_MARK[48:58] = _MARK[128:] = False
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
@@ -107,35 +110,43 @@ class Restorer:
         return "".join(reversed(out)).strip()
 
 
-def disguised_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[str]]:
-    """Words that look disguised, with their texts: signs or long repeats among letters, or spacing."""
+def disguised_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Strings that may hide words: the text of each, its place in the list of different strings, and that list.
+
+    They are words that mix letters with signs, have marks inside or a letter twice in a row, and runs of
+    words of one letter each.
+    """
     words = hash_words(data, bounds, SPACED)
     if not len(words.hash):
-        return np.empty(0, np.int64), []
+        return np.empty(0, np.int64), np.empty(0, np.int64), []
     letter = _LETTER[data]
-    plain = letter > 0
-    sign = np.zeros(len(data), bool)  # before a letter, so not the marks that end a sentence
-    sign[:-1] = _SIGN[data[:-1]] & plain[1:]
-    sign[1:] |= _SIGN[data[1:]] & (data[1:] < 64) & (data[1:] > 47) & plain[:-1]
-    again = np.zeros(len(data), bool)
-    again[2:] = plain[2:] & (letter[2:] == letter[1:-1]) & (letter[2:] == letter[:-2])
+    plain, sign = letter > 0, _SIGN[data]
+    odd = np.zeros(len(data), bool)
+    odd[1:] = plain[1:] & (letter[1:] == letter[:-1])
+    odd[1:-1] |= _MARK[data[1:-1]] & (plain | sign)[2:] & ~_SPACE[data[:-2]]
+    odd |= sign & (data != ord("!"))
+    odd[:-1] |= sign[:-1] & plain[1:]  # other exclamation marks end a sentence
 
     def per_word(mark: np.ndarray) -> np.ndarray:
         sums = np.append(0, np.cumsum(mark))
         return sums[words.end] - sums[words.start]
 
     letters, size = per_word(plain), words.end - words.start
-    odd = np.flatnonzero((letters >= 2) & ((per_word(sign) > 0) | (per_word(again) > 0)))
-    found = [(int(words.doc[i]), int(words.start[i]), int(words.end[i])) for i in odd]
-    single = np.append(np.append(False, (size == 1) & (letters + per_word(_SIGN[data]) == 1)), False)
-    change = np.flatnonzero(single[1:] != single[:-1])
+    at = np.flatnonzero((letters >= 1) & (per_word(odd) > 0))
+    _, first, which = np.unique(words.hash[at], return_index=True, return_inverse=True)
+    found = [(int(words.start[i]), int(words.end[i])) for i in at[first]]
+    single = np.append(np.append(False, (size == 1) & (letters + per_word(sign) == 1)), False)
+    change, docs = np.flatnonzero(single[1:] != single[:-1]), []
     for a, b in zip(change[::2], change[1::2]):  # runs of words of one letter each
         cuts = [a, *[k for k in range(a + 1, b) if words.doc[k] != words.doc[k - 1]], b]
-        found += [(int(words.doc[i]), int(words.start[i]), int(words.end[j - 1]))
-                  for i, j in zip(cuts, cuts[1:]) if j - i >= 2]
-    texts = [bytes(data[a:b]).decode("utf-8", "ignore").lower() for _, a, b in found]
-    texts = [re.sub(r"[^a-z0-9@]+$", "", re.sub(r"\s+", " ", t)) for t in texts]
-    return np.array([d for d, _, _ in found], np.int64), texts
+        for i, j in zip(cuts, cuts[1:]):
+            if j - i >= 2:
+                docs.append(int(words.doc[i]))
+                found.append((int(words.start[i]), int(words.end[j - 1])))
+    texts = [bytes(data[a:b]).decode("utf-8", "ignore").lower() for a, b in found]
+    texts = [re.sub(r"[^a-z0-9@$|+]+$", "", re.sub(r"\s+", " ", t)) for t in texts]
+    return (np.append(words.doc[at], np.array(docs, np.int64)),
+            np.append(which, np.arange(len(first), len(found))), texts)
 
 
 def _features(words: Words) -> list[np.ndarray]:
@@ -165,23 +176,30 @@ class Scorer:
             out[at[hit]] = np.maximum(out[at[hit]], self.weight[place[hit]])
         return out
 
+    def _hidden_weights(self, odd: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Sum and largest of the weights of the words that each string hides."""
+        sums, peaks, at = np.zeros(len(odd)), np.zeros(len(odd)), 0
+        batch = pa.RecordBatch.from_arrays([pa.array([self.restore.hidden(t) for t in odd], pa.string())], ["text"])
+        for part, data, bounds in text_slices(batch):
+            words = hash_words(data, bounds, ALPHA)
+            weight = self.weights(words)
+            sums[at:at + len(part)] = np.bincount(words.doc, weight, len(part))
+            np.maximum.at(peaks, at + words.doc, weight)
+            at += len(part)
+        return sums, peaks
+
     def sums(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per text: a constant, its weights' log sum, their density, the largest, and its log length."""
         n = len(bounds) - 1
         words = hash_words(data, bounds, ALPHA)
         doc, weight = words.doc, self.weights(words)
-        odd_doc, odd = disguised_words(data, bounds)
-        if odd:
-            plain = pa.array([self.restore.hidden(t) for t in odd], pa.string())
-            batch = pa.RecordBatch.from_arrays([plain], ["text"])
-            for part, more, ends in text_slices(batch, limit=1 << 62):
-                restored = hash_words(more, ends, ALPHA)
-                doc = np.append(doc, odd_doc[:len(part)][restored.doc])
-                weight = np.append(weight, self.weights(restored))
-                odd_doc = odd_doc[len(part):]
-        total = np.bincount(doc, weight, n)
-        most = np.zeros(n)
+        total, most = np.bincount(doc, weight, n), np.zeros(n)
         np.maximum.at(most, doc[weight > 0], weight[weight > 0])
+        odd_doc, which, odd = disguised_words(data, bounds)
+        if odd:
+            sums, peaks = self._hidden_weights(odd)
+            total += np.bincount(odd_doc, sums[which], n)
+            np.maximum.at(most, odd_doc, peaks[which])
         length = np.diff(words.first) + 1
         return np.column_stack([np.ones(n), np.log1p(total), np.minimum(total / length * 20, 5), most,
                                 np.log(length) / 5, np.log1p(total) * np.log(length) / 5])

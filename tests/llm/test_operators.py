@@ -188,3 +188,17 @@ def test_spaced_words_are_told_apart(spark):
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(new, scorer).collect()}
     assert min(score[1], score[2]) > 0.5 > score[3]
     assert scorer.restore("i d i o t m o r o n") == "idiot moron"
+
+
+@pytest.mark.parametrize("word", ["i.d.i.o.t", "i-d-i-o-t", "1d107", "iidiot", "(i_d_i_o_t)", "1d!0t!"])
+def test_every_disguise_is_read(word):
+    # abuse made up for this test
+    counts = np.zeros((27, 27, 27))
+    for text in ("hello", "world", "idiot"):
+        x = [0, 0, *[ord(c) - 96 for c in text], 0]
+        for a, b, c in zip(x, x[1:], x[2:]):
+            counts[a, b, c] += 100
+    restore = toxicity.Restorer.from_counts(counts)
+    data = np.frombuffer(f"hello {word} hello".encode(), np.uint8)
+    found = toxicity.disguised_words(data, np.array([0, len(data)]))[-1]
+    assert {restore.hidden(x) for x in found} == {"", "idiot"}
