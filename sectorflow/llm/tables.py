@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sectorflow.llm.words import text_slices
+from sectorflow.llm.words import SMALL_SLICE, text_slices
 from sectorflow.session import work_dir
 
 #: Characters that separate words, for Java's regular expressions.
@@ -46,7 +46,7 @@ def annotate(docs: DataFrame, keep: Sequence[str], fields: T.StructType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, bounds in text_slices(batch, text):
+            for part, data, bounds in text_slices(batch, text, SMALL_SLICE):
                 held = [part.column(part.schema.get_field_index(c)) for c in keep]
                 yield pa.RecordBatch.from_arrays([*held, *measure(data, bounds)], schema.names)
 

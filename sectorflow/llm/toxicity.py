@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sectorflow.llm.tables import annotate
-from sectorflow.llm.words import ALPHA, SPACED, Words, hash_words, text_slices
+from sectorflow.llm.words import ALPHA, SMALL_SLICE, SPACED, Words, hash_words, text_slices
 
 #: Letters that a character may stand for besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -47,7 +47,7 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(27 ** 3, np.int64)
         for batch in batches:
-            for _, data, _ in text_slices(batch):
+            for _, data, _ in text_slices(batch, limit=SMALL_SLICE):
                 x = _LETTER[data]
                 total += np.bincount(x[:-2] * 729 + x[1:-1] * 27 + x[2:], minlength=27 ** 3)
         used = np.flatnonzero(total)
@@ -150,7 +150,7 @@ def disguised_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _features(words: Words) -> list[np.ndarray]:
-    return [words.hash, *[words.beginnings(k) for k in BEGINNINGS]]
+    return [words.hash, *words.beginnings(BEGINNINGS)]
 
 
 @dataclass
@@ -272,7 +272,7 @@ def learn(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS)
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = [(d, b) for batch in table.to_batches() for _, d, b in text_slices(batch, limit=1 << 20)]
+        texts = [(d, b) for batch in table.to_batches() for _, d, b in text_slices(batch, limit=SMALL_SLICE)]
         found = _fitted(restore, texts, table.column("toxic").to_numpy().astype(np.int64))
         return pa.table([[x.tobytes()] for x in (found.feature, found.weight, found.slope)],
                         names=["feature", "weight", "slope"])

@@ -2,12 +2,13 @@
 
 A batch's texts lie in one byte buffer. Words, their bounds and their hashes come from a few passes
 over that buffer, so no Python object is made per word. Texts are taken in slices of a few
-megabytes, which bounds a task's memory; a longer text is a slice of its own.
+megabytes, which bounds a task's memory; a longer text is a slice of its own. Arrays with a value per
+byte are made for a small piece of a slice at a time, so only those with a value per word grow with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,6 +16,10 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+#: Slice size for work that makes arrays with a value per byte.
+SMALL_SLICE = 1 << 20
+#: Bytes that are hashed at a time.
+PIECE_BYTES = 1 << 18
 SLICE_TEXTS = 1 << 15
 #: Marks the end of a text where a job counts that as a token of its own.
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -34,8 +39,7 @@ SPACED = _class((0x20, 0x20), (0x09, 0x0D))
 ALPHA = _class((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 #: Bytes of words of letters and digits; every byte outside ASCII counts as a letter.
 ALNUM = _class((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,8 +52,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     def run(x: int) -> np.ndarray:
         out = np.full(size, x, np.uint64)
         out[0] = 1
@@ -58,6 +61,22 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_BASE), run(pow(_BASE, -1, 1 << 64))
 
 
+@lru_cache(maxsize=1)
+def _piece_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers_to(PIECE_BYTES + 1)
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse; those that fit a piece are kept."""
+    return _piece_powers() if size <= PIECE_BYTES + 1 else _powers_to(size)
+
+
+def _prefix_sums(data: np.ndarray, up: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
+    return sums
+
+
 @dataclass
 class Words:
     """Words of some texts in order; `doc` is a word's text, `start` and `end` its bytes."""
@@ -68,14 +87,18 @@ class Words:
     hash: np.ndarray
     #: words before each text, and the total
     first: np.ndarray
-    _sums: np.ndarray
+    _text: np.ndarray
+
+    def beginnings(self, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+        """For each of the ascending `sizes`: the hash of each word's first bytes as a word of its own.
 
-    def beginnings(self, size: int) -> np.ndarray:
-        """Hash of the first `size` bytes of each word, as a word of its own; 0 if it is shorter."""
-        end = np.minimum(self.start + size, len(self._sums) - 1)
-        down = _powers(1 << max(22, len(self._sums).bit_length()))[1]
-        hashes = mix((self._sums[end] - self._sums[self.start]) * down[self.start])
-        return np.where(self.end - self.start >= size, hashes, np.uint64(0))
+        It is 0 where a word is shorter.
+        """
+        up, total = _powers(max(sizes))[0], np.zeros(len(self.start), np.uint64)
+        for k in range(max(sizes)):
+            total += _BYTE[self._text[np.minimum(self.start + k, len(self._text) - 1)]] * up[k]
+            if k + 1 in sizes:
+                yield np.where(self.end - self.start > k, mix(total), np.uint64(0))
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
@@ -103,20 +126,24 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray = SPACE
                lower: bool = True) -> Words:
     """The words of texts that lie one after another in `data`."""
     n = len(data)
-    inside = np.zeros(n + 1, bool)
-    inside[:n] = letters[_LOWER[data] if lower else data]
-    before = np.zeros(n + 1, bool)
-    before[1:] = inside[:n]
+    raw = data.tobytes().translate(_LOWER) if lower else data.tobytes()
+    text = np.frombuffer(raw, np.uint8)
+    inside = np.zeros(n + 2, bool)  # with a separator at either end
+    inside[1:-1] = np.frombuffer(raw.translate(letters.tobytes()), bool)
     cut = np.zeros(n + 1, bool)
     cut[bounds] = True
-    start = np.flatnonzero(inside & (~before | cut))
-    end = np.flatnonzero(before & (~inside | cut))
-    up, down = _powers(1 << max(22, (n + 1).bit_length()))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[_LOWER[data] if lower else data] * up[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
+    start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
+    end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+    hashes, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):  # a piece holds whole words, one at least
+        to = max(at + 1, int(np.searchsorted(end, start[at] + PIECE_BYTES, "right")))
+        a, b = start[at:to] - start[at], end[at:to] - start[at]
+        up, down = _powers(int(b[-1]) + 1)
+        sums = _prefix_sums(text[start[at]:end[to - 1]], up)
+        hashes[at:to] = mix((sums[b] - sums[a]) * down[a])
+        at = to
     first = np.searchsorted(start, bounds)
-    return Words(np.repeat(np.arange(len(bounds) - 1), np.diff(first)), start, end, hashes, first, sums)
+    return Words(np.repeat(np.arange(len(bounds) - 1), np.diff(first)), start, end, hashes, first, text)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -133,22 +160,22 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the `size` bytes that start at each place; places near the end are left out."""
-    n = len(data) - size + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
-    up, down = _powers(1 << max(22, (len(data) + 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[size:] - sums[:n]) * down[:n])
+    n = max(len(data) - size + 1, 0)
+    out, step = np.empty(n, np.uint64), max(PIECE_BYTES - size, size)
+    for at in range(0, n, step):
+        part = data[at:at + step + size - 1]
+        up, down = _powers(len(part) + 1)
+        sums, m = _prefix_sums(part, up), len(part) - size + 1
+        out[at:at + m] = mix((sums[size:] - sums[:m]) * down[:m])
+    return out
 
 
 def string_equality(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
     """A function that tells whether the strings of given lengths at two places in `data` are equal."""
-    up, down = _powers(1 << max(22, (len(data) + 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
+    up = _powers(len(data) + 1)[0]
+    sums = _prefix_sums(data, up)
 
     def equal(a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return (sums[a + size] - sums[a]) * down[a] == (sums[b + size] - sums[b]) * down[b]
+        return (sums[a + size] - sums[a]) * up[b] == (sums[b + size] - sums[b]) * up[a]
 
     return equal
