@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.llm import archives, contamination, language_model, mixing, quality, repeats, secrets, sharding, similar, toxicity
+from sectorflow.llm import (
+    archives, contamination, conversations, divergence, language_model, mixing, quality, repeats, secrets, sharding,
+    similar, toxicity, urls,
+)
 from sectorflow.llm.tables import corpus_table
 
+#: Pages that are taken or refused for their place, whatever the learned filter says.
+URL_RULES = (
+    urls.Rule("org/", urls.ALLOW), urls.Rule("example.org/es/", urls.BLOCK), urls.Rule("example.org/en/1", urls.BLOCK),
+    urls.Rule("com/fr/", urls.ALLOW), urls.Rule("com/de/", urls.BLOCK),
+)
+
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and whether that is too much.
@@ -135,3 +144,33 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = language_model.score_texts(docs, docs.where(~fifth("doc_id", 1)))
     return scored.select("doc_id", fifth("doc_id", 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def conversation_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What conversations share when each begins with up to five turns of the first of its hundred.
+
+    Returns a row per different beginning: conv_id (its smallest member), depth, parent_conv_id, n_convs,
+    n_children, n_leaves, saved_tokens (characters) and ends_sha256.
+    """
+    turns = conversations.numbered_turns(corpus_table(spark, sf_dir, "conversations"))
+    conv_id = F.col("conv_id")
+    shared = F.crc32(conv_id.cast("string")) % 6
+    return conversations.prefix_trie(conversations.with_shared_beginning(turns, conv_id - conv_id % 100, shared, 5))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and which words tell each from its language.
+
+    Returns lang, source, part (`pair` or `term`), item, value (in billionths) and rank.
+    """
+    return divergence.audit_sources(corpus_table(spark, sf_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages to take by their URL: by rules, else by what URLs under these rules have taught.
+
+    Returns page_id, host, path, rule and verdict.
+    """
+    pages = corpus_table(spark, sf_dir, "pages")
+    learned = urls.learn_filter(urls.rule_labels(pages, URL_RULES))
+    return urls.judge_urls(pages, URL_RULES, learned)

@@ -100,6 +100,13 @@ class Words:
             if k + 1 in sizes:
                 yield np.where(self.end - self.start > k, mix(total), np.uint64(0))
 
+    def strings(self, at: np.ndarray) -> pa.Array:
+        """The words at some places as text, in the case that was hashed."""
+        size = self.end[at] - self.start[at]
+        ends = np.append(0, np.cumsum(size))
+        data = self._text[np.arange(ends[-1]) + np.repeat(self.start[at] - ends[:-1], size)]
+        return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(data)).cast(pa.string())
+
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

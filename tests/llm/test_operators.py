@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sectorflow.llm import (
-    archives, contamination, language_model, mixing, quality, repeats, secrets, sharding, similar, toxicity,
+    archives, contamination, conversations, divergence, language_model, mixing, quality, repeats, secrets, sharding,
+    similar, toxicity, urls,
 )
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -202,3 +203,63 @@ def test_every_disguise_is_read(word):
     data = np.frombuffer(f"hello {word} hello".encode(), np.uint8)
     found = toxicity.disguised_words(data, np.array([0, len(data)]))[-1]
     assert {restore.hidden(x) for x in found} == {"", "idiot"}
+
+
+def test_long_conversations_run_in_blocks(spark, monkeypatch):
+    """Made-up turns: one long conversation, a copy of it, and one that it continues."""
+    monkeypatch.setattr(conversations, "BLOCK_TURNS", 7)
+    monkeypatch.setattr(conversations, "BLOCK_IDS", 2)
+    turns = [(c, t, "user", "ab" * (t % 3)) for c, n in ((4, 40), (5, 40), (9, 25), (12, 40)) for t in range(n)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    numbered = conversations.numbered_turns(table)
+    own = conversations.with_shared_beginning(numbered, F.col("conv_id"), F.lit(0), 0)
+    found = {r.depth: r for r in conversations.prefix_trie(own).collect()}
+    assert sorted(found) == list(range(41)) and all(r.conv_id == 4 and r.n_leaves == 1 for r in found.values())
+    assert [found[d].n_convs for d in (0, 25, 26, 40)] == [4, 4, 3, 3]
+    assert found[25].ends_sha256 == hashlib.sha256(b"9").hexdigest()
+    assert found[40].ends_sha256 == hashlib.sha256(b"4,5,12").hexdigest()
+    assert found[0].saved_tokens == sum(2 * (t % 3) * (3 if t < 25 else 2) for t in range(40))
+    assert conversations.prefix_trie(own.limit(0)).count() == 0
+
+
+def test_source_audit_is_exact_and_breaks_ties_by_item(spark, monkeypatch):
+    """Made-up texts; the second language has no term in enough documents."""
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 2)
+    rows = [("b a \u00e9 B", "x", "s1"), ("a b c \u00e9", "x", "s1"), ("c c", "x", "s2"), (None, "x", None), ("only", "y", "s1"),
+            ("other", "y", "s2")]
+    table = spark.createDataFrame([(t, g, s, "clash") for t, g, s in rows], "text string, lang string, source string, n string")
+    found = {(r.lang, r.source, r.part, r["rank"]): (r.item, r.value) for r in divergence.audit_sources(table, 2, 2).collect()}
+
+    def share(n, total, kinds):
+        return 1 + 10 ** 9 * (n + 5) // (total + 5 * kinds)
+
+    # kept in x: a 2, b 3, c 3, \u00e9 2 of 10
+    assert found["x", "s1", "term", 1] == ("b", share(3, 8, 4) - share(3, 10, 4))
+    assert found["x", "s1", "term", 2] == ("a", share(2, 8, 4) - share(2, 10, 4))
+    assert found["y", "s1", "pair", 1] == ("s2", 0) and ("y", "s1", "term", 1) not in found
+    assert found["x", "", "pair", 2][0] in ("s1", "s2") and divergence.audit_sources(table.limit(0)).count() == 0
+
+
+def test_url_filter_learns_from_labels(spark):
+    """Made-up URLs: long numbers under one folder are blocked."""
+    rng = np.random.default_rng(5)
+    rows = [(f"https://h{i % 7}.example.{'net' if i % 2 else 'com'}/" + (f"x/{rng.integers(10 ** 11, 10 ** 12)}?a=1&b=2"
+             if i % 3 == 0 else f"news/{'abcdefg'[i % 7:]}/page"), i % 3 == 0) for i in range(900)]
+    table = spark.createDataFrame([*rows, (None, True), ("no address", None)], "url string, blocked boolean")
+    learned = urls.learn_filter(table.where("crc32(url) % 4 > 0"))
+    held = table.where("crc32(url) % 4 = 0").withColumnRenamed("blocked", "truth")
+    judged = learned.judge(held, "url").select((F.col("blocked") == 1).alias("blocked"), "truth").collect()
+    assert len(judged) > 100 and sum(r.blocked == r.truth for r in judged) > 0.95 * len(judged)
+
+
+def test_url_verdicts_of_odd_addresses(spark):
+    """Made-up addresses; without labels of both kinds the filter lets all pass."""
+    rules = [urls.Rule("org/", urls.ALLOW), urls.Rule("a.org/b", urls.BLOCK)]
+    rows = [(1, None), (2, "no host"), (3, "HTTP://A.Org/b?x#y"), (4, "x://b.a.org/bc"), (5, "x://ba.org/b"), (6, "x://org"),
+            (7, "x://a.org:80/b"), (7, "x://a.org:80/b"), (8, "x://h/" + "a" * 100_000)]
+    pages = spark.createDataFrame([(i, u, "clash") for i, u in rows], "page_id long, url string, host string")
+    judged = urls.judge_urls(pages, rules, urls.learn_filter(urls.rule_labels(pages.limit(0), rules)))
+    found = [(r.page_id, r.host, r.rule, r.verdict) for r in judged.orderBy("page_id").collect()]
+    assert found == [(1, "", None, "allow"), (2, "", None, "allow"), (3, "a.org", "a.org/b", "block"),
+                     (4, "b.a.org", "a.org/b", "block"), (5, "ba.org", "org/", "allow"), (6, "org", None, "allow"),
+                     (7, "a.org:80", None, "allow"), (7, "a.org:80", None, "allow"), (8, "h", None, "allow")]
