@@ -5,10 +5,15 @@ that did not follow it, by their own probability, with a weight that makes the s
 and one unknown word exactly 1. Each text is a ring of its words and one end, so every token comes
 before exactly one other, and the end before the first.
 
-The model lies in a table with a row per bucket of words, and tokens go to their word's bucket, as
-packed arrays per slice of texts. There each adds the logarithm of its own probability and either the
-gain of the pair that it begins or its back-off weight; a text's score is the sum. Words are known by
-40 bits of a hash.
+Words are dealt to buckets. The pairs of a bucket's words are dealt on to parts by their other word, as
+many as keep a part to a few million tokens, so that a word which begins or ends a large share of all pairs
+spreads over many tasks. Pairs travel as packed arrays per slice of texts: first to their second word, whose
+own probability they take along, then to their first, where they are stored. Tokens go the same way to be
+scored: each adds the logarithm of its own probability and either the gain of the pair that it begins or its
+back-off weight; a text's score is the sum.
+
+Words are known by 40 bits of a hash. Of a hundred million different words, about one in ten thousand shares
+its bits with another and is counted with it.
 """
 
 from __future__ import annotations
@@ -29,8 +34,8 @@ from sectorflow.llm.words import END, hash_words, text_slices
 
 #: Counts up to this are discounted by count-of-counts; larger ones lose half a count.
 DISCOUNTED = 5
-#: Tokens of one bucket that a task scores; a bucket with more is split over several tasks.
-TASK_TOKENS = 8 << 20
+#: Tokens whose pairs one task counts or scores, about; a bucket with more is split over several tasks.
+TASK_TOKENS = 4 << 20
 _WORD_BYTES = 5
 
 
@@ -57,12 +62,14 @@ def _ring(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.repeat(np.arange(n), np.diff(first)), token, after
 
 
-def _by_bucket(word: np.ndarray, buckets: int, *then: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by bucket and word, the buckets that have words, and where each begins and ends."""
-    bucket = (word % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((*then, word, bucket))
-    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    return order, np.flatnonzero(np.diff(ends)), ends
+def _grouped(group: np.ndarray, groups: int, word: np.ndarray, *then: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+    """Order by group, word and `then`; the groups that occur, and where each lies in that order."""
+    key = (group.astype(np.uint64) << np.uint64(8 * _WORD_BYTES)) | word
+    order = np.lexsort((*then, key)) if then else np.argsort(key)
+    ends = np.searchsorted(key[order], np.arange(groups + 1, dtype=np.uint64) << np.uint64(8 * _WORD_BYTES))
+    used = np.flatnonzero(np.diff(ends))
+    return order, used, [slice(ends[g], ends[g + 1]) for g in used]
 
 
 def _distinct(*keys: np.ndarray) -> np.ndarray:
@@ -74,47 +81,78 @@ def _distinct(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def pair_counts(docs: DataFrame, buckets: int) -> DataFrame:
-    """Per bucket its words with their counts, the pairs that end in them, and counts of counts."""
+def _joined(column: pa.ChunkedArray, size: int) -> np.ndarray:
+    """The packed values of all rows."""
+    return np.concatenate([np.empty(0, np.uint64), *[unpack(x.as_py(), size) for x in column]])
+
+
+def _histogram(n: np.ndarray) -> np.ndarray:
+    return np.bincount(n[n <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
+
+
+@dataclass
+class Parts:
+    """How a bucket's pairs are dealt out: `first` is the number of each bucket's first part."""
+
+    first: np.ndarray
+
+    @property
+    def buckets(self) -> int:
+        return len(self.first) - 1
+
+    def bucket(self, word: np.ndarray) -> np.ndarray:
+        return (word % np.uint64(self.buckets)).astype(np.int64)
+
+    def of(self, word: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The part in which `word` meets `other`."""
+        bucket = self.bucket(word)
+        # buckets take the hash's remainder, so parts take its upper bits
+        return self.first[bucket] + (other >> np.uint64(16)).astype(np.int64) % np.diff(self.first)[bucket]
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Repeat each bucket's row for all its parts, as `part`."""
+        first = F.array(*[F.lit(int(x)) for x in self.first])
+        parts = F.sequence(first[F.col("bucket").cast("int")], first[F.col("bucket").cast("int") + 1] - 1)
+        return rows.select("*", F.explode(parts).alias("part")).withColumn("part", F.col("part").cast("long"))
+
+
+def word_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """Per bucket its words in order with their counts, their sum and number, and counts of counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, bounds in text_slices(batch):
-                _, before, word = _ring(data, bounds)
-                order, used, ends = _by_bucket(word, buckets, before)
-                before, word = before[order], word[order]
-                new = _distinct(word, before)
-                n = np.diff(np.append(new, len(word))).astype(np.uint64)
-                cut = np.searchsorted(new, ends)
-                parts = [(new[cut[b]:cut[b + 1]], n[cut[b]:cut[b + 1]]) for b in used]
+                word, n = np.unique(_ring(data, bounds)[1], return_counts=True)
+                order, used, spans = _grouped((word % np.uint64(buckets)).astype(np.int64), buckets, word)
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": used, "words": [pack(word[i], _WORD_BYTES) for i, _ in parts],
-                    "before": [pack(before[i], _WORD_BYTES) for i, _ in parts], "n": [pack(k, 4) for _, k in parts]})
+                    "bucket": used, "words": [pack(word[order][x], _WORD_BYTES) for x in spans],
+                    "n": [pack(n[order][x], 4) for x in spans]})
 
     def add(table: pa.Table) -> pa.Table:
-        word, before, n = (np.concatenate([unpack(x.as_py(), size) for x in table.column(c)])
-                           for c, size in (("words", _WORD_BYTES), ("before", _WORD_BYTES), ("n", 4)))
-        order = np.lexsort((before, word))
-        word, before, n = word[order], before[order], n[order].astype(np.int64)
-        pairs = _distinct(word, before)
-        n = np.add.reduceat(n, pairs)
-        word, before = word[pairs], before[pairs]
-        first = _distinct(word)
-        total = np.add.reduceat(n, first)
-        return pa.table({
-            "bucket": table.column("bucket")[:1], "words": [pack(word[first], _WORD_BYTES)], "n": [pack(total, 5)],
-            "pair_words": [pack(word, _WORD_BYTES)], "pair_before": [pack(before, _WORD_BYTES)], "pair_n": [pack(n, 5)],
-            "tokens": [int(total.sum())], "kinds": [len(first)],
-            "word_counts": [np.bincount(total[total <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)],
-            "pair_counts": [np.bincount(n[n <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)]})
+        word, which = np.unique(_joined(table.column("words"), _WORD_BYTES), return_inverse=True)
+        n = np.zeros(len(word), np.int64)
+        np.add.at(n, which, _joined(table.column("n"), 4).astype(np.int64))
+        return pa.table({"bucket": table.column("bucket")[:1], "words": [pack(word, _WORD_BYTES)], "n": [pack(n, 5)],
+                         "tokens": [int(n.sum())], "kinds": [len(word)], "counts": [_histogram(n)]})
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, words binary, before binary, n binary")
-    return rows.groupBy("bucket").applyInArrow(add, (
-        "bucket long, words binary, n binary, pair_words binary, pair_before binary, pair_n binary, "
-        "tokens long, kinds long, word_counts array<long>, pair_counts array<long>"))
+    rows = docs.select("text").mapInArrow(count, "bucket long, words binary, n binary")
+    return rows.groupBy("bucket").applyInArrow(
+        add, "bucket long, words binary, n binary, tokens long, kinds long, counts array<long>")
+
+
+def dealt_parts(words: DataFrame, buckets: int) -> Parts:
+    """Parts for each bucket by its tokens; one number per bucket reaches the driver."""
+    parts = np.ones(buckets, np.int64)
+    for bucket, tokens in words.select("bucket", "tokens").collect():
+        parts[bucket] = 1 + tokens // TASK_TOKENS
+    return Parts(np.append(0, np.cumsum(parts)))
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
-    """What counts from 0 to DISCOUNTED are worth, by how many things were seen 1, 2, ... times."""
+    """What counts from 0 to DISCOUNTED are worth, by how many things were seen 1, 2, ... times.
+
+    In small corpora some of these counts may not occur. Good and Turing's estimate is undefined then, and
+    every count is worth half a count less.
+    """
     worth = np.arange(DISCOUNTED + 1) - 0.5
     worth[0] = 0
     if (counts[1:] > 0).all():
@@ -134,7 +172,6 @@ class Totals:
     tokens: int
     kinds: int
     word_worth: np.ndarray
-    pair_worth: np.ndarray
     unknown: float
 
     def word_log(self, n: np.ndarray) -> np.ndarray:
@@ -147,65 +184,96 @@ def _worth(n: np.ndarray, small: np.ndarray) -> np.ndarray:
     return np.where(n <= DISCOUNTED, small[np.minimum(n, DISCOUNTED)], n - 0.5)
 
 
-def corpus_totals(counts: DataFrame) -> Totals:
-    """Sums over all buckets; a dozen numbers reach the driver."""
-    places = range(DISCOUNTED + 2)
-    row = counts.agg(F.sum("tokens"), F.sum("kinds"), *[F.sum(F.get(c, F.lit(i))) for c in (
-        "word_counts", "pair_counts") for i in places]).first()
+def _sums(rows: DataFrame, *columns: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of whole-number columns and of the lists in `counts`; a dozen numbers reach the driver."""
+    row = rows.agg(*[F.sum(c) for c in columns], *[F.sum(F.get("counts", F.lit(i))) for i in range(DISCOUNTED + 2)]).first()
     numbers = np.array([x or 0 for x in row], np.int64)
-    words, pairs = numbers[2:2 + len(places)], numbers[2 + len(places):]
-    worth = discounts(words)
-    seldom = words[1:DISCOUNTED + 1]
-    lost = (seldom * (np.arange(1, DISCOUNTED + 1) - worth[1:])).sum() + 0.5 * (numbers[1] - seldom.sum())
-    return Totals(int(numbers[0]), int(numbers[1]), worth, discounts(pairs), lost / numbers[0] if numbers[0] else 1.0)
+    return numbers[:len(columns)], numbers[len(columns):]
+
 
+def corpus_totals(words: DataFrame) -> Totals:
+    (tokens, kinds), counts = _sums(words, "tokens", "kinds")
+    worth = discounts(counts)
+    seldom = counts[1:DISCOUNTED + 1]
+    lost = (seldom * (np.arange(1, DISCOUNTED + 1) - worth[1:])).sum() + 0.5 * (kinds - seldom.sum())
+    return Totals(int(tokens), int(kinds), worth, lost / tokens if tokens else 1.0)
 
-def back_off_table(counts: DataFrame, totals: Totals, buckets: int) -> DataFrame:
-    """Per bucket its words with count and log back-off weight, and the gain of each pair they begin."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def pair_counts(docs: DataFrame, words: DataFrame, totals: Totals, parts: Parts) -> DataFrame:
+    """Per part its pairs in order with their counts and the log probability of their second word."""
+    size = int(parts.first[-1])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": [row["bucket"]], "words": [row["words"]], "n": [row["n"]], "after": [None],
-                    "share": [None]}, schema=arrow)
-                words, n = unpack(row["words"], _WORD_BYTES), unpack(row["n"], 5).astype(np.int64)
-                after, before = unpack(row["pair_words"], _WORD_BYTES), unpack(row["pair_before"], _WORD_BYTES)
-                pair = unpack(row["pair_n"], 5)
-                own = totals.word_log(n[np.searchsorted(words, after)]).astype(np.float32)
-                order, used, ends = _by_bucket(before, buckets, after)
-                before, after, pair, own = before[order], after[order], pair[order], own[order]
-                parts = [slice(ends[b], ends[b + 1]) for b in used]
+            for _, data, bounds in text_slices(batch):
+                _, before, word = _ring(data, bounds)
+                order, used, spans = _grouped(parts.of(word, before), size, word, before)
+                before, word = before[order], word[order]
+                new = _distinct(word, before)
+                n = np.diff(np.append(new, len(word)))
+                cuts = [slice(*np.searchsorted(new, (x.start, x.stop))) for x in spans]
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": used, "words": [pack(before[p], _WORD_BYTES) for p in parts],
-                    "n": [pack(pair[p], 5) for p in parts], "after": [pack(after[p], _WORD_BYTES) for p in parts],
-                    "share": [own[p].tobytes() for p in parts]}, schema=arrow)
+                    "part": used, "words": [pack(word[new[x]], _WORD_BYTES) for x in cuts],
+                    "before": [pack(before[new[x]], _WORD_BYTES) for x in cuts], "n": [pack(n[x], 4) for x in cuts]})
 
-    def weigh(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        own = next(r for r in rows if r["after"] is None)
-        words, n = unpack(own["words"], _WORD_BYTES), unpack(own["n"], 5).astype(np.int64)
-        pairs = [r for r in rows if r["after"] is not None]
-        before, after, count = (np.concatenate([np.empty(0, np.uint64)] + [unpack(r[c], size) for r in pairs])
-                                for c, size in (("words", _WORD_BYTES), ("after", _WORD_BYTES), ("n", 5)))
-        log = np.concatenate([np.empty(0, np.float32)] + [np.frombuffer(r["share"], np.float32) for r in pairs])
+    def rate(pairs: pa.Table, known: pa.Table) -> pa.Table:
+        word, before = (_joined(pairs.column(c), _WORD_BYTES) for c in ("words", "before"))
+        order = np.lexsort((before, word))
+        word, before = word[order], before[order]
+        new = _distinct(word, before)
+        n = np.add.reduceat(_joined(pairs.column("n"), 4)[order], new) if len(new) else new
+        word, before = word[new], before[new]
+        own, count = _joined(known.column("words"), _WORD_BYTES), _joined(known.column("n"), 5).astype(np.int64)
+        log = totals.word_log(count[np.searchsorted(own, word)]).astype(np.float32)
+        order, used, spans = _grouped(parts.of(before, word), size, before, word)
+        return pa.table({
+            "part": pa.array(used, pa.int64()), "before": pa.array([pack(before[order[x]], _WORD_BYTES) for x in spans], pa.binary()),
+            "after": pa.array([pack(word[order[x]], _WORD_BYTES) for x in spans], pa.binary()),
+            "n": pa.array([pack(n[order[x]], 5) for x in spans], pa.binary()),
+            "log": pa.array([log[order[x]].tobytes() for x in spans], pa.binary())})
+
+    def gather(table: pa.Table) -> pa.Table:
+        before, after = (_joined(table.column(c), _WORD_BYTES) for c in ("before", "after"))
         order = np.lexsort((after, before))
-        before, after, log = before[order], after[order], log[order].astype(np.float64)
-        worth = _worth(count[order].astype(np.int64), totals.pair_worth)
-        place = np.searchsorted(words, before)
-        seen = np.bincount(place, worth, len(words)) / n
-        lower = np.bincount(place, np.exp(log), len(words))
-        weight = np.log((1 - seen) / np.maximum(1 - lower, 1e-12))
-        gain = np.log(worth / n[place]) - log
-        return pa.table({"bucket": table.column("bucket")[:1], "words": [own["words"]], "n": [own["n"]],
-                         "weights": [weight.astype(np.float32).tobytes()], "before": [pack(before, _WORD_BYTES)],
-                         "after": [pack(after, _WORD_BYTES)], "gains": [gain.astype(np.float32).tobytes()],
-                         "tokens": [int(n.sum())]})
-
-    schema = T.StructType([T.StructField("bucket", T.LongType())] + [
-        T.StructField(c, T.BinaryType()) for c in ("words", "n", "after", "share")])
-    arrow = to_arrow_schema(schema)
-    return counts.mapInArrow(send, schema).groupBy("bucket").applyInArrow(weigh, (
-        "bucket long, words binary, n binary, weights binary, before binary, after binary, gains binary, tokens long"))
+        n = _joined(table.column("n"), 5)[order].astype(np.int64)
+        log = np.frombuffer(b"".join(table.column("log").to_pylist()), np.float32)[order]
+        return pa.table({"part": table.column("part")[:1], "before": [pack(before[order], _WORD_BYTES)],
+                         "after": [pack(after[order], _WORD_BYTES)], "n": [pack(n, 5)], "log": [log.tobytes()],
+                         "tokens": [int(n.sum())], "counts": [_histogram(n)]})
+
+    rows = docs.select("text").mapInArrow(count, "part long, words binary, before binary, n binary")
+    known = parts.spread(words.select("bucket", "words", "n")).drop("bucket")
+    rated = rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
+        rate, "part long, before binary, after binary, n binary, log binary")
+    return rated.groupBy("part").applyInArrow(
+        gather, "part long, before binary, after binary, n binary, log binary, tokens long, counts array<long>")
+
+
+def back_off_weights(pairs: DataFrame, words: DataFrame, worth: np.ndarray, parts: Parts) -> DataFrame:
+    """Per bucket its words with their counts and the logarithms of their back-off weights."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for before, n, log in zip(*[batch.column(i).to_pylist() for i in range(3)]):
+                word, which = np.unique(unpack(before, _WORD_BYTES), return_inverse=True)
+                order, used, spans = _grouped(parts.bucket(word), parts.buckets, word)
+                seen = np.bincount(which, _worth(unpack(n, 5).astype(np.int64), worth))[order]
+                lower = np.bincount(which, np.exp(np.frombuffer(log, np.float32).astype(np.float64)))[order]
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": used, "words": [pack(word[order[x]], _WORD_BYTES) for x in spans],
+                    "seen": [seen[x].tobytes() for x in spans], "lower": [lower[x].tobytes() for x in spans]})
+
+    def weigh(sums: pa.Table, own: pa.Table) -> pa.Table:
+        words, n = _joined(own.column("words"), _WORD_BYTES), _joined(own.column("n"), 5).astype(np.int64)
+        place = np.searchsorted(words, _joined(sums.column("words"), _WORD_BYTES))
+        seen, lower = (np.bincount(place, np.frombuffer(b"".join(sums.column(c).to_pylist())), len(words))
+                       for c in ("seen", "lower"))
+        weight = np.log((1 - seen / n) / np.maximum(1 - lower, 1e-12))
+        return pa.table({"bucket": own.column("bucket")[:1], "words": own.column("words"), "word_n": own.column("n"),
+                         "weights": [weight.astype(np.float32).tobytes()]})
+
+    sums = pairs.select("before", "n", "log").mapInArrow(add, "bucket long, words binary, seen binary, lower binary")
+    return sums.groupBy("bucket").cogroup(words.select("bucket", "words", "n").groupBy("bucket")).applyInArrow(
+        weigh, "bucket long, words binary, word_n binary, weights binary")
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,18 +281,16 @@ def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, known[place] == wanted if len(known) else np.zeros(len(wanted), bool)
 
 
-def _adder(totals: Totals, id_type: T.DataType) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Sums the share of one bucket's tokens in each text's scores."""
+def _adder(totals: Totals, worth: np.ndarray, id_type: T.DataType) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Sums the share of one part's tokens in each text's scores."""
     def add(tokens: pa.Table, model: pa.Table) -> pa.Table:
         out = []
-        if len(model):
-            row = model.to_pylist()[0]
-            words, n = unpack(row["words"], _WORD_BYTES), unpack(row["n"], 5).astype(np.int64)
-            weights, gains = (np.frombuffer(row[c], np.float32).astype(np.float64) for c in ("weights", "gains"))
-            before, after = unpack(row["before"], _WORD_BYTES), unpack(row["after"], _WORD_BYTES)
-            pairs = np.searchsorted(words, before).astype(np.uint64) << np.uint64(40) | after
-        else:
-            words, n, pairs = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        words, before, after = (_joined(model.column(c).drop_null(), _WORD_BYTES) for c in ("words", "before", "after"))
+        n, pair_n = (_joined(model.column(c).drop_null(), 5).astype(np.int64) for c in ("word_n", "n"))
+        weights, log = (np.frombuffer(b"".join(model.column(c).drop_null().to_pylist()), np.float32).astype(np.float64)
+                        for c in ("weights", "log"))
+        place = np.searchsorted(words, before)
+        pairs, gains = place.astype(np.uint64) << np.uint64(40) | after, np.log(_worth(pair_n, worth) / n[place]) - log
         for r in tokens.to_pylist():
             if r["texts"] is None:
                 out.append(r | {"score": None, "base": None, "known": None})
@@ -256,10 +322,13 @@ def _sums_schema(id_type: T.DataType) -> T.StructType:
         T.StructField("doc_ids", T.ArrayType(id_type)), T.StructField("sizes", T.ArrayType(T.LongType()))])
 
 
-def _tokens(docs: DataFrame, buckets: int) -> DataFrame:
-    """Per slice of texts: one row with its documents, and one per bucket with its tokens."""
+def _tokens(docs: DataFrame, parts: Parts, tasks: np.ndarray) -> DataFrame:
+    """Per slice of texts: one row with its documents, and one per part with its tokens.
+
+    `tasks` says over how many tasks the tokens of each part are spread, slice by slice.
+    """
     schema = T.StructType([
-        T.StructField("slice", T.LongType()), T.StructField("bucket", T.LongType()),
+        T.StructField("slice", T.LongType()), T.StructField("part", T.LongType()), T.StructField("task", T.LongType()),
         *[T.StructField(c, T.BinaryType()) for c in ("texts", "words", "after")],
         *_sums_schema(docs.schema["doc_id"].dataType)[-2:]])
     arrow = to_arrow_schema(schema)
@@ -269,14 +338,14 @@ def _tokens(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for part, data, bounds in text_slices(batch):
                 text, word, after = _ring(data, bounds)
-                order, used, ends = _by_bucket(word, buckets)
-                text, word, after = text[order], word[order], after[order]
-                parts, none = [slice(ends[b], ends[b + 1]) for b in used], [None] * len(used)
+                order, used, spans = _grouped(parts.of(word, after), len(tasks), word, after)
+                text, word, after, none = text[order], word[order], after[order], [None] * len(used)
                 yield pa.RecordBatch.from_pydict({
-                    "slice": [slice_no] * (len(used) + 1), "bucket": [-1 - slice_no, *used],
-                    "texts": [None, *[pack(text[p], 2) for p in parts]],
-                    "words": [None, *[pack(word[p], _WORD_BYTES) for p in parts]],
-                    "after": [None, *[pack(after[p], _WORD_BYTES) for p in parts]],
+                    "slice": [slice_no] * (len(used) + 1), "part": [-1 - slice_no, *used],
+                    "task": [0, *(slice_no % tasks[used])],
+                    "texts": [None, *[pack(text[x], 2) for x in spans]],
+                    "words": [None, *[pack(word[x], _WORD_BYTES) for x in spans]],
+                    "after": [None, *[pack(after[x], _WORD_BYTES) for x in spans]],
                     "doc_ids": [part.column(0).to_pylist(), *none],
                     "sizes": [np.bincount(text, minlength=len(part)), *none]}, schema=arrow)
                 slice_no += 1
@@ -291,21 +360,25 @@ def score_texts(docs: DataFrame, training: DataFrame, buckets: int | None = None
     train_tokens, base_score and score, both as logarithms to base 10. `base_score` takes each token's
     smoothed share of the training tokens, `score` the back-off model. A null or empty text is one
     token, its end. Repeated rows are scored each. Without training texts every token is unknown and has
-    probability 1 in the model. `buckets` is the number of parts of the model's tables; the session's
-    shuffle partitions by default.
+    probability 1 in the model. `buckets` is the number of parts of the model's tables, before large ones
+    are split; the session's shuffle partitions by default.
     """
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = stored(pair_counts(training, buckets), "pair-counts")
-    totals = corpus_totals(counts)
-    model = stored(back_off_table(counts, totals, buckets), "back-off")
-    split = F.greatest(F.ceil(F.col("tokens") / TASK_TOKENS), F.lit(1))
-    parts = model.select(F.col("bucket").alias("of_bucket"), split.alias("parts"))  # a row per bucket
-    tokens = _tokens(docs, buckets).join(F.broadcast(parts), F.col("bucket") == F.col("of_bucket"), "left")
-    tokens = tokens.withColumn("part", F.coalesce(F.pmod("slice", "parts"), F.lit(0))).drop("of_bucket", "parts")
-    model = model.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), split - 1)))
+    words = stored(word_counts(training, buckets), "word-counts")
+    totals, parts = corpus_totals(words), dealt_parts(words, buckets)
+    pairs = stored(pair_counts(training, words, totals, parts), "pair-counts")
+    worth = discounts(_sums(pairs)[1])
+    weights = stored(back_off_weights(pairs, words, worth, parts), "back-off")
+    tasks = np.ones(parts.first[-1], np.int64)
+    for part, tokens in pairs.select("part", "tokens").collect():  # a number per part
+        tasks[part] = 1 + tokens // TASK_TOKENS
+    tokens = _tokens(docs, parts, tasks)
+    spread = F.element_at(F.array(*[F.lit(int(x)) for x in tasks]), F.col("part").cast("int") + 1)
+    model = parts.spread(weights).drop("bucket").join(pairs.drop("tokens", "counts"), "part", "left").withColumn(
+        "task", F.explode(F.sequence(F.lit(0).cast("long"), spread.cast("long") - 1)))
     id_type = docs.schema["doc_id"].dataType
-    sums = tokens.groupBy("bucket", "part").cogroup(model.groupBy("bucket", "part")).applyInArrow(
-        _adder(totals, id_type), _sums_schema(id_type))
+    sums = tokens.groupBy("part", "task").cogroup(model.groupBy("part", "task")).applyInArrow(
+        _adder(totals, worth, id_type), _sums_schema(id_type))
 
     def gather(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
