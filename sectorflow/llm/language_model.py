@@ -353,6 +353,25 @@ def _tokens(docs: DataFrame, parts: Parts, tasks: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+@dataclass
+class Model:
+    """`words` has each bucket's words with their weights, `pairs` each part's pairs; both are stored."""
+
+    totals: Totals
+    pair_worth: np.ndarray
+    parts: Parts
+    words: DataFrame
+    pairs: DataFrame
+
+
+def learn(training: DataFrame, buckets: int) -> Model:
+    words = stored(word_counts(training, buckets), "word-counts")
+    totals, parts = corpus_totals(words), dealt_parts(words, buckets)
+    pairs = stored(pair_counts(training, words, totals, parts), "pair-counts")
+    worth = discounts(_sums(pairs)[1])
+    return Model(totals, worth, parts, stored(back_off_weights(pairs, words, worth, parts), "back-off"), pairs)
+
+
 def score_texts(docs: DataFrame, training: DataFrame, buckets: int | None = None) -> DataFrame:
     """Score every document with a model learned from the texts of `training`.
 
@@ -364,21 +383,18 @@ def score_texts(docs: DataFrame, training: DataFrame, buckets: int | None = None
     are split; the session's shuffle partitions by default.
     """
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = stored(word_counts(training, buckets), "word-counts")
-    totals, parts = corpus_totals(words), dealt_parts(words, buckets)
-    pairs = stored(pair_counts(training, words, totals, parts), "pair-counts")
-    worth = discounts(_sums(pairs)[1])
-    weights = stored(back_off_weights(pairs, words, worth, parts), "back-off")
+    model = learn(training, buckets)
+    totals, parts, pairs = model.totals, model.parts, model.pairs
     tasks = np.ones(parts.first[-1], np.int64)
     for part, tokens in pairs.select("part", "tokens").collect():  # a number per part
         tasks[part] = 1 + tokens // TASK_TOKENS
     tokens = _tokens(docs, parts, tasks)
     spread = F.element_at(F.array(*[F.lit(int(x)) for x in tasks]), F.col("part").cast("int") + 1)
-    model = parts.spread(weights).drop("bucket").join(pairs.drop("tokens", "counts"), "part", "left").withColumn(
+    known = parts.spread(model.words).drop("bucket").join(pairs.drop("tokens", "counts"), "part", "left").withColumn(
         "task", F.explode(F.sequence(F.lit(0).cast("long"), spread.cast("long") - 1)))
     id_type = docs.schema["doc_id"].dataType
-    sums = tokens.groupBy("part", "task").cogroup(model.groupBy("part", "task")).applyInArrow(
-        _adder(totals, worth, id_type), _sums_schema(id_type))
+    sums = tokens.groupBy("part", "task").cogroup(known.groupBy("part", "task")).applyInArrow(
+        _adder(totals, model.pair_worth, id_type), _sums_schema(id_type))
 
     def gather(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()

@@ -2,7 +2,8 @@
 
 All of it runs as DataFrame expressions. Measures are taken once per text and stored; every group of
 language and source gets a quantile sketch per measure. Groups too small to judge alone use the merged
-sketch of their language, or of all texts. A text fails when it lies far outside its group's range.
+sketch of their language, or of all texts, and so do groups in which hardly any text differs from the
+others. A text fails when it lies far outside its group's range.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ WINDOW_WORDS = 8
 GROUP_ROWS = 200
 #: Values a sketch keeps per level; ranks are off by about 1 part in this.
 SKETCH_SIZE = 1000
-#: How far from the median a text may lie: times the spread between the median and the outer tenth,
-#: and at least this share of the group's range between its outer hundredths. The range matters where
-#: nine texts in ten are equal, as most have no symbols or repeated lines.
+#: How far from the median a text may lie, in times the spread between the median and the outer tenth.
 SPREADS = 4.0
+#: Share of a group that one limit rejects, at most. Where so few texts differ from the median that even
+#: this share has no spread, the wider group's texts decide.
+MOST_REJECTED = 0.02
+#: Where no group has such a spread, the share of the way from the median to the furthest text that is allowed.
 RANGE_SHARE = 0.1
 
 
@@ -99,16 +102,19 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     by_lang = groups.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("n_all"), *merged)
     everything = groups.agg(*merged).select(*[F.col(f"{c}_all").alias(f"{c}_any") for c in shares])
     joined = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(everything))
+    quantiles = F.array(*[F.lit(q) for q in (MOST_REJECTED, 0.1, 0.5, 0.9, 1 - MOST_REJECTED, 0.0, 1.0)])
     limits = []
     for c in shares:
-        sketch = F.when(F.col("n") >= GROUP_ROWS, F.col(c)).when(
-            F.col("n_all") >= GROUP_ROWS, F.col(f"{c}_all")).otherwise(F.col(f"{c}_any"))
-        cuts = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(q) for q in (0.01, 0.1, 0.5, 0.9, 0.99)]))
-        low, middle, high = cuts[1], cuts[2], cuts[3]
-        margin = (cuts[4] - cuts[0]) * RANGE_SHARE
-        limits.append(F.struct(
-            (middle - F.greatest((middle - low) * SPREADS, margin)).alias("least"),
-            (middle + F.greatest((high - middle) * SPREADS, margin)).alias("most")).alias(c))
+        least, most = [], []
+        for sketch, enough in ((F.col(c), F.col("n") >= GROUP_ROWS), (F.col(f"{c}_all"), F.col("n_all") >= GROUP_ROWS),
+                               (F.col(f"{c}_any"), F.lit(True))):
+            cuts = F.kll_sketch_get_quantile_double(sketch, quantiles)
+            middle = cuts[2]
+            least.append(F.when(enough & (cuts[0] < middle), F.least(middle - (middle - cuts[1]) * SPREADS, cuts[0])))
+            most.append(F.when(enough & (cuts[4] > middle), F.greatest(middle + (cuts[3] - middle) * SPREADS, cuts[4])))
+        limits.append(F.struct(  # the last cuts are those of all texts
+            F.coalesce(*least, middle - (middle - cuts[5]) * RANGE_SHARE).alias("least"),
+            F.coalesce(*most, middle + (cuts[6] - middle) * RANGE_SHARE).alias("most")).alias(c))
     return joined.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *limits)
 
 

@@ -75,26 +75,30 @@ def test_repeated_passages_go_everywhere(spark):
     assert len(found[3].kept) == 399 and not found[4].kept and not found[5].kept
 
 
-def test_model_is_normalised(spark, odd):
+@pytest.mark.parametrize("task_tokens", [4 << 20, 100])
+def test_model_is_normalised(spark, odd, monkeypatch, task_tokens):
+    """After each word, the chances of all words and of one unknown word add up to 1, however pairs are split."""
+    monkeypatch.setattr(language_model, "TASK_TOKENS", task_tokens)
     rows = [(i, " ".join(words(i, 50)[:40] + ["a", "b", "a", "b"])) for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    counts = language_model.pair_counts(docs, 3)
-    totals = language_model.corpus_totals(counts)
-    model = language_model.back_off_table(counts, totals, 3).collect()
-    log = {}
-    for r in model:
-        n = language_model.unpack(bytes(r.n), 5).astype(np.int64)
-        log |= dict(zip(language_model.unpack(bytes(r.words), 5).tolist(), totals.word_log(n)))
-    assert abs(np.exp(list(log.values())).sum() + totals.unknown - 1) < 1e-9
-    for r in model:
-        own = language_model.unpack(bytes(r.words), 5)
-        before, after = (language_model.unpack(bytes(x), 5) for x in (r.before, r.after))
-        gains, weights = np.frombuffer(r.gains, np.float32), np.frombuffer(r.weights, np.float32)
-        for w, weight in zip(own, weights):
-            p = {a: np.exp(log[a] + g) for b, a, g in zip(before.tolist(), after.tolist(), gains) if b == w}
-            rest = 1 - sum(np.exp(log[a]) for a in p)
-            assert abs(sum(p.values()) + np.exp(weight) * rest - 1) < 1e-4
-    assert language_model.score_texts(odd, docs).count() == 7
+    model = language_model.learn(docs, 3)
+    assert model.parts.first[-1] == (3 if task_tokens > 100 else sum(1 + r.tokens // 100 for r in language_model.word_counts(docs, 3).collect()))
+    log, weight, count, pairs = {}, {}, {}, {}
+    for r in model.words.collect():
+        own, n = language_model.unpack(bytes(r.words), 5).tolist(), language_model.unpack(bytes(r.word_n), 5).astype(np.int64)
+        log |= dict(zip(own, model.totals.word_log(n)))
+        count |= dict(zip(own, n))
+        weight |= dict(zip(own, np.frombuffer(r.weights, np.float32)))
+    assert abs(np.exp(list(log.values())).sum() + model.totals.unknown - 1) < 1e-9
+    for r in model.pairs.collect():
+        before, after = (language_model.unpack(bytes(x), 5).tolist() for x in (r.before, r.after))
+        worth = language_model._worth(language_model.unpack(bytes(r.n), 5).astype(np.int64), model.pair_worth)
+        for b, a, x in zip(before, after, worth):
+            pairs.setdefault(b, {})[a] = x / count[b]
+    for w, followers in pairs.items():
+        rest = 1 - sum(np.exp(log[a]) for a in followers)
+        assert abs(sum(followers.values()) + np.exp(weight[w]) * rest - 1) < 1e-4
+    assert sorted(pairs) == sorted(log) and language_model.score_texts(odd, docs).count() == 7
 
 
 def test_pairs_seen_once_count(spark):
@@ -156,6 +160,16 @@ def test_quality_rejects_outliers_of_a_uniform_group(spark):
     assert {(r.doc_id, r.base_failed) for r in judged} == {(901, False), (902, False)}
 
 
+def test_one_repeated_line_is_no_outlier(spark):
+    def text(i: int, repeated: int) -> str:
+        lines = [" ".join(words(i * 200 + k, 6)) for k in range(100)]
+        return "\n".join(lines[:repeated] + lines)
+
+    rows = [(i, text(i, 50 if i == 7 else 1 if i % 40 == 0 else 0), "en", "a", 0) for i in range(1, 301)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, DOCS)).where("not kept").collect()
+    assert 7 in {r.doc_id for r in judged} and not [r for r in judged if r.n_dup_lines == 1]
+
+
 def test_random_strings_are_secrets(spark, odd):
     # the strings are made up for this test
     text = "é password = hunter22 and q7Zk2PpX9vLw4TnB8sYd3RfG6hJm1CcE but not zzzzzzzzzzzzzzzzzzzzzzzzzzzzz1"
