@@ -7,10 +7,10 @@ before exactly one other, and the end before the first.
 
 Words are dealt to buckets. The pairs of a bucket's words are dealt on to parts by their other word, as
 many as keep a part to a few million tokens, so that a word which begins or ends a large share of all pairs
-spreads over many tasks. Pairs travel as packed arrays per slice of texts: first to their second word, whose
-own probability they take along, then to their first, where they are stored. Tokens go the same way to be
-scored: each adds the logarithm of its own probability and either the gain of the pair that it begins or its
-back-off weight; a text's score is the sum.
+spreads over many tasks. Pairs travel as packed arrays per slice of texts to their second word, whose own
+probability they take along, and are stored. Then they meet the tokens to be scored at their first word: each
+token adds the logarithm of its own probability and either the gain of the pair that it begins or its back-off
+weight; a text's score is the sum.
 
 Words are known by 40 bits of a hash. Of a hundred million different words, about one in ten thousand shares
 its bits with another and is counted with it.
@@ -200,7 +200,10 @@ def corpus_totals(words: DataFrame) -> Totals:
 
 
 def pair_counts(docs: DataFrame, words: DataFrame, totals: Totals, parts: Parts) -> DataFrame:
-    """Per part its pairs in order with their counts and the log probability of their second word."""
+    """Pairs with their counts and the log probability of their second word, packed by part of their first.
+
+    Each pair occurs once; a part has a row from every part that its pairs' second words lie in.
+    """
     size = int(parts.first[-1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,23 +233,14 @@ def pair_counts(docs: DataFrame, words: DataFrame, totals: Totals, parts: Parts)
             "part": pa.array(used, pa.int64()), "before": pa.array([pack(before[order[x]], _WORD_BYTES) for x in spans], pa.binary()),
             "after": pa.array([pack(word[order[x]], _WORD_BYTES) for x in spans], pa.binary()),
             "n": pa.array([pack(n[order[x]], 5) for x in spans], pa.binary()),
-            "log": pa.array([log[order[x]].tobytes() for x in spans], pa.binary())})
-
-    def gather(table: pa.Table) -> pa.Table:
-        before, after = (_joined(table.column(c), _WORD_BYTES) for c in ("before", "after"))
-        order = np.lexsort((after, before))
-        n = _joined(table.column("n"), 5)[order].astype(np.int64)
-        log = np.frombuffer(b"".join(table.column("log").to_pylist()), np.float32)[order]
-        return pa.table({"part": table.column("part")[:1], "before": [pack(before[order], _WORD_BYTES)],
-                         "after": [pack(after[order], _WORD_BYTES)], "n": [pack(n, 5)], "log": [log.tobytes()],
-                         "tokens": [int(n.sum())], "counts": [_histogram(n)]})
+            "log": pa.array([log[order[x]].tobytes() for x in spans], pa.binary()),
+            "tokens": pa.array([int(n[order[x]].sum()) for x in spans], pa.int64()),
+            "counts": pa.array([_histogram(n[order[x]].astype(np.int64)) for x in spans], pa.list_(pa.int64()))})
 
     rows = docs.select("text").mapInArrow(count, "part long, words binary, before binary, n binary")
     known = parts.spread(words.select("bucket", "words", "n")).drop("bucket")
-    rated = rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        rate, "part long, before binary, after binary, n binary, log binary")
-    return rated.groupBy("part").applyInArrow(
-        gather, "part long, before binary, after binary, n binary, log binary, tokens long, counts array<long>")
+    return rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
+        rate, "part long, before binary, after binary, n binary, log binary, tokens long, counts array<long>")
 
 
 def back_off_weights(pairs: DataFrame, words: DataFrame, worth: np.ndarray, parts: Parts) -> DataFrame:
@@ -281,6 +275,10 @@ def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, known[place] == wanted if len(known) else np.zeros(len(wanted), bool)
 
 
+def _pair_keys(place: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return place.astype(np.uint64) << np.uint64(8 * _WORD_BYTES) | after
+
+
 def _adder(totals: Totals, worth: np.ndarray, id_type: T.DataType) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Sums the share of one part's tokens in each text's scores."""
     def add(tokens: pa.Table, model: pa.Table) -> pa.Table:
@@ -290,7 +288,9 @@ def _adder(totals: Totals, worth: np.ndarray, id_type: T.DataType) -> Callable[[
         weights, log = (np.frombuffer(b"".join(model.column(c).drop_null().to_pylist()), np.float32).astype(np.float64)
                         for c in ("weights", "log"))
         place = np.searchsorted(words, before)
-        pairs, gains = place.astype(np.uint64) << np.uint64(40) | after, np.log(_worth(pair_n, worth) / n[place]) - log
+        pairs, gains = _pair_keys(place, after), np.log(_worth(pair_n, worth) / n[place]) - log
+        order = np.argsort(pairs)
+        pairs, gains = pairs[order], gains[order]
         for r in tokens.to_pylist():
             if r["texts"] is None:
                 out.append(r | {"score": None, "base": None, "known": None})
@@ -300,7 +300,7 @@ def _adder(totals: Totals, worth: np.ndarray, id_type: T.DataType) -> Callable[[
             count = np.where(known, n[place] if len(n) else 0, 0)
             score = totals.word_log(count)
             if len(n):
-                pair, paired = _find(pairs, place.astype(np.uint64) << np.uint64(40) | unpack(r["after"], _WORD_BYTES))
+                pair, paired = _find(pairs, _pair_keys(place, unpack(r["after"], _WORD_BYTES)))
                 own = np.where(known, weights[place], 0)
                 score += np.where(known & paired, gains[pair] if len(gains) else 0, own)
             base = np.log((count + 0.5) / (totals.tokens + 0.5 * (totals.kinds + 1)))
@@ -355,7 +355,7 @@ def _tokens(docs: DataFrame, parts: Parts, tasks: np.ndarray) -> DataFrame:
 
 @dataclass
 class Model:
-    """`words` has each bucket's words with their weights, `pairs` each part's pairs; both are stored."""
+    """`words` has each bucket's words with their weights, `pairs` the pairs by part; both are stored."""
 
     totals: Totals
     pair_worth: np.ndarray
@@ -386,11 +386,12 @@ def score_texts(docs: DataFrame, training: DataFrame, buckets: int | None = None
     model = learn(training, buckets)
     totals, parts, pairs = model.totals, model.parts, model.pairs
     tasks = np.ones(parts.first[-1], np.int64)
-    for part, tokens in pairs.select("part", "tokens").collect():  # a number per part
+    for part, tokens in pairs.groupBy("part").agg(F.sum("tokens")).collect():  # a number per part
         tasks[part] = 1 + tokens // TASK_TOKENS
     tokens = _tokens(docs, parts, tasks)
     spread = F.element_at(F.array(*[F.lit(int(x)) for x in tasks]), F.col("part").cast("int") + 1)
-    known = parts.spread(model.words).drop("bucket").join(pairs.drop("tokens", "counts"), "part", "left").withColumn(
+    known = parts.spread(model.words).drop("bucket").unionByName(
+        pairs.drop("tokens", "counts"), allowMissingColumns=True).withColumn(
         "task", F.explode(F.sequence(F.lit(0).cast("long"), spread.cast("long") - 1)))
     id_type = docs.schema["doc_id"].dataType
     sums = tokens.groupBy("part", "task").cogroup(known.groupBy("part", "task")).applyInArrow(
