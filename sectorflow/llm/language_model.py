@@ -8,7 +8,7 @@ before exactly one other, and the end before the first.
 Words are dealt to buckets. The pairs of a bucket's words are dealt on to parts by their other word, as
 many as keep a part to a few million tokens, so that a word which begins or ends a large share of all pairs
 spreads over many tasks. Pairs travel as packed arrays per slice of texts to their second word, whose own
-probability they take along, and are stored. Then they meet the tokens to be scored at their first word: each
+count they take along, and are stored. Then they meet the tokens to be scored at their first word: each
 token adds the logarithm of its own probability and either the gain of the pair that it begins or its back-off
 weight; a text's score is the sum.
 
@@ -199,8 +199,8 @@ def corpus_totals(words: DataFrame) -> Totals:
     return Totals(int(tokens), int(kinds), worth, lost / tokens if tokens else 1.0)
 
 
-def pair_counts(docs: DataFrame, words: DataFrame, totals: Totals, parts: Parts) -> DataFrame:
-    """Pairs with their counts and the log probability of their second word, packed by part of their first.
+def pair_counts(docs: DataFrame, words: DataFrame, parts: Parts) -> DataFrame:
+    """Pairs with their counts and those of their second word, packed by part of their first.
 
     Each pair occurs once; a part has a row from every part that its pairs' second words lie in.
     """
@@ -227,31 +227,31 @@ def pair_counts(docs: DataFrame, words: DataFrame, totals: Totals, parts: Parts)
         n = np.add.reduceat(_joined(pairs.column("n"), 4)[order], new) if len(new) else new
         word, before = word[new], before[new]
         own, count = _joined(known.column("words"), _WORD_BYTES), _joined(known.column("n"), 5).astype(np.int64)
-        log = totals.word_log(count[np.searchsorted(own, word)]).astype(np.float32)
+        after_n = count[np.searchsorted(own, word)]
         order, used, spans = _grouped(parts.of(before, word), size, before, word)
         return pa.table({
             "part": pa.array(used, pa.int64()), "before": pa.array([pack(before[order[x]], _WORD_BYTES) for x in spans], pa.binary()),
             "after": pa.array([pack(word[order[x]], _WORD_BYTES) for x in spans], pa.binary()),
             "n": pa.array([pack(n[order[x]], 5) for x in spans], pa.binary()),
-            "log": pa.array([log[order[x]].tobytes() for x in spans], pa.binary()),
+            "after_n": pa.array([pack(after_n[order[x]], 5) for x in spans], pa.binary()),
             "tokens": pa.array([int(n[order[x]].sum()) for x in spans], pa.int64()),
             "counts": pa.array([_histogram(n[order[x]].astype(np.int64)) for x in spans], pa.list_(pa.int64()))})
 
     rows = docs.select("text").mapInArrow(count, "part long, words binary, before binary, n binary")
     known = parts.spread(words.select("bucket", "words", "n")).drop("bucket")
     return rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        rate, "part long, before binary, after binary, n binary, log binary, tokens long, counts array<long>")
+        rate, "part long, before binary, after binary, n binary, after_n binary, tokens long, counts array<long>")
 
 
-def back_off_weights(pairs: DataFrame, words: DataFrame, worth: np.ndarray, parts: Parts) -> DataFrame:
+def back_off_weights(pairs: DataFrame, words: DataFrame, totals: Totals, worth: np.ndarray, parts: Parts) -> DataFrame:
     """Per bucket its words with their counts and the logarithms of their back-off weights."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for before, n, log in zip(*[batch.column(i).to_pylist() for i in range(3)]):
+            for before, n, after_n in zip(*[batch.column(i).to_pylist() for i in range(3)]):
                 word, which = np.unique(unpack(before, _WORD_BYTES), return_inverse=True)
                 order, used, spans = _grouped(parts.bucket(word), parts.buckets, word)
                 seen = np.bincount(which, _worth(unpack(n, 5).astype(np.int64), worth))[order]
-                lower = np.bincount(which, np.exp(np.frombuffer(log, np.float32).astype(np.float64)))[order]
+                lower = np.bincount(which, np.exp(totals.word_log(unpack(after_n, 5).astype(np.int64))))[order]
                 yield pa.RecordBatch.from_pydict({
                     "bucket": used, "words": [pack(word[order[x]], _WORD_BYTES) for x in spans],
                     "seen": [seen[x].tobytes() for x in spans], "lower": [lower[x].tobytes() for x in spans]})
@@ -265,7 +265,7 @@ def back_off_weights(pairs: DataFrame, words: DataFrame, worth: np.ndarray, part
         return pa.table({"bucket": own.column("bucket")[:1], "words": own.column("words"), "word_n": own.column("n"),
                          "weights": [weight.astype(np.float32).tobytes()]})
 
-    sums = pairs.select("before", "n", "log").mapInArrow(add, "bucket long, words binary, seen binary, lower binary")
+    sums = pairs.select("before", "n", "after_n").mapInArrow(add, "bucket long, words binary, seen binary, lower binary")
     return sums.groupBy("bucket").cogroup(words.select("bucket", "words", "n").groupBy("bucket")).applyInArrow(
         weigh, "bucket long, words binary, word_n binary, weights binary")
 
@@ -284,11 +284,10 @@ def _adder(totals: Totals, worth: np.ndarray, id_type: T.DataType) -> Callable[[
     def add(tokens: pa.Table, model: pa.Table) -> pa.Table:
         out = []
         words, before, after = (_joined(model.column(c).drop_null(), _WORD_BYTES) for c in ("words", "before", "after"))
-        n, pair_n = (_joined(model.column(c).drop_null(), 5).astype(np.int64) for c in ("word_n", "n"))
-        weights, log = (np.frombuffer(b"".join(model.column(c).drop_null().to_pylist()), np.float32).astype(np.float64)
-                        for c in ("weights", "log"))
+        n, pair_n, after_n = (_joined(model.column(c).drop_null(), 5).astype(np.int64) for c in ("word_n", "n", "after_n"))
+        weights = np.frombuffer(b"".join(model.column("weights").drop_null().to_pylist()), np.float32).astype(np.float64)
         place = np.searchsorted(words, before)
-        pairs, gains = _pair_keys(place, after), np.log(_worth(pair_n, worth) / n[place]) - log
+        pairs, gains = _pair_keys(place, after), np.log(_worth(pair_n, worth) / n[place]) - totals.word_log(after_n)
         order = np.argsort(pairs)
         pairs, gains = pairs[order], gains[order]
         for r in tokens.to_pylist():
@@ -367,9 +366,9 @@ class Model:
 def learn(training: DataFrame, buckets: int) -> Model:
     words = stored(word_counts(training, buckets), "word-counts")
     totals, parts = corpus_totals(words), dealt_parts(words, buckets)
-    pairs = stored(pair_counts(training, words, totals, parts), "pair-counts")
+    pairs = stored(pair_counts(training, words, parts), "pair-counts")
     worth = discounts(_sums(pairs)[1])
-    return Model(totals, worth, parts, stored(back_off_weights(pairs, words, worth, parts), "back-off"), pairs)
+    return Model(totals, worth, parts, stored(back_off_weights(pairs, words, totals, worth, parts), "back-off"), pairs)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, buckets: int | None = None) -> DataFrame:
