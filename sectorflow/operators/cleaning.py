@@ -70,7 +70,8 @@ def kept_trade_lines(extract: DataFrame, code_width: int = 8) -> DataFrame:
 def reject_reason() -> Column:
     """Why a raw trade line cannot enter the cleaned table; null for a line that can.
 
-    The first reason in this order counts.  A null year is none.
+    The first reason in this order counts.  A null year is none; one of more
+    digits than a whole number holds is a bad one.
     """
     amount = strip_all("value_sr", ",")
     return (
@@ -79,7 +80,7 @@ def reject_reason() -> Column:
         .when(F.col("country_desc_en").isNull(), "no partner")
         .when(F.col("trd_desc_en").isNull(), "no flow")
         .when(F.col("trd_desc_en") == RE_EXPORTS, "re-export")
-        .when(~F.col("trd_yr").rlike(r"\A[0-9]+\z"), "bad year")
+        .when(~F.col("trd_yr").rlike(r"\A[0-9]{1,18}\z"), "bad year")
         .when(~amount.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), "bad value")
     )
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.operators.dimensions import lookup_side, within_rows
@@ -88,8 +88,8 @@ def merge_trade_tariffs(trade: DataFrame, schedule: DataFrame, rate_col: str = "
 
 
 def merge_trade_tariffs_stack(trade: DataFrame, schedule: DataFrame,
-                              rate_col: str = "tariff", with_rank: bool = False,
-                              broadcast: bool | None = None) -> DataFrame:
+                              rate_col: str = "tariff", broadcast: bool | None = None
+                              ) -> DataFrame:
     """Attach rates literally: one output row per matching schedule row.
 
     A schedule row matches when it has the trade row's indicator and code and
@@ -97,31 +97,41 @@ def merge_trade_tariffs_stack(trade: DataFrame, schedule: DataFrame,
     rate.  A trade row with no match keeps one row with a null rate.  The
     matching rates of each key are gathered into a small array (bounded by
     the repeats of one schedule key) and exploded, so trade is scanned once.
-    With ``with_rank`` a column ``rate_rank`` is kept: 0 for WORLD rows, 1 for
-    own rows, null where nothing matched.
     """
     cols = _trade_columns(trade, [rate_col])
+    joined = _with_stack(trade, schedule, F.collect_list(F.struct("value")), broadcast)
+    empty = F.array().cast("array<struct<value:double>>")
+    matches = F.concat(F.coalesce("_world", empty), F.coalesce("_own", empty))
+    return joined.select(*cols, F.explode_outer(matches).alias("_m")).select(
+        *cols, F.col("_m.value").alias(rate_col))
+
+
+def stacked_rates(rows: DataFrame, schedule: DataFrame, rate_col: str = "tariff",
+                  broadcast: bool | None = None) -> DataFrame:
+    """What the literal attachment comes to per row: the first rate, and ``n_rates`` matches.
+
+    The first rate is the lowest of the WORLD rows, else of the partner's own
+    rows; null if none has one.  On Imports a missing value counts as 0.
+    """
+    cols = _trade_columns(rows, [rate_col])
+    value = F.when(F.col("indicator") == IMPORTS, F.coalesce("value", F.lit(0.0))).otherwise(F.col("value"))
+    found = F.struct(F.count(F.lit(1)).alias("n"), F.min(value).alias("rate"))
+    none = F.lit(0).cast("long")
+    return _with_stack(rows, schedule, found, broadcast).select(
+        *cols, F.coalesce(F.col("_world.rate"), F.col("_own.rate")).alias(rate_col),
+        (F.coalesce(F.col("_world.n"), none) + F.coalesce(F.col("_own.n"), none)).alias("n_rates"))
+
+
+def _with_stack(rows: DataFrame, schedule: DataFrame, summary: Column, broadcast: bool | None
+                ) -> DataFrame:
+    """Join the summary of all matching WORLD rows as ``_world``, and of the own rows as ``_own``."""
     if broadcast is None:
         (broadcast,) = within_rows([schedule])
-    entry = lambda rank: F.struct(F.lit(rank).alias("rank"), F.col("value").alias("rate"))
-    world = (
-        schedule.where(F.col("partner_name") == WORLD)
-        .groupBy("indicator", "product_code")
-        .agg(F.collect_list(entry(0)).alias("_world"))
-    )
-    own = (
-        schedule.where(F.col("partner_name") != WORLD)
-        .groupBy("indicator", "partner_name", "product_code")
-        .agg(F.collect_list(entry(1)).alias("_own"))
-    )
-    empty = F.array().cast("array<struct<rank:int,rate:double>>")
-    joined = trade.join(
-        lookup_side(own, broadcast), ["indicator", "partner_name", "product_code"], "left"
-    ).join(lookup_side(world, broadcast), ["indicator", "product_code"], "left")
-    matches = F.concat(F.coalesce("_world", empty), F.coalesce("_own", empty))
-    exploded = joined.select(*cols, F.explode_outer(matches).alias("_m"))
-    extra = [F.col("_m.rank").alias("rate_rank")] if with_rank else []
-    return exploded.select(*cols, F.col("_m.rate").alias(rate_col), *extra)
+    is_world, code = F.col("partner_name") == WORLD, ["indicator", "product_code"]
+    world = schedule.where(is_world).groupBy(*code).agg(summary.alias("_world"))
+    own = schedule.where(~is_world).groupBy(*code, "partner_name").agg(summary.alias("_own"))
+    return rows.join(lookup_side(own, broadcast), [*code, "partner_name"], "left").join(
+        lookup_side(world, broadcast), code, "left")
 
 
 def intermediate_flag(df: DataFrame, codes: DataFrame, code_col: str = "product_code",

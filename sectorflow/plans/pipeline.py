@@ -40,7 +40,7 @@ from sectorflow.operators.rollup import (
 )
 from sectorflow.operators.tariffs import (
     IMPORTS, WORLD, exempt_rate, intermediate_flag, merge_trade_tariffs,
-    merge_trade_tariffs_stack,
+    stacked_rates,
 )
 from sectorflow.sources.readers import flatten_sector_map, load_code_set
 
@@ -164,18 +164,18 @@ def product_rows_stack(trade: DataFrame, schedule: DataFrame, intermediates: Dat
     Every matching schedule row repeats the trade row and the exemption
     applies to each copy.  Per key, the value sums every copy and the rate
     is the first non-null one, WORLD rows ranking before own rows and the
-    lowest rate first within a rank; 0 if none.
+    lowest rate first within a rank; 0 if none.  Which rows match depends on
+    the key alone, so values are summed once and multiplied by the number of
+    matches; no trade row is ever repeated.
     """
-    stacked = merge_trade_tariffs_stack(trade, schedule, "tariff", with_rank=True,
-                                        broadcast=schedule_broadcast)
+    rows = trade.groupBy(*FLOW_KEYS, "product_code").agg(F.sum("value").alias("trade_value"))
+    rows = stacked_rates(rows, schedule, broadcast=schedule_broadcast)
     if exempt:
-        stacked = intermediate_flag(stacked, intermediates, broadcast=broadcast)
-    stacked = stacked.withColumn("tariff", exempt_rate("tariff", exempt))
-    first = F.min(F.when(F.col("tariff").isNotNull(),
-                         F.struct(F.col("rate_rank"), F.col("tariff"))))
-    return stacked.groupBy(*FLOW_KEYS, "product_code").agg(
-        F.sum("value").alias("trade_value"),
-        F.coalesce(first["tariff"], F.lit(0.0)).alias("tariff"),
+        rows = intermediate_flag(rows, intermediates, broadcast=broadcast)
+    return rows.select(
+        *FLOW_KEYS, "product_code",
+        (F.col("trade_value") * F.greatest("n_rates", F.lit(1))).alias("trade_value"),
+        F.coalesce(exempt_rate("tariff", exempt), F.lit(0.0)).alias("tariff"),
     )
 
 

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_made: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,19 +32,30 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def new_folder(parent: str, name: str) -> str:
+    """A new, unused folder path below ``parent``, remembered as made by this run."""
+    folder = f"{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return f"{parent.rstrip('/')}/{folder}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job, inside the shared folder."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return new_folder(shared_dir(spark), name)
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this run made by :func:`new_folder`; any other path is left alone."""
+    folder = path.rstrip("/").rsplit("/", 1)[-1]
+    if folder not in _made:
+        return False
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+    _made.discard(folder)
+    return True
 
 
 def table_dir(spark: SparkSession, name: str) -> str:
-    """The lasting location of a stored table, inside the shared folder."""
+    """The folder that holds the copies of a stored table, inside the shared folder."""
     return f"{shared_dir(spark)}/tables/{name}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base

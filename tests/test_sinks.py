@@ -7,7 +7,9 @@ quotes, ampersands, non-ASCII letters, surrounding spaces and nulls.
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from sectorflow.plans.pipeline import result_document
@@ -123,7 +125,8 @@ def test_stored_trade_is_replaced_by_the_next_delivery(spark):
     named = spark.table("stored_trade_test")
     assert named.schema["year"].dataType == schemas.TRADE["year"].dataType
     assert {tuple(r) for r in named.select(*trade.columns).collect()} == want
-    assert {tuple(r) for r in read_partitioned(spark, path, schemas.TRADE).collect()} == want
+    (copy,) = Path(path.removeprefix("file:")).iterdir()
+    assert {tuple(r) for r in read_partitioned(spark, str(copy), schemas.TRADE).collect()} == want
     bad = work_dir(spark, "bad-trade")
     trade.withColumn("value", F.col("value").cast("float")).write.parquet(bad)
     try:
@@ -132,3 +135,32 @@ def test_stored_trade_is_replaced_by_the_next_delivery(spark):
         assert "value is float" in str(err)
     else:
         raise AssertionError("a retyped column must be refused")
+
+
+def test_failed_delivery_leaves_the_stored_table(spark):
+    """Made-up raw lines: a good delivery, one with an amount that is none, and a good one again."""
+    from sectorflow.jobs.cleaning import store_trade
+    from sectorflow.operators.cleaning import clean_trade_extract
+
+    def lines(*amounts: str):
+        return spark.createDataFrame([("Imports", "2023", "A", f"1012{i}00", a) for i, a in enumerate(amounts)],
+                                     "trd_desc_en string, trd_yr string, country_desc_en string, commodtiy_code string, value_sr string")
+
+    def held() -> list[float]:
+        return sorted(r.value for r in spark.table("failed_delivery_test").collect())
+
+    path = work_dir(spark, "failed-delivery")
+    store_trade(spark, clean_trade_extract(lines("1", "2", "3")), path, "failed_delivery_test")
+    with pytest.raises(Exception, match="not an amount"):
+        store_trade(spark, clean_trade_extract(lines("5", "n/a")), path, "failed_delivery_test")
+    assert held() == [1.0, 2.0, 3.0] and len(list(Path(path.removeprefix("file:")).iterdir())) == 1
+    store_trade(spark, clean_trade_extract(lines("1,000")), path, "failed_delivery_test")
+    assert held() == [1000.0] and len(list(Path(path.removeprefix("file:")).iterdir())) == 1
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("failed_delivery_test_")]
+
+
+def test_only_folders_of_this_run_are_deleted(spark, tmp_path):
+    from sectorflow.session import discard
+
+    (tmp_path / "kept").mkdir()
+    assert not discard(spark, str(tmp_path / "kept")) and (tmp_path / "kept").exists()
