@@ -37,6 +37,29 @@ def link_weights(links: DataFrame) -> DataFrame:
     )
 
 
+def bridged_weights(links: DataFrame, codes: DataFrame, levels: Sequence[int] = (4, 2)) -> DataFrame:
+    """:func:`link_weights`, with borrowed shares for the ``codes(hs6)`` that have no link.
+
+    Such a code takes the link rows of all codes that share its first
+    characters, as many as the first of ``levels`` at which there are any;
+    without any it gets none.  ``borrowed`` tells the two kinds apart.
+    """
+    weights = link_weights(links).select("hs6", "cpc", "share", F.lit(False).alias("borrowed"))
+    missing = codes.select("hs6").distinct().join(links.select("hs6").distinct(), "hs6", "left_anti")
+    for length in levels:
+        heading = F.substring("hs6", 1, length)
+        lent = link_weights(links.select(heading.alias("hs6"), "cpc")).withColumnRenamed("hs6", "_heading")
+        found = missing.withColumn("_heading", heading).join(lent, "_heading")
+        weights = weights.unionByName(found.select("hs6", "cpc", "share", F.lit(True).alias("borrowed")))
+        missing = missing.join(lent.select("_heading").distinct(), heading == F.col("_heading"), "left_anti")
+    return weights
+
+
+def sector_shares(weights: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The share of each HS6 code's value that goes to each sector: ``hs6, sam, share``."""
+    return weights.join(lookup.select("cpc", "sam"), "cpc").groupBy("hs6", "sam").agg(F.sum("share").alias("share"))
+
+
 def map_hs6_to_cpc(rows: DataFrame, links: DataFrame, code_col: str = "product_code",
                    value_col: str = "trade_value", broadcast: bool | None = None) -> DataFrame:
     """Split each product-level row equally over the link rows of its code.

@@ -26,31 +26,22 @@ AGG_COUNTRY = "AGG_COUNTRY"
 
 
 def _rolled(df: DataFrame, keys: Sequence[str], rate_cols: Sequence[str],
-            value_col: str = "trade_value") -> DataFrame:
+            value_col: str = "trade_value", sum_cols: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.sum(value_col).alias("trade_value"),
         *[weighted_avg(r, value_col).alias(r) for r in rate_cols],
+        *[F.sum(c).alias(c) for c in sum_cols],
     )
 
 
-def aggregate_by_hs6(rows: DataFrame, rate_cols: Sequence[str] = ("tariff",),
-                     keys: Sequence[str] = FLOW_KEYS, value_col: str = "value") -> DataFrame:
-    """Sum trade per flow, year, partner and product, carrying its rate.
+def aggregate_by_cpc(split_rows: DataFrame, rate_cols: Sequence[str] = ("tariff",),
+                     keys: Sequence[str] = FLOW_KEYS, sum_cols: Sequence[str] = ()) -> DataFrame:
+    """Roll rows that carry a ``cpc`` up to CPC codes; rows without one drop out.
 
-    The rate of a product row depends only on its key, so every row of a
-    group carries the same rate: the group takes its non-null rate, else 0.
-    A null year is its own group.
+    ``sum_cols`` are further amounts to add up, here and at the levels above.
     """
-    return rows.groupBy(*keys, "product_code").agg(
-        F.sum(value_col).alias("trade_value"),
-        *[F.coalesce(F.min(r), F.lit(0.0)).alias(r) for r in rate_cols],
-    )
-
-
-def aggregate_by_cpc(split_rows: DataFrame, rate_cols: Sequence[str] = ("tariff",),
-                     keys: Sequence[str] = FLOW_KEYS) -> DataFrame:
-    """Roll rows that carry a ``cpc`` up to CPC codes; rows without one drop out."""
-    return _rolled(split_rows.where(F.col("cpc").isNotNull()), [*keys, "cpc"], rate_cols)
+    return _rolled(split_rows.where(F.col("cpc").isNotNull()), [*keys, "cpc"], rate_cols,
+                   sum_cols=sum_cols)
 
 
 def rollup_hs6_to_cpc(hs6_rows: DataFrame, weights: DataFrame,
@@ -83,7 +74,7 @@ def aggregate_by_sam(sector_rows: DataFrame, rate_cols: Sequence[str] = ("tariff
 def rollup_cpc_to_sam(cpc_rows: DataFrame, lookup: DataFrame,
                       rate_cols: Sequence[str] = ("tariff",),
                       keys: Sequence[str] = FLOW_KEYS,
-                      broadcast: bool | None = None) -> DataFrame:
+                      broadcast: bool | None = None, sum_cols: Sequence[str] = ()) -> DataFrame:
     """Tag CPC rows with their sector from ``lookup(cpc, sam[, map_id])`` and roll up.
 
     With a ``map_id`` column in the lookup, every mapping is rolled up in the
@@ -93,21 +84,22 @@ def rollup_cpc_to_sam(cpc_rows: DataFrame, lookup: DataFrame,
     cols = ["map_id", "cpc", "sam"] if by_map else ["cpc", "sam"]
     tagged = cpc_rows.join(lookup_side(lookup.select(*cols), broadcast), "cpc", "inner")
     out_keys = ["map_id", *keys] if by_map else list(keys)
-    return _rolled(tagged, [*out_keys, "sam"], rate_cols)
+    return _rolled(tagged, [*out_keys, "sam"], rate_cols, sum_cols=sum_cols)
 
 
 def aggregate_countries(sector_rows: DataFrame, label: str = AGG_COUNTRY,
                         rate_cols: Sequence[str] = ("tariff",),
-                        keys: Sequence[str] = ("indicator", "year")) -> DataFrame:
+                        keys: Sequence[str] = ("indicator", "year"),
+                        sum_cols: Sequence[str] = ()) -> DataFrame:
     """Merge per-partner sector rows into one row per flow, year and sector.
 
     ``partner_name`` becomes ``label`` (AGG_COUNTRY, or WORLD for all
     partners).  Each flow is weighted by its own values.
     """
     extra = [k for k in sector_rows.columns if k == "map_id"]
-    merged = _rolled(sector_rows, [*extra, *keys, "sam"], rate_cols)
+    merged = _rolled(sector_rows, [*extra, *keys, "sam"], rate_cols, sum_cols=sum_cols)
     return merged.select(
-        *extra, *keys, F.lit(label).alias("partner_name"), "sam", "trade_value", *rate_cols
+        *extra, *keys, F.lit(label).alias("partner_name"), "sam", "trade_value", *rate_cols, *sum_cols
     )
 
 

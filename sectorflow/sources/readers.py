@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from sectorflow.sources import schemas
 
 INTERMEDIATE = "Intermediate"
+# Stands for null while CSV is parsed; no text holds it, so that empty text is not taken for null.
+NO_VALUE = "\u0000"
 
 
 class SchemaMismatch(ValueError):
@@ -161,29 +163,36 @@ def read_code_lists(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
-                 multi_line: bool = False) -> DataFrame:
+                 multi_line: bool = False, malformed: str | None = None) -> DataFrame:
     """Read a raw CSV extract with a header, every column as text.
 
     Nothing is inferred: codes such as ``0101.30`` stay text, and no value is
     trimmed, so names keep their surrounding spaces.  Empty fields read as
-    null.  With ``columns`` given, the header must hold them and only they
-    are kept.  Large files are read by several tasks, unless ``multi_line``
-    says that fields may hold line breaks.
+    null, quoted empty ones as empty text.  With ``columns`` given, the header
+    must hold them and only they are kept.  Large files are read by several
+    tasks, unless ``multi_line`` says that fields may hold line breaks.
+
+    A record with more or fewer fields than the header fails the job.  With
+    ``malformed``, a column of that name holds the whole text of such a record
+    instead, and null for sound ones.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE" if malformed else "FAILFAST")
         .option("multiLine", multi_line)
         .option("escape", '"')
+        .option("nullValue", NO_VALUE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
-        .csv(path)
     )
-    if columns is None:
-        return df
-    missing = [c for c in columns if c not in df.columns]
+    df = reader.csv(path)
+    missing = [c for c in columns or [] if c not in df.columns]
     if missing:
         raise SchemaMismatch(f"{path}: missing column(s) {', '.join(missing)}")
-    return df.select(*[F.col(f"`{c}`") for c in columns])
+    if malformed:
+        fields = [T.StructField(c, T.StringType()) for c in (*df.columns, malformed)]
+        df = reader.option("columnNameOfCorruptRecord", malformed).schema(T.StructType(fields)).csv(path)
+    kept = [*(columns or df.columns), *([malformed] if malformed and columns else [])]
+    return df.select(*[F.col(f"`{c}`") for c in kept])

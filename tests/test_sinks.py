@@ -164,3 +164,15 @@ def test_only_folders_of_this_run_are_deleted(spark, tmp_path):
 
     (tmp_path / "kept").mkdir()
     assert not discard(spark, str(tmp_path / "kept")) and (tmp_path / "kept").exists()
+
+
+def test_malformed_records_keep_their_text(spark):
+    """Made-up records: one too short, one too long, and a sound one with a line break and empty text."""
+    folder = work_dir(spark, "malformed")
+    lines = ['a,b,c', '1,2', '"x\ny","",', '1,2,3,4']
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(folder)
+    df = read_raw_csv(spark, folder, multi_line=True, malformed="bad")
+    assert [tuple(r) for r in df.where("bad is null").collect()] == [("x\ny", "", None, None)]
+    assert sorted(r.bad.strip() for r in df.where("bad is not null").collect()) == ["1,2", "1,2,3,4"]
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_raw_csv(spark, folder, multi_line=True).collect()
