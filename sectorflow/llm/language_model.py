@@ -220,14 +220,21 @@ def pair_counts(docs: DataFrame, words: DataFrame, parts: Parts) -> DataFrame:
                     "before": [pack(before[new[x]], _WORD_BYTES) for x in cuts], "n": [pack(n[x], 4) for x in cuts]})
 
     def rate(pairs: pa.Table, known: pa.Table) -> pa.Table:
-        word, before = (_joined(pairs.column(c), _WORD_BYTES) for c in ("words", "before"))
-        order = np.lexsort((before, word))
-        word, before = word[order], before[order]
-        new = _distinct(word, before)
-        n = np.add.reduceat(_joined(pairs.column("n"), 4)[order], new) if len(new) else new
-        word, before = word[new], before[new]
         own, count = _joined(known.column("words"), _WORD_BYTES), _joined(known.column("n"), 5).astype(np.int64)
-        after_n = count[np.searchsorted(own, word)]
+        # a part's pairs are its largest arrays, so each is kept as one number from the start
+        key = np.concatenate([np.empty(0, np.uint64), *[
+            _pair_keys(np.searchsorted(own, unpack(w.as_py(), _WORD_BYTES)), unpack(x.as_py(), _WORD_BYTES))
+            for w, x in zip(pairs.column("words"), pairs.column("before"))]])
+        n = np.concatenate([np.empty(0, np.uint32), *[unpack(x.as_py(), 4).astype(np.uint32) for x in pairs.column("n")]])
+        order = np.argsort(key)
+        key, n = key[order], n[order]
+        del order
+        new = _distinct(key)
+        n = np.add.reduceat(n, new, dtype=np.int64) if len(new) else new
+        key = key[new]
+        place, before = (key >> np.uint64(8 * _WORD_BYTES)).astype(np.int64), key & np.uint64((1 << 8 * _WORD_BYTES) - 1)
+        word, after_n = own[place], count[place]
+        del key, place
         order, used, spans = _grouped(parts.of(before, word), size, before, word)
         return pa.table({
             "part": pa.array(used, pa.int64()), "before": pa.array([pack(before[order[x]], _WORD_BYTES) for x in spans], pa.binary()),
@@ -283,14 +290,21 @@ def _adder(totals: Totals, worth: np.ndarray, id_type: T.DataType) -> Callable[[
     """Sums the share of one part's tokens in each text's scores."""
     def add(tokens: pa.Table, model: pa.Table) -> pa.Table:
         out = []
-        words, before, after = (_joined(model.column(c).drop_null(), _WORD_BYTES) for c in ("words", "before", "after"))
-        n, pair_n, after_n = (_joined(model.column(c).drop_null(), 5).astype(np.int64) for c in ("word_n", "n", "after_n"))
+        words, n = _joined(model.column("words").drop_null(), _WORD_BYTES), _joined(model.column("word_n").drop_null(), 5).astype(np.int64)
         weights = np.frombuffer(b"".join(model.column("weights").drop_null().to_pylist()), np.float32).astype(np.float64)
-        place = np.searchsorted(words, before)
-        pairs, gains = _pair_keys(place, after), np.log(_worth(pair_n, worth) / n[place]) - totals.word_log(after_n)
+        keys, worths = [np.empty(0, np.uint64)], [np.empty(0, np.float32)]
+        for before, after, pair_n, after_n in zip(*[model.column(c).drop_null() for c in ("before", "after", "n", "after_n")]):
+            place = np.searchsorted(words, unpack(before.as_py(), _WORD_BYTES))
+            keys.append(_pair_keys(place, unpack(after.as_py(), _WORD_BYTES)))
+            own, own_after = unpack(pair_n.as_py(), 5).astype(np.int64), unpack(after_n.as_py(), 5).astype(np.int64)
+            worths.append((np.log(_worth(own, worth) / n[place]) - totals.word_log(own_after)).astype(np.float32))
+        pairs, gains = np.concatenate(keys), np.concatenate(worths)
+        del keys, worths
         order = np.argsort(pairs)
         pairs, gains = pairs[order], gains[order]
-        for r in tokens.to_pylist():
+        del order
+        for i in range(len(tokens)):
+            r = tokens.slice(i, 1).to_pylist()[0]
             if r["texts"] is None:
                 out.append(r | {"score": None, "base": None, "known": None})
                 continue
