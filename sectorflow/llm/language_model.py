@@ -6,7 +6,7 @@ and one unknown word exactly 1. Each text is a ring of its words and one end, so
 before exactly one other, and the end before the first.
 
 Words are dealt to buckets. The pairs of a bucket's words are dealt on to parts by their other word, as
-many as keep a part to a few million tokens, so that a word which begins or ends a large share of all pairs
+many as keep a part to about a million tokens, so that a word which begins or ends a large share of all pairs
 spreads over many tasks. Pairs travel as packed arrays per slice of texts to their second word, whose own
 count they take along, and are stored. Then they meet the tokens to be scored at their first word: each
 token adds the logarithm of its own probability and either the gain of the pair that it begins or its back-off
@@ -35,7 +35,7 @@ from sectorflow.llm.words import END, hash_words, text_slices
 #: Counts up to this are discounted by count-of-counts; larger ones lose half a count.
 DISCOUNTED = 5
 #: Tokens whose pairs one task counts or scores, about; a bucket with more is split over several tasks.
-TASK_TOKENS = 4 << 20
+TASK_TOKENS = 1 << 20
 _WORD_BYTES = 5
 
 

@@ -75,7 +75,7 @@ def test_repeated_passages_go_everywhere(spark):
     assert len(found[3].kept) == 399 and not found[4].kept and not found[5].kept
 
 
-@pytest.mark.parametrize("task_tokens", [4 << 20, 100])
+@pytest.mark.parametrize("task_tokens", [1 << 20, 100])
 def test_model_is_normalised(spark, odd, monkeypatch, task_tokens):
     """After each word, the chances of all words and of one unknown word add up to 1, however pairs are split."""
     monkeypatch.setattr(language_model, "TASK_TOKENS", task_tokens)
