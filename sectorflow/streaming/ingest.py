@@ -1,22 +1,15 @@
 """Incremental ingestion of raw trade lines into the cleaned trade table.
 
 Raw deliveries arrive as Parquet files in a folder.  A Structured Streaming
-query cleans each line with the batch rules
-(:func:`sectorflow.operators.cleaning.kept_trade_lines`) and keeps the
-running sum per ``(indicator, year, partner_name, product_code)`` in Spark's
-checkpointed state store.  Each micro-batch emits the keys it changed with
-their new totals, and only those are written:
-
-* ``changes/batch_id=N`` holds the keys that batch N changed, by year.  They
-  are totals, not increments, so a batch that is replayed after a failure
-  replaces its own folder with the same rows and touches no other;
-* :func:`read_trade_table` takes the total of the latest batch for each key;
-* every ``fold_every`` batches the whole table is written to a new folder
-  ``whole/upto=N``.  A row in ``folds`` names it once it is complete, and only
-  then do readers use it in place of the batches up to N.
-
-For a large state, configure the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+query cleans each batch with the rules of the batch job
+(:func:`sectorflow.operators.cleaning.clean_trade_extract`), sums it per
+``(indicator, year, partner_name, product_code)`` and writes the sums as the
+batch's own partition of one Parquet table.  Spark's checkpoint fixes which
+files belong to a batch, so a batch that runs again after a failure replaces
+its partition with the same rows and touches no other.
+
+The values of a key add up over batches.  :func:`read_trade_table` sums them,
+which gives one row per key at any time between batches.
 """
 
 from __future__ import annotations
@@ -28,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sectorflow.operators.cleaning import kept_trade_lines
+from sectorflow.operators.cleaning import clean_trade_extract
 from sectorflow.sources import schemas
 
 TRADE_KEYS = ("indicator", "year", "partner_name", "product_code")
+BATCH_SUMS = T.StructType([*schemas.TRADE.fields, T.StructField("batch_id", T.LongType())])
 
 
 def read_raw_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -43,88 +37,50 @@ def read_raw_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
     )
 
 
-def running_totals(raw: DataFrame) -> DataFrame:
-    """Cleaned lines summed per trade key, kept in the streaming state."""
-    return kept_trade_lines(raw).groupBy(*TRADE_KEYS).agg(F.sum("value").alias("value"))
-
-
-def last_fold(spark: SparkSession, path: str) -> int:
-    """The last batch that the table's latest whole copy covers; -1 without one."""
-    row = spark.read.schema("upto long").parquet(f"{path}/folds").agg(F.max("upto")).first()
-    return -1 if row[0] is None else row[0]
-
-
-def write_changes(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Store the totals of the keys a batch changed, in place of an earlier try of that batch."""
-    batch.select(*schemas.TRADE.fieldNames()).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("year") \
-        .parquet(f"{path}/changes/batch_id={batch_id}")
-
-
-def fold_changes(spark: SparkSession, path: str, batch_id: int) -> None:
-    """Write the whole table as of a batch to a new folder, then let readers begin there."""
-    if last_fold(spark, path) >= batch_id:
-        return  # a replayed batch that was folded before
-    read_trade_table(spark, path).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("year") \
-        .parquet(f"{path}/whole/upto={batch_id}")
-    spark.range(batch_id, batch_id + 1).toDF("upto").write.mode("append").parquet(f"{path}/folds")
-
-
-def changed_years(spark: SparkSession, path: str, batch_id: int) -> list:
-    """The years of the keys that a batch changed, null included."""
-    rows = _stored_totals(spark, f"{path}/changes", "batch_id").where(F.col("batch_id") == batch_id)
-    return [r["year"] for r in rows.select("year").distinct().collect()]
+def write_batch(sums: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's sums, in place of an earlier try of the same batch."""
+    sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "year").parquet(path)
 
 
 def ingest_trade_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str, *,
-                        files_per_batch: int = 1, fold_every: int = 50,
+                        files_per_batch: int = 1,
                         on_years: Callable[[SparkSession, list], None] | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start the ingestion of ``source`` into the cleaned trade table at ``table_path``.
 
-    ``checkpoint`` records offsets and state; restarting with the same
-    folder resumes where the last committed batch ended.  With
-    ``available_now`` the query processes what has arrived and stops.
-    ``on_years`` is called with the years that a batch changed, once they can be read.
+    ``checkpoint`` records progress; restarting with the same folder resumes
+    where the last committed batch ended.  With ``available_now`` the query
+    processes what has arrived and stops.  ``on_years`` is called with the
+    years that a batch changed, once they can be read.
     """
-    # Folders without rows, so that the table can be read before its first batch.
-    spark.createDataFrame([], schemas.TRADE).write.mode("ignore").partitionBy("year") \
-        .parquet(f"{table_path}/changes")
-    spark.createDataFrame([], "upto long").write.mode("ignore").parquet(f"{table_path}/folds")
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, table_path, batch_id)
-        if (batch_id + 1) % fold_every == 0:
-            fold_changes(spark, table_path, batch_id)
-        years = changed_years(spark, table_path, batch_id) if on_years is not None else []
-        if years:
-            on_years(spark, years)
+    # A table without rows, so that it can be read before its first batch.
+    spark.createDataFrame([], BATCH_SUMS).write.mode("ignore") \
+        .partitionBy("batch_id", "year").parquet(table_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(clean_trade_extract(batch), table_path, batch_id)
+        if on_years is not None:
+            written = spark.read.schema(BATCH_SUMS).parquet(table_path).where(F.col("batch_id") == batch_id)
+            years = [r.year for r in written.select("year").distinct().collect()]
+            if years:
+                on_years(spark, years)
 
     writer = (
-        running_totals(read_raw_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(commit)
+        read_raw_stream(spark, source, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _stored_totals(spark: SparkSession, path: str, batch: str) -> DataFrame:
-    schema = T.StructType([*schemas.TRADE.fields, T.StructField(batch, T.LongType())])
-    return spark.read.schema(schema).parquet(path)
-
-
 def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned trade table maintained by the stream, with its declared schema.
+    """The cleaned trade table maintained by the stream: one summed row per key.
 
-    A filter on ``year`` reaches the folders, so other years are not read.
+    A filter on ``year`` reaches the partitions, so other years are not read.
     """
-    upto = last_fold(spark, path)
-    totals = _stored_totals(spark, f"{path}/changes", "batch_id").where(F.col("batch_id") > upto)
-    if upto >= 0:
-        whole = _stored_totals(spark, f"{path}/whole", "upto").where(F.col("upto") == upto)
-        totals = totals.unionByName(whole.withColumnRenamed("upto", "batch_id"))
-    latest = totals.groupBy(*TRADE_KEYS).agg(F.max_by("value", "batch_id").alias("value"))
-    return latest.select(*schemas.TRADE.fieldNames())
+    return (
+        spark.read.schema(BATCH_SUMS).parquet(path)
+        .groupBy(*TRADE_KEYS).agg(F.sum("value").alias("value"))
+        .select(*schemas.TRADE.fieldNames())
+    )

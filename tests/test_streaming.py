@@ -17,9 +17,7 @@ from sectorflow.operators.rollup import aggregate_countries
 from sectorflow.plans.pipeline import build_crosswalks, sector_rollup
 from sectorflow.session import work_dir
 from sectorflow.sources import schemas
-from sectorflow.streaming.ingest import (
-    fold_changes, ingest_trade_stream, last_fold, read_trade_table,
-)
+from sectorflow.streaming.ingest import ingest_trade_stream, read_trade_table
 from sectorflow.streaming.rollup import read_sector_table, stream_sector_rollup
 
 
@@ -66,42 +64,33 @@ def test_ingest_survives_restart_and_equals_batch(spark):
     assert as_set(read_trade_table(spark, table)) == as_set(clean_trade_extract(everything))
 
 
-def test_an_interrupted_batch_loses_no_row_and_rewrites_only_its_own(spark):
-    """The second batch fails after writing, is left half there, and runs again after a restart."""
+def test_an_interrupted_batch_counts_once(spark):
+    """The second batch fails after it has written its rows, and runs again after a restart."""
     base = work_dir(spark, "stop-test")
     landing, table, cp = f"{base}/landing", f"{base}/trade", f"{base}/cp"
     land(spark, landing, BATCHES[0])
     ingest_trade_stream(spark, landing, table, cp).awaitTermination()
-    before = as_set(read_trade_table(spark, table))
 
     def stop(session, years):
+        assert set(years) == {2021, 2023}
         raise RuntimeError("stopped for the test")
 
     land(spark, landing, BATCHES[2])
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
         ingest_trade_stream(spark, landing, table, cp, on_years=stop).awaitTermination()
-    spark.createDataFrame([], schemas.TRADE).write.mode("overwrite").partitionBy("year") \
-        .parquet(f"{table}/changes/batch_id=1")
-    assert as_set(read_trade_table(spark, table)) == before
     ingest_trade_stream(spark, landing, table, cp).awaitTermination()
     everything = spark.createDataFrame(BATCHES[0] + BATCHES[2], schemas.TRADE_EXTRACT)
     assert as_set(read_trade_table(spark, table)) == as_set(clean_trade_extract(everything))
-    changed = spark.read.parquet(f"{table}/changes/batch_id=1")
-    assert {(r.year, r.product_code) for r in changed.collect()} == {(2021, "010121"), (2023, "010121")}
 
 
-def test_folded_table_equals_batch(spark):
-    base = work_dir(spark, "fold-test")
-    landing, table = f"{base}/landing", f"{base}/trade"
-    for rows in BATCHES:
-        land(spark, landing, rows)
-    ingest_trade_stream(spark, landing, table, f"{base}/cp", fold_every=2).awaitTermination()
-    assert last_fold(spark, table) == 1
-    everything = spark.createDataFrame([r for b in BATCHES for r in b], schemas.TRADE_EXTRACT)
-    want = as_set(clean_trade_extract(everything))
-    assert as_set(read_trade_table(spark, table)) == want
-    fold_changes(spark, table, 2)
-    assert as_set(read_trade_table(spark, table)) == want
+def test_a_year_filter_reaches_the_partitions(spark):
+    base = work_dir(spark, "prune-test")
+    land(spark, f"{base}/landing", BATCHES[2])
+    ingest_trade_stream(spark, f"{base}/landing", f"{base}/trade", f"{base}/cp").awaitTermination()
+    one_year = read_trade_table(spark, f"{base}/trade").where(F.col("year") == 2021)
+    assert as_set(one_year) == {("Imports", 2021, "A", "010121", 1.0)}
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "(year#" in plan.split("PartitionFilters")[1].split("]")[0]
 
 
 def test_stream_sector_rollup_equals_batch(spark):
