@@ -135,14 +135,14 @@ def clean_concordance(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, path, schemas.CONCORDANCE)
 
 
-_CLEAN_LINKS = """
+CLEANED_LINKS_CTE = """
 c_links AS (SELECT CASE WHEN length(replace(hs_2017, '.', '')) >= 6 THEN replace(hs_2017, '.', '')
                         ELSE lpad(replace(hs_2017, '.', ''), 6, '0') END AS hs6,
                    CASE WHEN length(cpc_ver_21) >= 5 THEN cpc_ver_21
                         ELSE lpad(cpc_ver_21, 5, '0') END AS cpc
             FROM hs_cpc_lines)"""
 
-CLEAN_CONCORDANCE_SQL = "WITH " + _CLEAN_LINKS + "\nSELECT * FROM c_links"
+CLEAN_CONCORDANCE_SQL = "WITH " + CLEANED_LINKS_CTE + "\nSELECT * FROM c_links"
 
 
 # --- end-use classification -----------------------------------------------------------------
@@ -304,7 +304,7 @@ def raw_to_sector_report(spark: SparkSession, root: str, year: int = REPORT_YEAR
 
 _RAW_ROLLUP = R.rollup_ctes(where="t.year = 2023", own=False, schedule="c_bound")
 _RAW_ROLLUP = (
-    _RAW_ROLLUP.replace(R.INTERMEDIATE_CODES, CLEANED_TRADE_CTE + "," + CLEANED_BOUND_CTE + "," + _CLEAN_LINKS
+    _RAW_ROLLUP.replace(R.INTERMEDIATE_CODES, CLEANED_TRADE_CTE + "," + CLEANED_BOUND_CTE + "," + CLEANED_LINKS_CTE
                         + "," + _CLASSIFY + """,
 inter AS (SELECT DISTINCT hs6 AS code FROM pairs WHERE category = 'Intermediate')""")
     .replace("FROM trade_flows t", "FROM c_trade t")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorflow.operators.quality import InputError
 from sectorflow.plans.pipeline import DEFAULT_MAP, Crosswalks, build_crosswalks
 from sectorflow.sources.readers import read_input
 
@@ -32,11 +33,12 @@ def crosswalks(spark: SparkSession, root: str, map_id: str | None = DEFAULT_MAP,
     )
 
 
-def top_partners(trade: DataFrame, n: int) -> list[str]:
+def top_partners(trade: DataFrame, n: int, all_needed: bool = True) -> list[str]:
     """The ``n`` partner names with the most trade rows, ties to the smaller name.
 
     Counting is a distributed aggregation; only the ``n`` names reach the
-    driver, where they become request arguments.
+    driver, where they become request arguments.  Trade with fewer partners
+    raises :class:`sectorflow.operators.quality.InputError`, unless not ``all_needed``.
     """
     rows = (
         trade.where(F.col("partner_name").isNotNull())
@@ -46,4 +48,6 @@ def top_partners(trade: DataFrame, n: int) -> list[str]:
         .limit(n)
         .collect()
     )
+    if all_needed and len(rows) < n:
+        raise InputError(f"the report needs {n} partner(s); trade has {len(rows)}")
     return [r.partner_name for r in rows]

@@ -111,7 +111,7 @@ WHERE t.year = 2023 AND t.indicator = 'Imports'"""
 def filter_trade(spark: SparkSession, root: str) -> DataFrame:
     """Trade rows of the two busiest partners, every year, rows unchanged."""
     trade = _trade(spark, root)
-    return pipeline.filter_trade(trade, years=None, partners=top_partners(trade, 2))
+    return pipeline.filter_trade(trade, years=None, partners=top_partners(trade, 2, all_needed=False))
 
 
 FILTER_TRADE_SQL = f"SELECT * FROM trade_flows WHERE partner_name IN {R.TOP2}"

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from sectorflow.jobs import cleaning, quality, reports, rollup, series, sql
+from sectorflow.jobs import changes, cleaning, quality, reports, rollup, series, sql
 
-MODULES = (cleaning, quality, reports, rollup, series, sql)
+MODULES = (changes, cleaning, quality, reports, rollup, series, sql)
 
 # Jobs whose rows must come in a stated order.
 ORDERED = {"compare_partners", "intermediate_share", "intermediate_effect_report"}
@@ -49,7 +49,8 @@ ODD_JOBS = [
     "top_partners_by_sector", "raw_to_sector_report", "validate_trade_inputs", "validate_tariffs",
     "check_partners", "binding_overhang", "rate_source_coverage", "sector_tariff_trend",
     "preference_margin", "sector_report_by_map", "cpc_report_world",
-    "sector_series_bridged", "sector_value_vintages",
+    "sector_series_bridged", "sector_value_vintages", "base_year_update", "free_trade_scan",
+    "link_update_effect", "sector_map_bridge",
 ]
 
 
