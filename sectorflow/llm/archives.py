@@ -1,6 +1,6 @@
 """Web archives packaged as ZIP files: written in parallel, and read by byte ranges.
 
-A package holds `archive/data.warc`, one WARC record after another, and `indexes/index.cdxj`, which
+A package holds `archive/data.warc.gz`, one WARC record after another, and `indexes/index.cdxj`, which
 says where each record lies in it. Both members are stored without compression, so a record of the
 archive is a byte range of the package. The reader takes the package's directory from its end (plain
 or ZIP64), finds the members, and fetches each record's range; nothing is unpacked. Records are
@@ -198,9 +198,12 @@ def mark_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     pages = pages.withColumn("html", F.coalesce("html", F.lit("")))
     long = F.when(F.octet_length("html") >= least, F.sha1("html"))
     pages = pages.withColumn("digest", long)
-    copies = pages.where("digest is not null").groupBy("digest").agg(
+    known = pages.where("digest is not null").select("page_id", "digest")
+    copies = known.groupBy("digest").agg(
         F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return pages.join(copies, "digest", "left").drop("digest")
+    # Payloads are joined by page, so those of one much copied payload spread over all tasks.
+    copied = known.join(copies, "digest").distinct()
+    return pages.join(copied, ["page_id", "digest"], "left").drop("digest")
 
 
 def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
