@@ -7,8 +7,11 @@ verbatim matches, with their places in the document and in the item.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sectorflow.llm.tables import annotate
+from sectorflow.llm.archives import open_store
+from sectorflow.llm.tables import annotate, stored
 from sectorflow.llm.words import ALNUM, hash_words, text_slices, window_hashes
+from sectorflow.session import work_dir
 
 #: Words that a match must have at least; a shorter item must occur as a whole.
 MATCH_WORDS = 13
 #: Benchmark texts looked up at once, in bytes; a larger benchmark takes several blocks.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 MATCH = T.StructType([
     T.StructField("item_id", T.StringType()),
@@ -56,35 +61,52 @@ def _columns(hashes: np.ndarray, stop: np.ndarray, at: np.ndarray, size: int) ->
 
 
 def benchmark_blocks(benchmark: DataFrame, match_words: int = MATCH_WORDS,
-                     block_bytes: int = BLOCK_BYTES) -> Iterator[Suffixes]:
-    """The benchmark's suffixes in blocks of bounded size; items without words have none."""
-    rows, held = [], 0
+                     block_bytes: int = BLOCK_BYTES) -> list[str]:
+    """Write the benchmark's suffixes to files in the shared work folder, in blocks of about `block_bytes` of text.
+
+    Tasks build the blocks; only their paths come back. Items without words are in none.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
-    for row in items.toLocalIterator():
-        rows.append(row)
-        held += len(row.text)
-        if held >= block_bytes:
-            yield from _suffixes(rows, match_words)
-            rows, held = [], 0
-    yield from _suffixes(rows, match_words)
-
-
-def _suffixes(rows: list, match_words: int) -> Iterator[Suffixes]:
-    if not rows:
-        return
-    batch = pa.RecordBatch.from_pydict({"text": pa.array([r.text for r in rows], pa.string())})
-    _, data, bounds = next(text_slices(batch, limit=1 << 62))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    folder = work_dir(benchmark.sparkSession, "benchmark")
+    store, place = open_store(folder)
+    store.create_dir(place)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, paths = list(batches), []
+        whole = pa.Table.from_batches(held).combine_chunks().to_batches() if held else []
+        for part in (part for batch in whole for part in text_slices(batch, limit=1 << 62)):
+            block = _suffixes(*part, match_words)
+            if block is not None:
+                paths.append(f"{folder}/{uuid.uuid4().hex}")
+                store, place = open_store(paths[-1])
+                with store.open_output_stream(place) as out:
+                    out.write(pickle.dumps(block))
+        yield pa.RecordBatch.from_pydict({"path": pa.array(paths, pa.string())})
+
+    parts = items.repartition(1 + size // block_bytes, "item_id", "text")
+    return [r.path for r in stored(parts.mapInArrow(write, "path string"), "blocks").collect()]
+
+
+@lru_cache(maxsize=1)
+def _block(path: str) -> Suffixes:
+    store, place = open_store(path)
+    with store.open_input_stream(place) as source:
+        return pickle.loads(source.read())
+
+
+def _suffixes(items: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, match_words: int) -> Suffixes | None:
     words = hash_words(data, bounds, ALNUM)
     count = np.diff(words.first)
     need = np.minimum(match_words, count)[words.doc]
     stop = words.first[1:][words.doc]
     at = np.flatnonzero(np.arange(len(words.hash)) + need <= stop)
     if not len(at):
-        return
+        return None
     pairs = window_hashes(words.hash, 2)
-    yield Suffixes(_columns(words.hash, stop[at], at, match_words), need[at], words.doc[at],
-                   at - words.first[words.doc[at]], [r.item_id for r in rows],
-                   np.unique(pairs[at[need[at] > 1]]), np.unique(words.hash[at[need[at] == 1]]))
+    return Suffixes(_columns(words.hash, stop[at], at, match_words), need[at], words.doc[at],
+                    at - words.first[words.doc[at]], items.column(0).to_pylist(),
+                    np.unique(pairs[at[need[at] > 1]]), np.unique(words.hash[at[need[at] == 1]]))
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -148,17 +170,18 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] =
     document, length). Words are runs of letters and digits in lower case. A match has at least
     `match_words` words, or is a whole shorter item. Documents or items that are null, empty or
     without words match nothing; repeated rows are reported each. The benchmark is taken in blocks
-    of `block_bytes`, so its size is not limited by memory.
+    of `block_bytes`: tasks hold one of them at a time, and the matches with it are stored before the
+    next one's turn.
     """
-    spark = docs.sparkSession
     carried = tuple(dict.fromkeys([*keep, "text"]))
     found = docs.select(*carried).withColumn("all_matches", F.array().cast(T.ArrayType(MATCH)))
     n_words = None
-    for block in benchmark_blocks(benchmark, match_words, block_bytes):
-        held = spark.sparkContext.broadcast(block)
+    for path in benchmark_blocks(benchmark, match_words, block_bytes):
+        if n_words is not None:
+            found = stored(found.select(*carried, "all_matches"), "matches")
 
-        def measure(data: np.ndarray, bounds: np.ndarray, held=held) -> list[pa.Array]:
-            words, wanted = hash_words(data, bounds, ALNUM), held.value
+        def measure(data: np.ndarray, bounds: np.ndarray, path=path) -> list[pa.Array]:
+            words, wanted = hash_words(data, bounds, ALNUM), _block(path)
             stop = words.first[1:][words.doc]
             place, suffix, length = shard_matches(words.hash, stop, wanted)
             doc = words.doc[place]
