@@ -2,10 +2,11 @@
 
 All of it runs as DataFrame expressions. Long strings of letters and digits go through a battery of
 randomness tests for the encoding that they seem to have (hex, base 32 or base 64): whether all parts of
-the alphabet are equally common (chi-squared), whether high and low values alternate as often as chance
-has it (runs), and whether neighbours are unrelated (serial correlation). Strings that fail are ordinary
-names. The level at which they fail is set per length class over the whole corpus, so that at most a
-given share of the strings passed over is random (Benjamini and Hochberg's procedure).
+the alphabet, and capitals, small letters and other signs, are as common as chance has it (chi-squared),
+whether high and low values alternate as often as they should (runs), and whether neighbours are unrelated
+(serial correlation). Strings that fail are ordinary names. The level at which they fail is set per length
+class over the whole corpus, so that at most a given share of the strings passed over is random (Benjamini
+and Hochberg's procedure).
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ KINDS = {
     "access": ("", r"AKIA[A-Z0-9]+", 20),
     "hex": ("", r"[0-9a-f]{24,}", 24),
 }
-#: Strings with a digit and a letter that are long enough to test. Only a string's first character is tried.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+#: Strings that are long enough to test, with a digit and a letter or with letters in either case. Only a
+#: string's first character is tried.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])"
+             r"|(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z]))[A-Za-z0-9+/_-]{20,}+")
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Share of random strings among those passed over, at most.
@@ -60,7 +63,7 @@ def _both_tails(z: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """The least p-value of the battery, times its three tests: small means not random."""
+    """The least p-value of the battery, times its four tests: small means not random."""
     def code(cells: int) -> Column:
         def digits(alphabet: str) -> str:
             return "".join(str(i * cells // len(alphabet)) for i in range(len(alphabet)))
@@ -75,6 +78,11 @@ def randomness(value: Column) -> Column:
     counts = [n - F.length(F.replace(four, F.lit(str(k)), F.lit(""))) for k in range(4)]
     chi = sum(((c - n / 4) * (c - n / 4) for c in counts), F.lit(0.0)) * 4 / n
     uniform = _tail((F.pow(chi / 3, F.lit(1 / 3)) - (1 - 2 / 27)) / (2 / 27) ** 0.5)
+    # Names are mostly small letters; of a random base 64 string they are 26 in 64, as are capitals.
+    letters = [F.length(F.regexp_replace(value, f"[^{case}]+", "")) for case in ("A-Z", "a-z")]
+    cases = [(letters[0], 26), (letters[1], 26), (n - letters[0] - letters[1], 12)]
+    cased = F.exp(-sum(((c - n * k / 64) * (c - n * k / 64) / k for c, k in cases), F.lit(0.0)) * 32 / n)
+    cased = F.when(value.rlike("^([0-9a-f]+|[A-Z2-7]+)$"), 1.0).otherwise(cased)
     high = n - F.length(F.replace(two, F.lit("1"), F.lit("")))
     runs = F.length(F.regexp_replace(two, "0+|1+", "x"))
     expected = 2 * high * (n - high) / n + 1
@@ -84,7 +92,7 @@ def randomness(value: Column) -> Column:
     together = F.aggregate(digits, F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("sum")), lambda s, x: F.struct(
         x.alias("last"), (s["sum"] + s["last"] * x).alias("sum")), lambda s: s["sum"])
     related = _both_tails(together / (1.25 * F.sqrt(n - 1)))
-    return F.least(3 * F.least(uniform, alternates, related), F.lit(1.0))
+    return F.least(4 * F.least(uniform, cased, alternates, related), F.lit(1.0))
 
 
 def length_class(length: Column) -> Column:

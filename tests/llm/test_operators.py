@@ -61,6 +61,7 @@ def test_similar_sets_in_blocks_match_all_pairs():
 def test_contamination_finds_places(spark, odd):
     item = " ".join(words(2, 300)[40:70])
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "one two")], "item_id long, text string")
+    assert len(contamination.benchmark_blocks(benchmark, block_bytes=10)) > 1
     found = {r.doc_id: r.matches for r in contamination.find_matches(odd, benchmark, block_bytes=10).collect()}
     assert [tuple(m) for m in found[5]] == [("7", 0, 40, 30)]
     assert [m.item_id for m in found[None]] == ["9"] and not found[1] and not found[3]
@@ -181,6 +182,19 @@ def test_random_strings_are_secrets(spark, odd):
     assert secrets.scan_secrets(one_letter).first().secrets == []
 
 
+def test_keys_are_told_from_names_in_mixed_case(spark):
+    """Made-up keys, a third of them without digits, among made-up identifiers."""
+    rng = np.random.default_rng(11)
+    signs = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
+    keys = ["".join(rng.choice(signs[:52] if i % 3 == 0 else signs, 32)) for i in range(90)]
+    parts = ["Customer", "Address", "Invoice", "Total", "Region", "Status", "Handler", "Index", "Value", "Report"]
+    names = ["get" + "".join(rng.choice(parts, 4)) + ("" if i % 2 else "2") for i in range(60)]
+    rows = [(i, f"see {value} there") for i, value in enumerate(keys + names)]
+    found = {r.doc_id for r in secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+             .where("size(secrets) > 0").collect()}
+    assert sum(i < 90 for i in found) >= 85 and sum(i >= 90 for i in found) <= 3
+
+
 def test_disguised_words_are_read(spark, odd):
     # abuse made up for this test, plain in training and disguised after it
     rows = [(i, " ".join(["hello", "world", "again"] * 5 + (["idiot"] if i % 4 == 0 else []))) for i in range(200)]
