@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import pickle
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -72,20 +71,20 @@ def benchmark_blocks(benchmark: DataFrame, match_words: int = MATCH_WORDS,
     store, place = open_store(folder)
     store.create_dir(place)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, paths = list(batches), []
-        whole = pa.Table.from_batches(held).combine_chunks().to_batches() if held else []
-        for part in (part for batch in whole for part in text_slices(batch, limit=1 << 62)):
+    def write(table: pa.Table) -> pa.Table:
+        paths = []
+        for part in (part for batch in table.combine_chunks().to_batches() for part in text_slices(batch, limit=1 << 62)):
             block = _suffixes(*part, match_words)
             if block is not None:
                 paths.append(f"{folder}/{uuid.uuid4().hex}")
                 store, place = open_store(paths[-1])
                 with store.open_output_stream(place) as out:
                     out.write(pickle.dumps(block))
-        yield pa.RecordBatch.from_pydict({"path": pa.array(paths, pa.string())})
+        return pa.table({"path": pa.array(paths, pa.string())})
 
-    parts = items.repartition(1 + size // block_bytes, "item_id", "text")
-    return [r.path for r in stored(parts.mapInArrow(write, "path string"), "blocks").collect()]
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(1 + size // block_bytes))
+    written = items.groupBy(number.alias("block")).applyInArrow(lambda _, table: write(table), "path string")
+    return [r.path for r in stored(written, "blocks").collect()]
 
 
 @lru_cache(maxsize=1)
@@ -105,7 +104,7 @@ def _suffixes(items: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, match
         return None
     pairs = window_hashes(words.hash, 2)
     return Suffixes(_columns(words.hash, stop[at], at, match_words), need[at], words.doc[at],
-                    at - words.first[words.doc[at]], items.column(0).to_pylist(),
+                    at - words.first[words.doc[at]], items.column(items.schema.get_field_index("item_id")).to_pylist(),
                     np.unique(pairs[at[need[at] > 1]]), np.unique(words.hash[at[need[at] == 1]]))
 
 
