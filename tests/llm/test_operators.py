@@ -102,6 +102,15 @@ def test_model_is_normalised(spark, odd, monkeypatch, task_tokens):
     assert sorted(pairs) == sorted(log) and language_model.score_texts(odd, docs).count() == 7
 
 
+def test_packed_values_are_small_and_read_back():
+    found = np.sort(np.random.default_rng(1).integers(0, 1 << 40, 500, np.uint64))
+    often = np.sort(np.repeat(found, 20))
+    assert len(language_model.pack(often, 5, steps=True)) < len(often)
+    for x in (often, often[::-1], found[:1], found[:0]):
+        for steps in (False, True):
+            assert (language_model.unpack(language_model.pack(x, 5, steps=steps), 5) == x).all()
+
+
 def test_pairs_seen_once_count(spark):
     rows = [(1, "red house"), (2, "blue boat"), *[(i, "and so on and so on") for i in range(3, 9)]]
     training = spark.createDataFrame(rows, "doc_id long, text string")
