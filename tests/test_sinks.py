@@ -7,6 +7,8 @@ quotes, ampersands, non-ASCII letters, surrounding spaces and nulls.
 from __future__ import annotations
 
 import json
+import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from sectorflow.plans.pipeline import result_document
 from sectorflow.plans.sql import read_sql_file, run_sql_file
 from sectorflow.session import work_dir
-from sectorflow.sources import schemas
+from sectorflow.sources import readers, schemas
 from sectorflow.sources.readers import (
     load_code_set, read_code_lists, read_raw_csv, read_sector_map_json,
 )
@@ -176,3 +178,30 @@ def test_malformed_records_keep_their_text(spark):
     assert sorted(r.bad.strip() for r in df.where("bad is not null").collect()) == ["1,2", "1,2,3,4"]
     with pytest.raises(Exception, match="(?i)malformed"):
         read_raw_csv(spark, folder, multi_line=True).collect()
+
+
+def test_large_csv_files_with_line_breaks_are_read_by_several_tasks(spark, monkeypatch):
+    """Made-up records, some damaged: one large file reads by parts as it does whole."""
+    pick = random.Random(5)
+    fields = ['"x\ny"', '"\n\n"', '"a,b"', '"say ""hi"""', '""', '', 'plain', '"\n"",\n"', ' "no" ', 'in"ch', '"""\n"', '"é\r\n"']
+    records = [",".join(pick.choices(fields, k=pick.choice([3, 3, 3, 3, 2, 4]))) for _ in range(400)]
+    folder = work_dir(spark, "large")
+    text = "\n".join(["a,b,c", *records, '"last","\n\n",end'])
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(folder)
+
+    def read():
+        rows = read_raw_csv(spark, folder, multi_line=True, malformed="bad")
+        return rows, Counter((r.a, r.b, r.c, None) if r.bad is None else r.bad.strip("\n") for r in rows.collect())
+
+    _, whole = read()
+    monkeypatch.setattr(readers, "WHOLE_FILE_BYTES", 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        rows, parts = read()
+        assert parts == whole and whole.total() == 401
+        assert rows.rdd.getNumPartitions() > 1
+        assert read_raw_csv(spark, folder, ["b"], multi_line=True, malformed="bad").columns == ["b", "bad"]
+        with pytest.raises(Exception, match="(?i)malformed"):
+            read_raw_csv(spark, folder, multi_line=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
